@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The measures that are plain sums, and what each control row adds to them. The other three follow from these.
+# The measures that are summed, and what each control row adds to them. The other four follow from these.
 ADDITIVE_MEASURES = {
     "operations": "1",
     "deviations": "is_deviation",
     "total_amount": "amount",
     "total_expected_fee": "expected_fee",
-    "total_actual_fee": "actual_fee",
     "total_potential_loss": "potential_loss",
     "total_overcharge_amount": "overcharge_amount",
 }
@@ -29,24 +30,25 @@ def total(expression: str, where: str | None = None) -> Column:
 
 def measures() -> list[Column]:
     """The ten measures as aggregates over control rows."""
-    return _measures(*(f"sum({term})" for term in ADDITIVE_MEASURES.values()))
+    return _measures(ADDITIVE_MEASURES.values())
 
 
 def combined_measures() -> list[Column]:
     """The ten measures as aggregates over the rows of a finer summary."""
-    return _measures(*(f"sum({name})" for name in ADDITIVE_MEASURES))
+    return _measures(ADDITIVE_MEASURES)
 
 
-def _measures(
-    operations: str, deviations: str, amount: str, expected: str, actual: str, loss: str, overcharge: str
-) -> list[Column]:
+def _measures(terms: Iterable[str]) -> list[Column]:
+    # Adding to a wide decimal is the costliest step per row, and most rows have neither loss nor overcharge.
+    sums = (f"coalesce(sum({term}) FILTER (WHERE {term} != 0), 0)" for term in terms)
+    operations, deviations, amount, expected, loss, overcharge = sums
     definitions = {
-        "operations": f"coalesce({operations}, 0)",
-        "deviations": f"coalesce({deviations}, 0)",
+        "operations": operations,
+        "deviations": deviations,
         "total_amount": _as_total(amount),
         "total_expected_fee": _as_total(expected),
-        "total_actual_fee": _as_total(actual),
-        "total_fee_diff": _as_total(f"{actual} - {expected}"),
+        "total_actual_fee": _as_total(f"{expected} + {overcharge} - {loss}"),
+        "total_fee_diff": _as_total(f"{overcharge} - {loss}"),
         "total_potential_loss": _as_total(loss),
         "total_overcharge_amount": _as_total(overcharge),
         "avg_abs_fee_diff": f"try_divide(double({loss} + {overcharge}), {operations})",

@@ -1,17 +1,21 @@
 """Scores how unusual each charge is, without tariffs or labels, to surface kinds of fault that no rule describes yet.
 
-Two things make a charge unusual. Its fee may be far from what similar operations paid, by more than is normal for
-its customer, its branch and its product. Or it may have traits that are rare for its product.
+Three things make a charge unusual: a fee far from what similar operations paid, by more than is normal for its
+customer, its branch and its product; a rule that few charges of its kind name; and traits that are rare in its product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeproof.analytics.adjustments import adjustment_totals
+from feeproof.functions.calendar import MONTH
 from feeproof.functions.pricing import IS_POSTED
 from feeproof.operators.joins import lookup
+from feeproof.schemas import TARIFF_KEY
 from feeproof.sources.scratch import checkpoint, spool
 
 TRAITS = {
@@ -22,50 +26,50 @@ TRAITS = {
     "fee_but_not_charged": "charge_status != 'charged' AND actual_fee != 0",
     "negative_fee": "actual_fee < 0",
     "income_differs": "actual_income != actual_fee",
-    "no_rule_named": "applied_tariff_rule_id IS NULL",
     "unapproved_adjustment": "adjustments > approvals",
 }
 
 CONTEXTS = {"customer_score": "customer_id", "branch_score": "branch_id", "product_score": "product_type"}
 
 # Close peers set the usual fee where there are enough of them, and distant ones elsewhere.
+CLOSE_PEERS = (*TARIFF_KEY, "named_rule", "is_posted", "amount_band")
 DISTANT_PEERS = ("operation_type", "is_posted", "amount_band")
-CLOSE_PEERS = (*DISTANT_PEERS, "channel", "client_segment", "quarter")
-MIN_CLOSE_PEERS = 5
+MIN_CLOSE_PEERS = 3
 
 # Added to fees before taking logarithms, so that a fee of zero is far from others but not infinitely far.
 FEE_OFFSET = 0.1
-# Every context starts from this many made-up charges whose log fee is off by this much, which steadies small ones.
+# Every context starts as if it had this many charges with this spread of log fee gaps, which steadies small ones.
 PRIOR_CHARGES = 20
 PRIOR_SPREAD = 0.3
 
 
-def anomaly_scores(operations: DataFrame, charges: DataFrame, customers: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Every charge with the fee its peers paid, its odd traits, four partial scores and `anomaly_score`.
+def anomaly_scores(
+    operations: DataFrame, charges: DataFrame, customers: DataFrame, adjustments: DataFrame
+) -> DataFrame:
+    """Every charge with the fee its peers paid, its odd traits, five partial scores and their sum, `anomaly_score`.
 
-    A context score says by how many standard deviations the charge's fee gap differs from the other gaps in that
-    context. `trait_score` is minus the logarithm of the share of the product's charges with the same traits. All
-    statistics are aggregates that are joined back, so no customer or branch is ever gathered in one task.
+    Each score is a surprise in natural logarithms, 0 for an ordinary charge. All statistics are aggregates that are
+    joined back, so no customer or branch is ever gathered in one task.
     """
     gaps = spool(_fee_gaps(spool(_profiles(operations, charges, customers, adjustments), "profiles")), "gaps")
 
     scored = gaps
     for score, context in CONTEXTS.items():
-        sums = gaps.groupBy(context).agg(F.expr("count(*) AS n"), F.expr("sum(gap) AS s1"), F.expr("sum(gap * gap) AS s2"))
-        others = f"(n - 1 + {PRIOR_CHARGES})"
-        mean = f"((s1 - gap) / {others})"
-        variance = f"(s2 - gap * gap + {PRIOR_CHARGES * PRIOR_SPREAD**2}) / {others} - {mean} * {mean}"
-        scored = lookup(scored, checkpoint(sums), [context]).selectExpr(
-            "* EXCEPT (n, s1, s2)", f"abs(gap - {mean}) / sqrt({variance}) AS {score}"
-        )
-
-    rarity = "ln(sum(count) OVER (PARTITION BY product_type) / count)"
-    # Charges without an operation have no product, and are compared with all charges instead.
-    rarity = f"IF(product_type IS NULL, ln({gaps.count()} / count), {rarity}) AS trait_score"
-    patterns = gaps.groupBy("product_type", "traits").count().selectExpr("product_type", "traits", rarity)
-    fee_surprise = " + ".join(f"log1p({score} * {score})" for score in CONTEXTS)
-    return lookup(scored, checkpoint(patterns), ["product_type", "traits"]).selectExpr(
-        "* EXCEPT (gap)", f"{fee_surprise} + trait_score AS anomaly_score"
+        scored = _with_gap_score(scored, gaps, context, score)
+    scored = _with_rarity(scored, gaps.where("named_rule IS NOT NULL"), [*TARIFF_KEY, "month"], "named_rule", "rule_score")
+    scored = _with_rarity(scored, gaps, ["product_type"], "traits", "trait_score")
+
+    # Charges without an operation have no product, so they are as rare as they are among all charges.
+    orphan_rarity = gaps.selectExpr("ln(try_divide(count(*), count_if(product_type IS NULL)))").scalar()
+    scores = [*CONTEXTS, "rule_score", "trait_score"]
+    return scored.withColumn("trait_score", F.nvl2("product_type", "trait_score", orphan_rarity)).selectExpr(
+        "operation_id",
+        *CONTEXTS.values(),
+        "actual_fee",
+        "try_cast(usual_fee AS DECIMAL(18, 2)) AS usual_fee",
+        "traits",
+        *scores,
+        f"{' + '.join(scores)} AS anomaly_score",
     )
 
 
@@ -74,14 +78,14 @@ def _profiles(operations: DataFrame, charges: DataFrame, customers: DataFrame, a
     traits = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in TRAITS.items())
     return lookup(rows, customers.select("customer_id", "signup_date"), ["customer_id"]).selectExpr(
         "operation_id",
-        *CONTEXTS.values(),
+        "customer_id",
+        "branch_id",
+        *TARIFF_KEY,
         "actual_fee",
+        "applied_tariff_rule_id AS named_rule",
         f"concat_ws(',', {traits}) AS traits",
-        "operation_type",
-        "channel",
-        "client_segment",
         f"{IS_POSTED} AS is_posted",
-        "trunc(operation_date, 'quarter') AS quarter",
+        f"{MONTH} AS month",
         "int(sign(amount) * 2 * log1p(abs(amount))) AS amount_band",
         "greatest(double(abs(amount)), 0.01D) AS size",
         # An approved adjustment is no surprise, so the fee is judged as it was before.
@@ -90,19 +94,34 @@ def _profiles(operations: DataFrame, charges: DataFrame, customers: DataFrame, a
 
 
 def _fee_gaps(profiles: DataFrame) -> DataFrame:
-    """Add `usual_fee`, the peers' median fee or median rate, whichever is nearer, and `gap`, the log ratio to it."""
-    medians = "percentile_approx(fee, 0.5, 100) AS {0}_fee", "percentile_approx(fee / size, 0.5, 100) AS {0}_rate"
+    """Add `usual_fee`, by the peers' median fee or median rate, whichever is nearer, and `gap`, the log ratio to it."""
     rows = profiles
     for name, peers, minimum in (("close", CLOSE_PEERS, MIN_CLOSE_PEERS), ("distant", DISTANT_PEERS, 1)):
-        usual = profiles.groupBy(*peers).agg(F.expr("count(*) AS n"), *(F.expr(median.format(name)) for median in medians))
-        rows = lookup(rows, checkpoint(usual.where(f"n >= {minimum}").drop("n")), peers)
+        medians = profiles.groupBy(*peers).agg(
+            F.expr("count(*) AS peers"),
+            F.expr(f"percentile_approx(fee, 0.5, 100) AS {name}_fee"),
+            F.expr(f"percentile_approx(fee / size, 0.5, 100) AS {name}_rate"),
+        )
+        rows = lookup(rows, checkpoint(medians.where(f"peers >= {minimum}").drop("peers")), peers)
 
     flat, by_rate = "coalesce(close_fee, distant_fee)", "coalesce(close_rate, distant_rate) * size"
-    return rows.selectExpr("*", f"IF(abs(fee - {flat}) <= abs(fee - {by_rate}), {flat}, {by_rate}) AS usual").selectExpr(
-        "operation_id",
-        *CONTEXTS.values(),
-        "actual_fee",
-        "try_cast(usual AS DECIMAL(18, 2)) AS usual_fee",
-        "traits",
-        f"ln((greatest(fee, 0) + {FEE_OFFSET}) / (greatest(usual, 0) + {FEE_OFFSET})) AS gap",
-    )
+    usual_fee = f"IF(abs(fee - {flat}) <= abs(fee - {by_rate}), {flat}, {by_rate}) AS usual_fee"
+    gap = f"ln((greatest(fee, 0) + {FEE_OFFSET}) / (greatest(usual_fee, 0) + {FEE_OFFSET})) AS gap"
+    return rows.selectExpr(*profiles.columns, usual_fee).selectExpr("* EXCEPT (is_posted, amount_band, size, fee)", gap)
+
+
+def _with_gap_score(rows: DataFrame, gaps: DataFrame, context: str, score: str) -> DataFrame:
+    """Add ln(1 + z²), where z measures a charge's gap against the other gaps in its context."""
+    sums = gaps.groupBy(context).agg(F.expr("count(*) AS n"), F.expr("sum(gap) AS s1"), F.expr("sum(gap * gap) AS s2"))
+    others = f"(n - 1 + {PRIOR_CHARGES})"
+    mean = f"((s1 - gap) / {others})"
+    variance = f"(s2 - gap * gap + {PRIOR_CHARGES * PRIOR_SPREAD**2}D) / {others} - {mean} * {mean}"
+    surprise = f"log1p(pow(gap - {mean}, 2) / ({variance})) AS {score}"
+    return lookup(rows, checkpoint(sums), [context]).selectExpr("* EXCEPT (n, s1, s2)", surprise)
+
+
+def _with_rarity(rows: DataFrame, gaps: DataFrame, among: Sequence[str], column: str, score: str) -> DataFrame:
+    """Add minus the logarithm of the share of its `among` group that has a charge's value in `column`."""
+    rarity = f"ln(sum(count) OVER (PARTITION BY {', '.join(among)}) / count) AS {score}"
+    rarities = gaps.groupBy(*among, column).count().selectExpr(*among, column, rarity)
+    return lookup(rows, checkpoint(rarities), [*among, column]).fillna({score: 0.0})

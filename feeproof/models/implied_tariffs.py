@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feeproof.functions.calendar import MONTH
 from feeproof.functions.pricing import IS_POSTED, fee_basis
-from feeproof.operators.joins import join_on, lookup
+from feeproof.operators.joins import join_on, lookup, shuffle_partitions
 from feeproof.operators.ordering import first_per_key
 from feeproof.operators.tariffs import PriceList
 from feeproof.schemas import TARIFF_KEY
@@ -34,6 +34,8 @@ BANDS_PER_LOG_UNIT = 4
 # How far, relative to the fee, a charge may lie from a formula and still count: in the first guess, then each refit.
 GUESS_SLACK = 0.02
 REFIT_SLACKS = (0.03, 0.003)
+# A rate, a floor or a cap can always be bent to fit one wrong fee, so each must explain more than that.
+TERM_COST = 1.1
 # How many more charges a change of formula must reproduce than staying with the old one would.
 CHANGE_COST = 1.25
 
@@ -123,6 +125,8 @@ def _fit_formulas(drafted: DataFrame) -> DataFrame:
             F.expr("percentile_approx(fee, 0.5, 1000) AS fee"),
             F.expr("count(*) AS charges"),
         )
+        # These rows are few but slow to process, so a fixed count keeps Spark from merging them into one task.
+        .repartition(shuffle_partitions(drafted.sparkSession), *DRAFT)
         .groupBy(*DRAFT)
         .applyInPandas(
             _guess_formula, f"{KEY_SCHEMA}, draft string, rate double, fixed_fee double, min_fee double, max_fee double"
@@ -148,12 +152,13 @@ def _guess_formula(draft: tuple, bands: pd.DataFrame) -> pd.DataFrame:
     x, y, weight = bands["amount"].to_numpy(), bands["fee"].to_numpy(), np.sqrt(bands["charges"].to_numpy())
 
     def agreement(predicted: np.ndarray) -> np.ndarray:
-        return np.maximum(0, 1 - ((predicted - y) / (GUESS_SLACK * abs(y) + CENT_SLACK)) ** 2) @ weight
+        closeness = 1 - ((predicted - y) / (GUESS_SLACK * abs(y) + CENT_SLACK)) ** 2
+        return (np.maximum(closeness, 0) * weight).sum(axis=1)
 
     levels, repeats = np.unique(y, return_counts=True)
     flat = agreement(levels[:, None])
-    # A line can always pass through one wrong fee more than a flat fee can, so it must do better than that.
-    best_score, best = flat.max() + 1.01 * (repeats.max() > 1), (0.0, levels[flat.argmax()], None, None)
+    # A flat fee that no two bands share is only a last resort.
+    best_score, best = flat.max() if repeats.max() > 1 else 0, (0.0, levels[flat.argmax()], None, None)
 
     low, high = np.nonzero((x[:, None] < x) & (y[:, None] < y))
     rates = (y[high] - y[low]) / (x[high] - x[low])
@@ -161,7 +166,8 @@ def _guess_formula(draft: tuple, bands: pd.DataFrame) -> pd.DataFrame:
     lines = rates[:, None] * x + fixed_fees[:, None]
     plateaus = [None, *levels[(repeats > 1) & (levels > 0)]]
     for floor, cap in product(plateaus, plateaus) if len(rates) else ():
-        scores = agreement(np.clip(lines, floor or -np.inf, cap or np.inf))
+        terms = 1 + bool(floor) + bool(cap)
+        scores = agreement(np.clip(lines, floor or -np.inf, cap or np.inf)) - TERM_COST * terms
         if scores.max() > best_score:
             best_score, best = scores.max(), (rates[scores.argmax()], fixed_fees[scores.argmax()], floor, cap)
     return pd.DataFrame([(*draft, *best)])

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
@@ -87,10 +88,15 @@ def replace_monthly_table(rows: DataFrame, name: str) -> None:
     monthly.write.insertInto(name)
 
 
-def stored_months(spark: SparkSession, name: str) -> list[date]:
-    """The months of a monthly table, from the catalog alone."""
+def stored_months(spark: SparkSession, name: str) -> Column:
+    """The months of a monthly table as a constant array, from the catalog alone."""
     months = spark.sql(f"SHOW PARTITIONS {checked_name(name)}").collect()
-    return [date.fromisoformat(row.partition.removeprefix("month=")) for row in months]
+    return F.lit([row.partition.removeprefix("month=") for row in months]).cast("array<date>")
+
+
+def in_months(months: Iterable[date]) -> Column:
+    """A filter on a monthly table that opens no files of other months."""
+    return F.col("month").isin([F.expr(f"DATE '{month}'") for month in months])
 
 
 def apply_changes(revised: DataFrame, name: str) -> DataFrame:
@@ -109,8 +115,8 @@ def apply_changes(revised: DataFrame, name: str) -> DataFrame:
     if not entered:
         return changes
 
-    kept = spark.table(name).where(F.col("month").isin(*entered, *left)).join(changes, "operation_id", "left_anti")
-    still_filled = kept.where(F.col("month").isin(*left)).select("month").distinct().collect() if left else []
+    kept = spark.table(name).where(in_months(entered | left)).join(changes, "operation_id", "left_anti")
+    still_filled = kept.where(in_months(left)).select("month").distinct().collect() if left else []
     _by_month(kept.select(*columns).union(changes.select(*columns))).write.insertInto(name, overwrite=True)
     # A dynamic overwrite leaves alone the months for which it writes no rows.
     for month in left - {row.month for row in still_filled}:
