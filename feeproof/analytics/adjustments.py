@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feeproof.functions.classification import IS_UNDERCHARGED, ONE_CENT
 from feeproof.functions.measures import total
 from feeproof.functions.statistics import is_excessive
+from feeproof.operators.joins import lookup
 from feeproof.sources.scratch import checkpoint
 
 IS_APPROVED = "approved_flag = 1"
@@ -44,6 +45,35 @@ def net_losses(control: DataFrame, adjustments: DataFrame) -> DataFrame:
     )
 
 
+def suspect_adjustments(control: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """The adjustments that cannot be right as recorded, each with its first fault.
+
+    That is unknown_operation; double_entry, for a copy of an entry with a lower id; backdated, if it precedes its
+    operation; or not_in_charge, if the operation's different entries do not add up to its fee difference.
+    """
+    entry = ["operation_id", "adjustment_date", "adjustment_amount", "adjustment_reason", "approved_flag"]
+    entries = checkpoint(adjustments.groupBy(*entry).agg(F.expr("min(adjustment_id) AS original_id")))
+    recorded = entries.groupBy("operation_id").agg(total("adjustment_amount").alias("recorded_total"))
+    operations = checkpoint(recorded.join(control.select("operation_id", "operation_date", "fee_diff"), "operation_id"))
+
+    rows = lookup(adjustments, entries, entry, spread_by="adjustment_id")
+    return (
+        lookup(rows, operations, ["operation_id"], spread_by="adjustment_id")
+        .selectExpr(
+            "adjustment_id",
+            "operation_id",
+            "adjustment_amount",
+            "recorded_total",
+            "fee_diff",
+            f"""CASE WHEN operation_date IS NULL THEN 'unknown_operation'
+                     WHEN adjustment_id != original_id THEN 'double_entry'
+                     WHEN adjustment_date < operation_date THEN 'backdated'
+                     WHEN abs(recorded_total - fee_diff) > {ONE_CENT} THEN 'not_in_charge' END AS fault""",
+        )
+        .where("fault IS NOT NULL")
+    )
+
+
 def waivers_by_branch(operations: DataFrame, adjustments: DataFrame) -> DataFrame:
     """Each branch's unapproved fee reductions, flagged where they are far more frequent than across the bank."""
     waivers = (

@@ -124,6 +124,23 @@ def engine_audit(operations: DataFrame, prices: PriceList, charges: DataFrame) -
     )
 
 
+def rebilling_effects(control: DataFrame, new_charges: DataFrame) -> DataFrame:
+    """What booking a second billing run would do to each product's fees: fix, break, keep_right or keep_wrong."""
+    was_right, is_right = (f"abs({fee} - expected_fee) <= {ONE_CENT}" for fee in ("actual_fee", "new_fee"))
+    effect = f"IF({was_right}, IF({is_right}, 'keep_right', 'break'), IF({is_right}, 'fix', 'keep_wrong')) AS effect"
+    return (
+        control.where(IS_BILLABLE)
+        .join(new_charges.selectExpr("operation_id", "actual_fee AS new_fee"), "operation_id")
+        .groupBy("product_type", F.expr(effect))
+        .agg(
+            F.expr("count(*) AS operations"),
+            total("expected_fee").alias("expected_fees"),
+            total("actual_fee").alias("booked_fees"),
+            total("new_fee").alias("rebilled_fees"),
+        )
+    )
+
+
 def income_tie_out(charges: DataFrame, operations: DataFrame) -> DataFrame:
     """Fees charged against income booked, per month and product. Charges without an operation form one row."""
     return (

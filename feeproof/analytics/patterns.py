@@ -11,8 +11,8 @@ from feeproof.functions.calendar import MONTH
 from feeproof.functions.classification import IS_DEVIATION
 from feeproof.functions.measures import combined_measures, total
 from feeproof.operators.components import connected_components
-from feeproof.operators.joins import lookup
-from feeproof.operators.summaries import deviations, summarize
+from feeproof.operators.joins import join_on, lookup
+from feeproof.operators.summaries import deviations, roll_up, summarize
 from feeproof.sources.scratch import checkpoint, spool
 
 CUBE_DIMENSIONS = ("product_type", "channel", "client_segment", "region")
@@ -22,19 +22,15 @@ SLICE_DIMENSIONS = ("operation_type", "channel", "client_segment", "branch_id",
 def cube(control: DataFrame) -> DataFrame:
     """The ten measures and the exact number of affected customers for all sixteen subtotals.
 
-    Rows are summed first, by customer only where they deviate, so the sixteen-fold expansion stays small.
+    Rows are summed first, by customer only where they deviate. The sixteen-fold expansion then runs over the finest
+    groups for the measures, and over bare customer ids for the distinct count.
     """
     rows = control.withColumn("affected", F.expr(f"IF({IS_DEVIATION}, customer_id, NULL)"))
-    return (
-        summarize(rows, [*CUBE_DIMENSIONS, "affected"])
-        .cube(*CUBE_DIMENSIONS)
-        .agg(
-            F.expr("int(grouping_id()) AS level"),
-            *combined_measures(),
-            F.expr("count(DISTINCT affected) AS affected_customers"),
-        )
-        .selectExpr("level", "* EXCEPT (level)")
-    )
+    cells = spool(summarize(rows, [*CUBE_DIMENSIONS, "affected"]), "cells")
+    level = F.expr("int(grouping_id()) AS level")
+    subtotals = roll_up(cells, CUBE_DIMENSIONS).cube(*CUBE_DIMENSIONS).agg(level, *combined_measures())
+    customers = cells.cube(*CUBE_DIMENSIONS).agg(level, F.expr("count(DISTINCT affected) AS affected_customers"))
+    return join_on(subtotals, customers, ["level", *CUBE_DIMENSIONS]).selectExpr("level", "* EXCEPT (level)")
 
 
 def hotspots(control: DataFrame, max_dimensions: int = 3, min_operations: int = 20, min_lift: int = 2) -> DataFrame:

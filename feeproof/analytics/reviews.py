@@ -46,6 +46,23 @@ def agreement(control: DataFrame, incidents: DataFrame) -> DataFrame:
     )
 
 
+def overturned(incidents: DataFrame) -> DataFrame:
+    """The operations whose last review disagrees with their first on whether the issue is real or on its type."""
+    review = "struct(review_date, case_id, real_issue = 1 AS is_real, issue_type, confirmed_loss)"
+    return (
+        incidents.groupBy("operation_id")
+        .agg(F.expr("count(*) AS reviews"), F.expr(f"min({review}) AS first"), F.expr(f"max({review}) AS last"))
+        .where("first.is_real != last.is_real OR first.issue_type != last.issue_type")
+        .select(
+            "operation_id",
+            "reviews",
+            *(F.expr(f"{end}.{name} AS {end}_{name}") for end in ("first", "last") for name in ("case_id", "issue_type")),
+            F.expr("datediff(last.review_date, first.review_date) AS days_between"),
+            as_total("last.confirmed_loss - first.confirmed_loss").alias("loss_change"),
+        )
+    )
+
+
 def backlog(control: DataFrame, incidents: DataFrame, overdue_after_days: int = 30) -> DataFrame:
     """Per product and day, the deviations that wait for their first review.
 

@@ -48,6 +48,7 @@ OPTIONS = {
     "--output-dir": {"required": True, "help": "folder to write to"},
     "--raw": {"default": catalog.RAW, "help": "namespace of the raw tables"},
     "--mart": {"default": catalog.MART, "help": "namespace of the mart"},
+    "--buckets": {"type": int, "help": "bucket new raw tables by operation id, so that they join without a shuffle"},
     "--table": {"default": reports.DEFAULT_CONTROL_TABLE, "help": "name of the control table"},
     "--top-n": {"type": int, "default": DEFAULT_TOP_N, "help": "number of top cases"},
     "--tolerance": {"type": Decimal, "default": ONE_CENT, "help": "largest difference that still counts as a match"},
@@ -84,6 +85,7 @@ def report_from_database(spark: SparkSession, args: Namespace) -> None:
 
 def load_tables(spark: SparkSession, args: Namespace) -> None:
     """Replace the six raw tables with CSV files, if all of those are valid."""
+    load.create_raw_tables(spark, args.raw, args.mart, args.buckets)
     load.load_raw_tables(spark, args.input_dir, args.raw, args.mart)
     load.control_totals(spark, args.raw).show(truncate=False)
 
@@ -133,7 +135,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of Parquet tables and store its result as <name>.parquet."""
+    """Run a ready-made query on a folder of Parquet tables and store its result as a new <name>.parquet."""
     publish(QUERIES[args.name](spark, args.input_dir), f"{args.output_dir}/{args.name}.parquet").show(truncate=40)
 
 
@@ -142,7 +144,7 @@ NAMESPACES = ("--raw", "--mart")
 CONTROL_OPTIONS = ("--top-n", "--tolerance", *CONVENTION_OPTIONS)
 COMMANDS = {
     "reconcile": (reconcile_csv, *FOLDERS, *CONTROL_OPTIONS),
-    "load": (load_tables, "--input-dir", *NAMESPACES),
+    "load": (load_tables, "--input-dir", *NAMESPACES, "--buckets"),
     "mart": (build_mart, *NAMESPACES, *CONTROL_OPTIONS),
     "report": (report_from_mart, "--output-dir", "--table", "--top-n"),
     "report-database": (report_from_database, "--output-dir", "--url", "--user", "--connections", "--table", "--top-n"),

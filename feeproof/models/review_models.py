@@ -1,7 +1,7 @@
 """Random forests that learn from past reviews: whether a fault is real, of which kind, and how much of it is lost.
 
-Operations dated before the cutoff train a model and later ones test it, as they would in use. Each model is saved,
-and all scores come from the saved copy.
+Operations dated before the cutoff train a model and later ones test it, as they would in use. Each model is saved
+in `model_dir`, which must not exist yet, and all scores come from the saved copy.
 """
 
 from __future__ import annotations
@@ -105,5 +105,5 @@ def _training_set(rows: DataFrame) -> tuple[DataFrame | None, object]:
 
 def _fit_and_save(training: DataFrame, stages: list[Estimator | Transformer], model_dir: str) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    Pipeline(stages=[assembler, *stages]).fit(training).write().overwrite().save(f"{model_dir}/pipeline")
-    return PipelineModel.load(f"{model_dir}/pipeline")
+    Pipeline(stages=[assembler, *stages]).fit(training).save(model_dir)
+    return PipelineModel.load(model_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feeproof.analytics import adjustments, billing_audit
+from feeproof.operators.ledgers import charge_ledger
 from feeproof.plans.dataset import Dataset
 
 
@@ -25,6 +26,12 @@ def billing_engine_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing_audit.engine_audit(data.operations, data.prices, data.charges)
 
 
+def rebilling_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many fees the unbooked billing run would fix, and how many it would break."""
+    data = Dataset(spark, data_dir)
+    return billing_audit.rebilling_effects(data.control, charge_ledger(data.billing_results, data.operations))
+
+
 def income_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fees charged against income booked, for the monthly close."""
     data = Dataset(spark, data_dir)
@@ -55,6 +62,12 @@ def loss_net_of_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjustments.net_losses(data.control, data.adjustments)
 
 
+def suspect_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjustments that are entered twice, backdated, without an operation or not reflected in the charge."""
+    data = Dataset(spark, data_dir)
+    return adjustments.suspect_adjustments(data.control, data.adjustments)
+
+
 def unapproved_waivers_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each branch lowers fees without approval, against the whole bank."""
     data = Dataset(spark, data_dir)

@@ -1,5 +1,6 @@
 """The audits of charges and adjustments, stated in SQL."""
 
+from feeproof.plans.ledgers_sql import CHARGE_LEDGER
 from feeproof.plans.reconciliation_sql import CONTROL, MONTH, OVERCHARGED, PRICED, SAME_KEY, UNDERCHARGED, fee, total
 
 TOLERANCE_SWEEP = f"""
@@ -57,6 +58,16 @@ BILLING_ENGINE_AUDIT = f"""
     LEFT JOIN tariff_rules r ON r.tariff_rule_id = c.applied_tariff_rule_id
     GROUP BY ALL"""
 
+REBILLING_EFFECTS = f"""
+    SELECT product_type,
+           CASE WHEN abs(n.actual_fee - expected_fee) <= 0.01 THEN ['keep_right', 'fix'][is_deviation + 1]
+                ELSE ['break', 'keep_wrong'][is_deviation + 1] END AS effect,
+           count(*) AS operations, {total("expected_fee")} AS expected_fees,
+           {total("o.actual_fee")} AS booked_fees, {total("n.actual_fee")} AS rebilled_fees
+    FROM {CONTROL} o JOIN ({CHARGE_LEDGER}) n USING (operation_id)
+    WHERE control_status = 'matched' OR {UNDERCHARGED} OR {OVERCHARGED}
+    GROUP BY ALL"""
+
 INCOME_TIE_OUT = f"""
     SELECT {MONTH} AS month, product_type, count(*) AS charges,
            {total("actual_fee")} AS total_fee, {total("actual_income")} AS total_income,
@@ -116,6 +127,21 @@ LOSS_NET_OF_ADJUSTMENTS = f"""
           FROM {CONTROL} LEFT JOIN manual_adjustments USING (operation_id)
           WHERE {UNDERCHARGED} GROUP BY operation_id, potential_loss)"""
 
+SUSPECT_ADJUSTMENTS = f"""
+    WITH entries AS (
+        SELECT *, row_number() OVER (
+                      PARTITION BY operation_id, adjustment_date, adjustment_amount, adjustment_reason, approved_flag
+                      ORDER BY adjustment_id) AS copy
+        FROM manual_adjustments LEFT JOIN {CONTROL} USING (operation_id))
+    SELECT adjustment_id, operation_id, adjustment_amount, recorded_total, fee_diff,
+           CASE WHEN fee_diff IS NULL THEN 'unknown_operation' WHEN copy > 1 THEN 'double_entry'
+                WHEN adjustment_date < operation_date THEN 'backdated'
+                WHEN abs(recorded_total - fee_diff) > 0.01 THEN 'not_in_charge' END AS fault
+    FROM (SELECT *, (sum(adjustment_amount) FILTER (copy = 1 AND fee_diff IS NOT NULL)
+                         OVER (PARTITION BY operation_id))::DECIMAL(28, 2) AS recorded_total
+          FROM entries)
+    WHERE fault IS NOT NULL"""
+
 UNAPPROVED_WAIVERS_BY_BRANCH = f"""
     WITH branches AS (
         SELECT branch_id, count(DISTINCT operation_id) AS n,

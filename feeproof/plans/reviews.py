@@ -16,6 +16,11 @@ def control_review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.agreement(data.control, data.incidents)
 
 
+def overturned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operations on which a later review came to another result than the first."""
+    return reviews.overturned(Dataset(spark, data_dir).incidents)
+
+
 def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deviations and the money that wait for review, day by day."""
     data = Dataset(spark, data_dir)

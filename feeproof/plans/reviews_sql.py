@@ -19,6 +19,16 @@ CONTROL_REVIEW_AGREEMENT = f"""
     FROM {CONTROL} LEFT JOIN {VERDICTS} USING (operation_id)
     GROUP BY product_type"""
 
+OVERTURNED_REVIEWS = f"""
+    SELECT operation_id, reviews, f.case_id AS first_case_id, f.issue_type AS first_issue_type,
+           l.case_id AS last_case_id, l.issue_type AS last_issue_type,
+           (l.review_date - f.review_date)::INT AS days_between,
+           (l.confirmed_loss - f.confirmed_loss)::DECIMAL(28, 2) AS loss_change
+    FROM (SELECT *, count(*) OVER (PARTITION BY operation_id) AS reviews FROM confirmed_incidents
+          QUALIFY row_number() OVER (PARTITION BY operation_id ORDER BY review_date, case_id) = 1) f
+    JOIN {VERDICTS} l USING (operation_id)
+    WHERE (f.real_issue = 1) <> (l.real_issue = 1) OR f.issue_type <> l.issue_type"""
+
 REVIEW_BACKLOG = f"""
     WITH cases AS (
         SELECT product_type, priority_amount, operation_date AS opens,

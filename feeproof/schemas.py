@@ -109,13 +109,6 @@ OPERATIONS = Table(
     ),
 )
 
-# Some core systems append the rule they expect to apply. It is loaded when present, and pricing ignores it.
-LABELLED_OPERATIONS = Table(
-    OPERATIONS.name,
-    StructType([*OPERATIONS.schema, StructField("expected_tariff_rule_id", TEXT)]),
-    optional=("expected_tariff_rule_id",),
-)
-
 CHARGES = Table(
     "actual_charges",
     _schema(

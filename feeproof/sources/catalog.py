@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from feeproof.functions.calendar import MONTH
+from feeproof.operators.joins import fits_broadcast
 from feeproof.sources.scratch import new_folder, spool
 
 RAW = "raw"
 MART = "mart"
 
+MONTHLY_LAYOUT = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (month)"
+
 STATISTICS_SCHEMA = pa.schema(
     {
         "table_name": pa.string(),
@@ -52,38 +55,35 @@ def scratch_namespace(spark: SparkSession, purpose: str) -> str:
     return name
 
 
-def ensure_table(spark: SparkSession, name: str, schema: StructType, clauses: str = "") -> None:
-    """Create a table unless it exists with these columns. Keeping it keeps its grants and the views on it."""
-    columns = [(field.name, field.dataType.simpleString()) for field in schema]
-    if spark.catalog.tableExists(checked_name(name)):
-        if spark.table(name).dtypes == columns:
-            return
-        spark.sql(f"DROP TABLE {name}")
-    declared = ", ".join(f"`{column}` {data_type}" for column, data_type in columns)
-    spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {clauses}")
+def create_table(spark: SparkSession, name: str, schema: StructType, layout: str = "") -> None:
+    """Create a table unless it exists. Jobs refill tables instead of dropping them, which keeps grants and views."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {checked_name(name)} ({columns}) USING parquet {layout}")
+
+
+def bucketed_layout(buckets: int) -> str:
+    """The layout under which tables with the same number of buckets join on `operation_id` without a shuffle."""
+    return f"CLUSTERED BY (operation_id) SORTED BY (operation_id) INTO {int(buckets)} BUCKETS"
 
 
 def replace_table(rows: DataFrame, name: str) -> None:
     """Make `rows` the whole contents of a table."""
-    ensure_table(rows.sparkSession, name, rows.schema)
-    rows.write.insertInto(name, overwrite=True)
+    _prepare_table(rows, name)
+    buckets = _details(rows.sparkSession, name).get("Num Buckets")
+    # Without this, every task would write a file for every bucket.
+    (rows.repartition(int(buckets), "operation_id") if buckets else rows).write.insertInto(name, overwrite=True)
 
 
 def append_new(rows: DataFrame, name: str, key: str) -> None:
     """Append the rows whose `key` the table does not hold yet."""
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(checked_name(name)):
-        rows = rows.join(spark.table(name), key, "left_anti").select(*rows.columns)
-    else:
-        ensure_table(spark, name, rows.schema)
-    rows.write.insertInto(name)
+    _prepare_table(rows, name)
+    rows.join(rows.sparkSession.table(name), key, "left_anti").selectExpr(*rows.columns).write.insertInto(name)
 
 
 def replace_monthly_table(rows: DataFrame, name: str) -> None:
     """Like `replace_table`, but partitioned by an added `month` of the operation date, for `apply_changes`."""
     monthly = _by_month(rows)
-    layout = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (month)"
-    ensure_table(rows.sparkSession, name, monthly.schema, layout)
+    _prepare_table(monthly, name, MONTHLY_LAYOUT)
     rows.sparkSession.sql(f"TRUNCATE TABLE {name}")
     monthly.write.insertInto(name)
 
@@ -115,9 +115,18 @@ def apply_changes(revised: DataFrame, name: str) -> DataFrame:
     if not entered:
         return changes
 
-    kept = spark.table(name).where(in_months(entered | left)).join(changes, "operation_id", "left_anti")
-    still_filled = kept.where(in_months(left)).select("month").distinct().collect() if left else []
-    _by_month(kept.select(*columns).union(changes.select(*columns))).write.insertInto(name, overwrite=True)
+    stored = spark.table(name).where(in_months(entered | left))
+    changed_ids = changes.select("operation_id")
+    if fits_broadcast(changed_ids):
+        # The rows that stay are already laid out by month, and go from file to file without a shuffle.
+        months = stored.join(F.broadcast(changed_ids), "operation_id", "left_anti")
+        months = months.unionByName(_by_month(changes.drop("before")))
+    else:
+        kept = stored.join(changed_ids, "operation_id", "left_anti")
+        months = _by_month(kept.drop("month").unionByName(changes.drop("before")))
+
+    still_filled = months.where(in_months(left)).select("month").distinct().collect() if left else []
+    months.selectExpr(*stored.columns).write.insertInto(name, overwrite=True)
     # A dynamic overwrite leaves alone the months for which it writes no rows.
     for month in left - {row.month for row in still_filled}:
         spark.sql(f"ALTER TABLE {name} DROP PARTITION (month = '{month}')")
@@ -131,8 +140,7 @@ def refresh_statistics(spark: SparkSession, name: str) -> None:
 
 def read_statistics(spark: SparkSession, name: str) -> DataFrame:
     """The statistics stored with a table, one row per column. No data is read."""
-    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {checked_name(name)}").collect()}
-    counted = re.search(r"(\d+) rows", details.get("Statistics", ""))
+    counted = re.search(r"(\d+) rows", _details(spark, name).get("Statistics", ""))
     if counted is None:
         raise LookupError(f"{name} has no statistics; refresh them first")
     table = {"table_name": name.rpartition(".")[2], "row_count": int(counted[1])}
@@ -140,6 +148,17 @@ def read_statistics(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, STATISTICS_SCHEMA))
 
 
+def _prepare_table(rows: DataFrame, name: str, layout: str = "") -> None:
+    """Create the table that `rows` are about to fill, or make sure that the one of that name is meant for them."""
+    create_table(rows.sparkSession, name, rows.schema, layout)
+    if rows.sparkSession.table(name).dtypes != rows.dtypes:
+        raise ValueError(f"{name} exists with other columns than {rows.schema.simpleString()}; it was left as it is")
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {checked_name(name)}").collect()}
+
+
 def _column_statistics(spark: SparkSession, name: str, field: StructField) -> dict[str, object]:
     stored = dict(spark.sql(f"DESCRIBE EXTENDED {name} `{field.name}`").collect())
 

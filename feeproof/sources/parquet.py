@@ -19,7 +19,7 @@ def read_parquet(spark: SparkSession, folder: str, table: Table | Feed) -> DataF
 
 
 def publish(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
-    """Replace the table at `path` and return it as stored.
+    """Write a new table at `path`, which must not exist yet, and return it as stored.
 
     `split_by` gives each value of that column its own subfolder. The column also stays in the files, since a folder
     name cannot hold every text.
@@ -28,5 +28,5 @@ def publish(rows: DataFrame, path: str, split_by: str | None = None) -> DataFram
         writer = rows.withColumn("part", F.url_encode(split_by)).hint("rebalance", "part").write.partitionBy("part")
     else:
         writer = rows.write
-    writer.parquet(path, mode="overwrite")
+    writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -12,13 +12,14 @@ from feeproof.operators.feeds import LINE_COLUMNS, accepted_lines, latest, newes
 from feeproof.operators.tariffs import PriceList
 from feeproof.schemas import CHARGE_FEED, CHARGES, OPERATION_FEED, TEXT
 from feeproof.streaming.job import StreamJob, StreamSettings
+from feeproof.streaming.lines import first_arrivals
 
 PRICED_SCHEMA = """line_id long, exported_at timestamp, operation_id string, operation_date date, amount decimal(18, 2),
                    tariff_rule_id string, expected_fee decimal(18, 2)"""
 
 
 class PricedOperations(StreamJob):
-    """Appends each accepted operation line, priced, exactly once. The state holds the line ids seen."""
+    """Appends each accepted operation line, priced, exactly once."""
 
     feeds = (OPERATION_FEED,)
     output_mode = "append"
@@ -30,7 +31,7 @@ class PricedOperations(StreamJob):
         self.quarantine = self.batch_table("quarantine", OPERATION_FEED.schema.add("bad_columns", TEXT))
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return lines.dropDuplicates(["line_id"])
+        return first_arrivals(lines)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -14,6 +14,7 @@ from feeproof.operators.stacking import stack
 from feeproof.schemas import CHARGE_FEED, OPERATION_FEED
 from feeproof.sources.scratch import checkpoint
 from feeproof.streaming.job import StreamJob, StreamSettings
+from feeproof.streaming.lines import first_arrivals
 
 # The key under which the time of the newest charge line is kept. No operation can have it.
 CLOCK = "''"
@@ -57,7 +58,7 @@ class OverdueCharges(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         revised = checkpoint(batch)
         not_in_time = f"posted_at IS NOT NULL AND coalesce(first_charge_at > {self.deadline}, true)"
-        suspects = revised.where(not_in_time)
+        suspects = checkpoint(revised.where(not_in_time))
         # Looking the few suspects up in the stored charges spares that large table a shuffle in every batch.
         settled = lookup(self.charged_ids, suspects.select("operation_id"), ["operation_id"], "left_semi")
         rows = [
@@ -97,7 +98,7 @@ class FeedHealth(StreamJob):
             (age > self.backdated_after_days).alias("is_old"),
         )
         return (
-            checked.dropDuplicates(["line_id"])
+            first_arrivals(checked)
             .groupBy(F.window("exported_at", "24 hours", "6 hours"))
             .agg(
                 F.expr("count(*) AS lines"),
@@ -131,11 +132,13 @@ class ZeroFeeBursts(StreamJob):
         self.bursts = self.batch_table("bursts", "tariff_rule_id string, first_at timestamp, last_at timestamp, lines long")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return (
+        zero_fees = (
             accepted_lines(lines, CHARGE_FEED)
             .where("charge_status = 'charged' AND actual_fee = 0")
             .selectExpr("line_id", "exported_at", "applied_tariff_rule_id AS tariff_rule_id")
-            .dropDuplicates(["line_id"])
+        )
+        return (
+            first_arrivals(zero_fees)
             .groupBy("tariff_rule_id", F.expr(f"{utc_slot('exported_at', self.gap_hours)} AS slot"))
             .agg(F.expr("min(exported_at) AS first_at"), F.expr("max(exported_at) AS last_at"), F.expr("count(*) AS lines"))
         )
