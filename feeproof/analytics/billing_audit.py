@@ -82,7 +82,8 @@ def root_causes(matched: DataFrame, prices: PriceList) -> DataFrame:
              WHEN client_segment = rule_segment AND {COVERS_DATE} THEN 3 END""")
     fits = F.abs(rule_fee(prices.convention) - F.col("actual_fee")) <= ONE_CENT
     explains = F.expr("actual_fee != 0") & mix_up.isNotNull() & fits
-    explanations = lookup(wrong, related, ["product_type", "operation_type"], where=explains).withColumn("mix_up", mix_up)
+    explanations = lookup(wrong, related, ["product_type", "operation_type"], where=explains)
+    explanations = explanations.withColumn("mix_up", mix_up)
     return first_per_key(explanations, ["operation_id"], ["mix_up", "tariff_rule_id"]).selectExpr(
         "operation_id",
         "fee_diff",
@@ -206,14 +207,16 @@ def rate_outliers(operations: DataFrame, charges: DataFrame, min_peers: int = 20
     The quartiles are exact. They come from a histogram of whole basis points, so no peer group is ever collected.
     """
     peers = ["operation_type", "client_segment"]
-    scaled = "actual_fee * 10000"
+    # DIV rounds toward zero, so a negative fee first gives up its remainder.
+    rate = "(actual_fee * 10000 - IF(actual_fee < 0, pmod(actual_fee * 10000, amount), 0)) DIV amount"
     rates = spool(
         operations.where(f"{IS_POSTED} AND amount > 0")
         .join(charges, "operation_id")
-        .selectExpr("operation_id", *peers, f"IF(actual_fee < 0, {scaled} - pmod({scaled}, amount), {scaled}) DIV amount AS rate_bp"),
+        .selectExpr("operation_id", *peers, f"{rate} AS rate_bp"),
         "rates",
     )
-    histogram = scan_in_order(rates.groupBy(*peers, "rate_bp").count(), ["rate_bp"], by=peers, running={"up_to": "count"})
+    counts = rates.groupBy(*peers, "rate_bp").count()
+    histogram = scan_in_order(counts, ["rate_bp"], by=peers, running={"up_to": "count"})
     sizes = histogram.groupBy(*peers).agg(F.expr("sum(count) AS size")).where(f"size >= {min_peers}")
     quartiles = (
         join_on(histogram, sizes, peers)

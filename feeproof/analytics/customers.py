@@ -69,7 +69,9 @@ def trailing_record(control: DataFrame, days: int = 90) -> DataFrame:
     """
     rows = spool(control.select("operation_id", "customer_id", "operation_date", "is_deviation", "potential_loss"))
     daily = rows.groupBy("customer_id", "operation_date").agg(
-        F.expr("count(*) AS operations"), F.expr("sum(is_deviation) AS deviations"), F.expr("sum(potential_loss) AS loss")
+        F.expr("count(*) AS operations"),
+        F.expr("sum(is_deviation) AS deviations"),
+        F.expr("sum(potential_loss) AS loss"),
     )
     by_day = "PARTITION BY customer_id ORDER BY unix_date(operation_date)"
     recently = f"OVER ({by_day} RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
@@ -101,7 +103,7 @@ def streaks(control: DataFrame, min_length: int = 3) -> DataFrame:
     )
     newest_first = [F.desc("operation_date"), F.desc("operation_id")]
     return (
-        scan_in_order(billed, newest_first, by=["customer_id"], running={"correct_since": "is_correct"})
+        scan_in_order(checkpoint(billed), newest_first, by=["customer_id"], running={"correct_since": "is_correct"})
         .where("is_correct = 0")
         .groupBy("customer_id", "correct_since")
         .agg(

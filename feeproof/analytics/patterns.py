@@ -55,7 +55,7 @@ def hotspots(control: DataFrame, max_dimensions: int = 3, min_operations: int =
         slices.withColumn("whole", whole.cast("struct<operations: decimal(18, 0), deviations: decimal(18, 0)>"))
         .where(f"operations >= {min_operations} AND operations * 1000 >= whole.operations AND deviations > 0")
         .where(f"deviations * whole.operations >= {min_lift} * operations * whole.deviations")
-        .selectExpr(*slices.columns, "(deviations / operations) / (double(whole.deviations) / whole.operations) AS lift")
+        .selectExpr(*slices.columns, "deviations / operations * whole.operations / whole.deviations AS lift")
     )
 
 
@@ -71,7 +71,8 @@ def linked_groups(control: DataFrame, max_days_apart: int = 3) -> DataFrame:
     cases = spool(lookup(cases, checkpoint(_episodes(cases, max_days_apart)), customer_day), "cases")
 
     visits = cases.where("tariff_rule_id IS NOT NULL").select(*rule_day, "episode")
-    hubs = checkpoint(visits.groupBy(*rule_day).agg(F.expr("min(episode) AS hub"), F.expr("max(episode) AS last")).where("hub != last"))
+    hubs = visits.groupBy(*rule_day).agg(F.expr("min(episode) AS hub"), F.expr("max(episode) AS last"))
+    hubs = checkpoint(hubs.where("hub != last").drop("last"))
     ties = lookup(visits, hubs, rule_day, "inner", spread_by="episode").select("episode", "hub").distinct()
 
     roots = connected_components(ties).withColumnRenamed("node", "episode")

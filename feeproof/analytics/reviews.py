@@ -56,7 +56,10 @@ def overturned(incidents: DataFrame) -> DataFrame:
         .select(
             "operation_id",
             "reviews",
-            *(F.expr(f"{end}.{name} AS {end}_{name}") for end in ("first", "last") for name in ("case_id", "issue_type")),
+            F.expr("first.case_id AS first_case_id"),
+            F.expr("first.issue_type AS first_issue_type"),
+            F.expr("last.case_id AS last_case_id"),
+            F.expr("last.issue_type AS last_issue_type"),
             F.expr("datediff(last.review_date, first.review_date) AS days_between"),
             as_total("last.confirmed_loss - first.confirmed_loss").alias("loss_change"),
         )
@@ -156,7 +159,9 @@ def branch_queues(control: DataFrame, adjustments: DataFrame, incidents: DataFra
 def case_files(matched: DataFrame, customers: DataFrame, adjustments: DataFrame, incidents: DataFrame) -> DataFrame:
     """One record per deviation among the rows of `match_charges`, with its adjustments and reviews in date order."""
     cases = checkpoint(
-        deviations(matched).select("operation_id", "customer_id", "control_status", "fee_diff", "applied_tariff_rule_id")
+        deviations(matched).select(
+            "operation_id", "customer_id", "control_status", "fee_diff", "applied_tariff_rule_id"
+        )
     )
     # Lists are gathered only for operations that have a case, so nothing is collected that the result does not hold.
     adjusted = (

@@ -40,7 +40,7 @@ OTHER_STREAMS = {
 }
 
 CONVENTION_OPTIONS = {
-    f"--{name.replace('_', '-')}": {"choices": choices, "default": getattr(STANDARD, name), "help": "pricing convention"}
+    f"--{name.replace('_', '-')}": {"choices": choices, "default": getattr(STANDARD, name), "help": "how to price"}
     for name, choices in CONVENTION_CHOICES.items()
 }
 OPTIONS = {

@@ -22,7 +22,7 @@ def is_excessive(hits: str, trials: str, base_hits: str, base_trials: str, *, si
     # A square too large for 38 digits is null, and is then certainly above the right-hand side.
     beyond_noise = f"coalesce(try_multiply({excess}, {excess}) > {expected} * {base_trials} * {sigmas**2}, true)"
     return F.expr(
-        f"coalesce({base_trials} > 0 AND {hits} >= {min_hits} AND {observed} >= 2 * {expected} AND {beyond_noise}, false)"
+        f"({base_trials} > 0 AND {hits} >= {min_hits} AND {observed} >= 2 * {expected} AND {beyond_noise}) IS TRUE"
     )
 
 

@@ -56,7 +56,8 @@ def anomaly_scores(
     scored = gaps
     for score, context in CONTEXTS.items():
         scored = _with_gap_score(scored, gaps, context, score)
-    scored = _with_rarity(scored, gaps.where("named_rule IS NOT NULL"), [*TARIFF_KEY, "month"], "named_rule", "rule_score")
+    naming = gaps.where("named_rule IS NOT NULL")
+    scored = _with_rarity(scored, naming, [*TARIFF_KEY, "month"], "named_rule", "rule_score")
     scored = _with_rarity(scored, gaps, ["product_type"], "traits", "trait_score")
 
     # Charges without an operation have no product, so they are as rare as they are among all charges.

@@ -56,19 +56,23 @@ def _with_branch_factors(cells: DataFrame) -> DataFrame:
     )
 
 
+def _value_numbers(column: pd.Series) -> np.ndarray:
+    return pd.factorize(column, use_na_sentinel=False)[0]
+
+
 def _fitted(offers: pd.DataFrame) -> pd.Series:
     return offers[["exposure", *OFFER_FACTORS.values()]].prod(axis=1)
 
 
 def _margin_is_met(offers: pd.DataFrame, column: str) -> bool:
-    values = pd.factorize(offers[column], use_na_sentinel=False)[0]
+    values = _value_numbers(offers[column])
     observed, fitted = np.bincount(values, offers["deviations"]), np.bincount(values, _fitted(offers))
     return bool((abs(fitted - observed) <= np.maximum(RELATIVE_TOLERANCE * observed, ABSOLUTE_TOLERANCE)).all())
 
 
 def _solve_offer_factors(offers: pd.DataFrame) -> pd.DataFrame:
     fitted, deviations = _fitted(offers).to_numpy(), offers["deviations"].to_numpy()
-    values = {factor: pd.factorize(offers[column], use_na_sentinel=False)[0] for column, factor in OFFER_FACTORS.items()}
+    values = {factor: _value_numbers(offers[column]) for column, factor in OFFER_FACTORS.items()}
     factors = {factor: offers[factor].to_numpy() for factor in values}
     for _ in range(SWEEPS_PER_PASS):
         for factor, value in values.items():

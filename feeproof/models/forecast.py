@@ -39,7 +39,8 @@ def forecast_volumes(operations: DataFrame, horizon_days: int = 28) -> DataFrame
     slope = f"""({mean("t * level")} - {mean("t")} * {mean("level")})
                 / ({mean("t * t")} - {mean("t")} * {mean("t")} + {TREND_DAMPING_DAYS**2})"""
     return (
-        days.selectExpr("*", "known / season AS level", f"IF(t < 0, season * pow(2, t / {HALF_LIFE_DAYS}), 0) AS weight")
+        days.withColumn("level", F.expr("known / season"))
+        .withColumn("weight", F.expr(f"IF(t < 0, season * pow(2, t / {HALF_LIFE_DAYS}), 0)"))
         .withColumn("forecast", F.expr(f"season * greatest({mean('level')} + {slope} * (t - {mean('t')}), 0)"))
         .where("t >= 0")
         .select("product_type", "day", "operations", "forecast")
@@ -47,7 +48,7 @@ def forecast_volumes(operations: DataFrame, horizon_days: int = 28) -> DataFrame
 
 
 def _daily_series(operations: DataFrame, horizon_days: int) -> DataFrame:
-    """Counts for every day of every product that has a history. `t` numbers the days, from 0 on the first to forecast."""
+    """Counts for every day of every product with a history. `t` numbers the days; the first to forecast is 0."""
     posted = operations.where(IS_POSTED)
     counts = checkpoint(posted.groupBy("product_type", F.col("operation_date").alias("day")).count())
     span = counts.selectExpr(f"struct(min(day) AS first, max(day) - {horizon_days - 1} AS cutoff, max(day) AS last)")

@@ -40,7 +40,9 @@ TERM_COST = 1.1
 CHANGE_COST = 1.25
 
 
-def fit_rule_prices(operations: DataFrame, prices: PriceList, charges: DataFrame, min_operations: int = 10) -> DataFrame:
+def fit_rule_prices(
+    operations: DataFrame, prices: PriceList, charges: DataFrame, min_operations: int = 10
+) -> DataFrame:
     """Per rule, the least-squares line of the fee charged on the amount, where neither floor nor cap was due."""
     by_rate = prices.price(operations).where(fee_basis(prices.convention) == "rate")
     return (

@@ -75,7 +75,7 @@ def _with_verdicts(features: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def _split(rows: DataFrame, label: str, cutoff: date) -> DataFrame:
-    split = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN operation_date < DATE '{cutoff}' THEN 'train' ELSE 'test' END"
+    split = f"IF(label IS NULL, 'unlabelled', IF(operation_date < DATE '{cutoff}', 'train', 'test'))"
     labelled = rows.withColumn("label", F.expr(label)).withColumn("split", F.expr(split))
     return spool(labelled.selectExpr("operation_id", "potential_loss", "split", "label", *FEATURES), "features")
 

@@ -37,19 +37,21 @@ def scan_in_order(
     `previous` maps new columns to the columns they copy from the row before, null on a group's first row.
 
     The sorted table is cut into slices of equal size, so a large group spans many of them. Each slice is scanned on
-    its own, and then corrected by what the slices before it carry over.
+    its own, and then corrected by what the slices before it carry over. Finding the borders takes an extra pass over
+    `rows`, so checkpoint them first if they are costly to compute.
     """
     sums = {"position": None, **(running or {})}
     previous = previous or {}
 
+    slices = shuffle_partitions(rows.sparkSession)
     in_group = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_slice = Window.partitionBy("_slice").orderBy(*by, *order)
     # Slice borders are sampled anew in every execution; the checkpoint makes both readers below see the same ones.
     scanned = checkpoint(
-        rows.repartitionByRange(*by, *order)
+        rows.repartitionByRange(slices, *by, *order)
         .withColumn("_slice", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows.sparkSession), F.col("_slice"))
+        .repartitionById(slices, F.col("_slice"))
         .withColumns(
             {
                 "position": F.row_number().over(in_group).cast("long"),

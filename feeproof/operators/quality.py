@@ -44,7 +44,8 @@ def load_faults(text: DataFrame, table: Table) -> DataFrame:
         missing = "0L" if name in table.optional else f"count(*) - count({name})"
         unreadable = "0L" if isinstance(field.dataType, StringType) else f"count({name}) - count(_typed_{name})"
         repeated = f"count({name}) - count(DISTINCT {name})" if name == table.key else "0L"
-        return f"struct('{name}' AS column_name, {missing} AS missing, {unreadable} AS unreadable, {repeated} AS repeated)"
+        counts = f"{missing} AS missing, {unreadable} AS unreadable, {repeated} AS repeated"
+        return f"struct('{name}' AS column_name, {counts})"
 
     typed = text.withColumns({f"_typed_{field.name}": parse(field.name, field.dataType) for field in table.schema})
     return typed.selectExpr(f"inline(array({', '.join(map(faults, table.schema))}))")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feeproof.functions.classification import IS_DEVIATION
 from feeproof.functions.measures import combined_measures, measures
 from feeproof.operators.ordering import scan_in_order
+from feeproof.sources.scratch import checkpoint
 
 DEFAULT_TOP_N = 100
 
@@ -59,5 +60,5 @@ def review_queue(control: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 def priority_ranking(control: DataFrame) -> DataFrame:
     """Every control row's place in review order, and the money covered by reviewing down to it."""
-    rows = control.select("operation_id", "control_status", "priority_amount")
+    rows = checkpoint(control.select("operation_id", "control_status", "priority_amount"))
     return scan_in_order(rows, review_order(), running={"running_amount": "priority_amount"})

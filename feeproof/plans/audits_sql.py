@@ -21,7 +21,8 @@ DEVIATION_ROOT_CAUSES = f"""
     fitting AS (
         SELECT operation_id, r.tariff_rule_id AS id,
                o.channel = r.channel AS same_channel, o.client_segment = r.client_segment AS same_segment,
-               effective_to < operation_date AS expired, operation_date BETWEEN effective_from AND effective_to AS covers
+               effective_to < operation_date AS expired,
+               operation_date BETWEEN effective_from AND effective_to AS covers
         FROM wrong o JOIN tariff_rules r USING (product_type, operation_type)
         WHERE actual_fee <> 0 AND abs({fee()} - actual_fee) <= 0.01),
     explained AS (
@@ -103,7 +104,8 @@ FEE_RATE_OUTLIERS = """
     WITH rates AS (
         SELECT operation_id, operation_type, client_segment,
                (n // d - (n % d < 0)::INT)::BIGINT AS rate_bp
-        FROM (SELECT *, (actual_fee::DECIMAL(38, 2) * 1000000)::HUGEINT AS n, (amount::DECIMAL(38, 2) * 100)::HUGEINT AS d
+        FROM (SELECT *, (actual_fee::DECIMAL(38, 2) * 1000000)::HUGEINT AS n,
+                     (amount::DECIMAL(38, 2) * 100)::HUGEINT AS d
               FROM operations JOIN actual_charges USING (operation_id)
               WHERE operation_status = 'posted' AND amount > 0)),
     quartiles AS (

@@ -20,7 +20,9 @@ CUSTOMER_REFUNDS = f"""
 
 CUSTOMER_LOSS_CONCENTRATION = f"""
     SELECT customer_id, undercharges, loss, position, running::DOUBLE / whole AS running_share,
-           CASE WHEN running - loss < 0.8 * whole THEN 'A' WHEN running - loss < 0.95 * whole THEN 'B' ELSE 'C' END AS tier
+           CASE WHEN running - loss < 0.8 * whole THEN 'A'
+                WHEN running - loss < 0.95 * whole THEN 'B'
+                ELSE 'C' END AS tier
     FROM (SELECT *, row_number() OVER by_loss AS position, sum(loss) OVER by_loss AS running, sum(loss) OVER () AS whole
           FROM (SELECT customer_id, count(*) AS undercharges, {total("potential_loss")} AS loss
                 FROM {CONTROL} WHERE {UNDERCHARGED} GROUP BY customer_id)
@@ -41,7 +43,8 @@ CUSTOMER_TRAILING_LOSS = f"""
 DEVIATION_STREAKS = f"""
     WITH billed AS (
         SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY operation_date, operation_id) AS place,
-               row_number() OVER (PARTITION BY customer_id, is_deviation ORDER BY operation_date, operation_id) AS among_like,
+               row_number() OVER (PARTITION BY customer_id, is_deviation ORDER BY operation_date, operation_id)
+                   AS among_like,
                count(*) OVER (PARTITION BY customer_id) AS last_place
         FROM {CONTROL} WHERE control_status = 'matched' OR {UNDERCHARGED} OR {OVERCHARGED})
     SELECT customer_id, arg_min(operation_id, place) AS first_operation_id,

@@ -24,7 +24,8 @@ def inferred_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjustments, free text and all, as read from a CSV export into their declared schema."""
-    return read_typed(spark, csv_path(Dataset(spark, data_dir).as_csv(ADJUSTMENTS), ADJUSTMENTS.name), ADJUSTMENTS.schema)
+    folder = Dataset(spark, data_dir).as_csv(ADJUSTMENTS)
+    return read_typed(spark, csv_path(folder, ADJUSTMENTS.name), ADJUSTMENTS.schema)
 
 
 def filled_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

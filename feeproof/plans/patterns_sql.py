@@ -22,7 +22,8 @@ MONTHLY_LOSS_TREND = f"""
     FROM months"""
 
 DEVIATION_SPIKES = f"""
-    WITH days AS (SELECT product_type, operation_date, count(*) AS n, sum(is_deviation) AS k FROM {CONTROL} GROUP BY ALL)
+    WITH days AS (
+        SELECT product_type, operation_date, count(*) AS n, sum(is_deviation) AS k FROM {CONTROL} GROUP BY ALL)
     SELECT product_type, operation_date, n AS operations, k::BIGINT AS deviations, base_k / base_n AS baseline_rate,
            n * base_k / base_n AS expected_deviations,
            (k >= 3 AND k * base_n >= 2 * n * base_k
@@ -38,7 +39,8 @@ DEVIATION_CUBE = f"""
     FROM {CONTROL} GROUP BY CUBE ({CUBE_DIMENSIONS}) HAVING count(*) > 0"""
 
 DEVIATION_HOTSPOTS = f"""
-    SELECT {SLICE_DIMENSIONS}, n AS operations, k AS deviations, total_priority_amount, (k / n) / (all_k / all_n) AS lift
+    SELECT {SLICE_DIMENSIONS}, n AS operations, k AS deviations, total_priority_amount,
+           (k / n) / (all_k / all_n) AS lift
     FROM (SELECT {SLICE_DIMENSIONS}, 5 - bit_count(grouping({SLICE_DIMENSIONS})) AS fixed,
                  count(*) AS n, sum(is_deviation)::BIGINT AS k, max(all_n) AS all_n, max(all_k) AS all_k,
                  {total("priority_amount", "is_deviation = 1")} AS total_priority_amount

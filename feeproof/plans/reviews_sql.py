@@ -36,18 +36,21 @@ REVIEW_BACKLOG = f"""
                 WHERE i.operation_id = d.operation_id AND review_date >= operation_date) AS closes
         FROM {DEVIATIONS} d),
     days AS (
-        SELECT product_type, unnest(generate_series(min(opens), max(coalesce(closes, opens)), INTERVAL 1 DAY))::DATE AS day
+        SELECT product_type,
+               unnest(generate_series(min(opens), max(coalesce(closes, opens)), INTERVAL 1 DAY))::DATE AS day
         FROM cases GROUP BY product_type)
     SELECT product_type, day, count(*) FILTER (opens = day) AS opened, count(*) FILTER (closes = day) AS closed,
            count(*) FILTER (is_open) AS open_cases, {total("priority_amount", "is_open")} AS open_amount,
            count(*) FILTER (is_open AND day - opens > 30) AS overdue_cases
-    FROM (SELECT *, opens <= day AND (closes IS NULL OR closes > day) AS is_open FROM days JOIN cases USING (product_type))
+    FROM (SELECT *, opens <= day AND (closes IS NULL OR closes > day) AS is_open
+          FROM days JOIN cases USING (product_type))
     GROUP BY product_type, day"""
 
 REVIEW_LATENCY = """
     SELECT product_type, issue_type, backdated, reviews, lags[(reviews + 1) // 2] AS median_days,
            lags[(9 * reviews + 9) // 10] AS p90_days, list_max(lags) AS max_days, list_avg(lags) AS mean_days
-    FROM (SELECT product_type, issue_type, count(*) FILTER (wait < 0) AS backdated, count(*) FILTER (wait >= 0) AS reviews,
+    FROM (SELECT product_type, issue_type,
+                 count(*) FILTER (wait < 0) AS backdated, count(*) FILTER (wait >= 0) AS reviews,
                  list(wait ORDER BY wait) FILTER (wait >= 0) AS lags
           FROM (SELECT *, (review_date - operation_date)::INT AS wait
                 FROM confirmed_incidents JOIN operations USING (operation_id))

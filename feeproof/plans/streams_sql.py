@@ -8,7 +8,8 @@ from feeproof.schemas import CHARGE_FEED, OPERATION_FEED
 LIVE_CONTROL = control(current(OPERATION_FEED), charges=current(CHARGE_FEED))
 
 # Each line is priced on its own, so its number stands in for the operation's id.
-LINES_AS_OPERATIONS = f"(SELECT * RENAME (operation_id AS real_id, line_id AS operation_id) FROM {accepted(OPERATION_FEED)})"
+LINES_AS_OPERATIONS = f"""(
+    SELECT * RENAME (operation_id AS real_id, line_id AS operation_id) FROM {accepted(OPERATION_FEED)})"""
 
 STREAM_PRICED_OPERATIONS = f"""
     SELECT p.operation_id AS line_id, exported_at, real_id AS operation_id, operation_date, amount, tariff_rule_id,
@@ -35,12 +36,14 @@ STREAM_OVERDUE_CHARGES = """
                     < (SELECT max(exported_at) FROM charge_feed WHERE operation_id <> '') THEN 'missing' END AS state
     FROM (SELECT operation_id, min(exported_at) AS posted_at
           FROM operation_feed WHERE operation_status = 'posted' AND operation_id <> '' GROUP BY ALL)
-    LEFT JOIN (SELECT operation_id, min(exported_at) AS first_charge_at FROM charge_feed GROUP BY ALL) USING (operation_id)
+    LEFT JOIN (SELECT operation_id, min(exported_at) AS first_charge_at
+               FROM charge_feed GROUP BY ALL) USING (operation_id)
     WHERE state IS NOT NULL AND operation_id NOT IN (SELECT operation_id FROM actual_charges)"""
 
 STREAM_FEED_HEALTH = f"""
     SELECT period_start, count(*) AS lines, count(*) FILTER (is_bad) AS bad_lines, avg(is_bad::INT) AS bad_share,
-           count(*) FILTER (NOT is_bad AND (exported_at AT TIME ZONE 'UTC')::DATE - operation_date > 7) AS backdated_lines
+           count(*) FILTER (NOT is_bad AND (exported_at AT TIME ZONE 'UTC')::DATE - operation_date > 7)
+               AS backdated_lines
     FROM (SELECT *, to_timestamp((floor(epoch(exported_at) / 21600) - unnest([0, 1, 2, 3])) * 21600) AS period_start,
                  line_id IN (SELECT line_id FROM ({FEED_QUARANTINE}) WHERE table_name = 'operation_feed') AS is_bad
           FROM {typed(OPERATION_FEED)})
@@ -54,5 +57,6 @@ STREAM_ZERO_FEE_BURSTS = f"""
         FROM {accepted(CHARGE_FEED)} JOIN tariff_rules ON tariff_rule_id = applied_tariff_rule_id
         WHERE charge_status = 'charged' AND actual_fee = 0 AND fee_type <> 'free')
     SELECT tariff_rule_id, min(exported_at) AS first_at, max(exported_at) AS last_at, count(*) AS lines
-    FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY tariff_rule_id ORDER BY exported_at) AS burst FROM zeros)
+    FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY tariff_rule_id ORDER BY exported_at) AS burst
+          FROM zeros)
     GROUP BY tariff_rule_id, burst"""

@@ -16,7 +16,8 @@ def merged(feed: Feed) -> str:
 
 
 OPERATIONS_UPSERT = f"""
-    SELECT n.*, CASE WHEN o.operation_id IS NULL THEN 'inserted' WHEN n = o THEN 'unchanged' ELSE 'updated' END AS change
+    SELECT n.*,
+           CASE WHEN o.operation_id IS NULL THEN 'inserted' WHEN n = o THEN 'unchanged' ELSE 'updated' END AS change
     FROM {merged(OPERATION_FEED)} n LEFT JOIN operations o ON o.operation_id = n.operation_id"""
 
 MART_INCREMENTAL_REFRESH = f"""

@@ -88,8 +88,8 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, folder, schema, key, precedence, self.settings.compact_every)
 
     def _read(self, feed: Feed) -> DataFrame:
-        reader = self.spark.readStream.schema(feed.schema).option("maxBytesPerTrigger", self.settings.max_bytes_per_batch)
-        return reader.parquet(f"{self.settings.input_dir}/{feed.name}")
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.settings.max_bytes_per_batch)
+        return reader.schema(feed.schema).parquet(f"{self.settings.input_dir}/{feed.name}")
 
 
 @contextmanager

@@ -30,7 +30,9 @@ class OverdueCharges(StreamJob):
     feeds = (OPERATION_FEED, CHARGE_FEED)
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, settings: StreamSettings, stored_charges: DataFrame, hours: int = 48) -> None:
+    def __init__(
+        self, spark: SparkSession, settings: StreamSettings, stored_charges: DataFrame, hours: int = 48
+    ) -> None:
         super().__init__(spark, settings)
         self.charged_ids = stored_charges.select("operation_id")
         self.deadline = f"timestamp_micros(unix_micros(posted_at) + {hours * MICROSECONDS_PER_HOUR})"
@@ -129,7 +131,9 @@ class ZeroFeeBursts(StreamJob):
         super().__init__(spark, settings)
         self.paying_rules = rules.where("fee_type != 'free'").select("tariff_rule_id")
         self.gap_hours = gap_hours
-        self.bursts = self.batch_table("bursts", "tariff_rule_id string, first_at timestamp, last_at timestamp, lines long")
+        self.bursts = self.batch_table(
+            "bursts", "tariff_rule_id string, first_at timestamp, last_at timestamp, lines long"
+        )
 
     def transform(self, lines: DataFrame) -> DataFrame:
         zero_fees = (
@@ -140,7 +144,11 @@ class ZeroFeeBursts(StreamJob):
         return (
             first_arrivals(zero_fees)
             .groupBy("tariff_rule_id", F.expr(f"{utc_slot('exported_at', self.gap_hours)} AS slot"))
-            .agg(F.expr("min(exported_at) AS first_at"), F.expr("max(exported_at) AS last_at"), F.expr("count(*) AS lines"))
+            .agg(
+                F.expr("min(exported_at) AS first_at"),
+                F.expr("max(exported_at) AS last_at"),
+                F.expr("count(*) AS lines"),
+            )
         )
 
     def store(self, slots: DataFrame, batch_id: int) -> None:

@@ -18,7 +18,7 @@ def replay(job: StreamJob, lines: Mapping[Feed, DataFrame], deliveries: int = 3)
 
     The job is stopped after each delivery, and resumes from its checkpoint for the next.
     """
-    ranges = run_together(job.spark, (lines[feed].selectExpr("min(line_id)", "max(line_id)").first for feed in job.feeds))
+    ranges = [lines[feed].selectExpr("min(line_id)", "max(line_id)").first() for feed in job.feeds]
 
     def deliver(feed: Feed, first: int, last: int, number: int) -> None:
         start, end = (first + (last - first + 1) * share // deliveries for share in (number, number + 1))

@@ -104,7 +104,8 @@ class KeyedTable:
     ) -> DataFrame:
         copy_ids = self._copies.batch_ids(copy_before)[-1:]
         copy = self._copies.read(copy_ids)
-        changes = self._changes.read([i for i in self._changes.batch_ids(changes_before) if i >= max(copy_ids, default=0)])
+        since = max(copy_ids, default=0)
+        changes = self._changes.read([batch for batch in self._changes.batch_ids(changes_before) if batch >= since])
         if keys is not None:
             return first_per_key(copy.union(changes).join(keys, self._key, "left_semi"), [self._key], self._order)
         # Only the rows that changed are shuffled; the rest of the copy passes straight through.

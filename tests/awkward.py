@@ -16,7 +16,7 @@ from feeproof import schemas
 from feeproof.schemas import TARIFF_KEY, Table
 from tests.rows import line, write_table
 
-OPERATION_TYPES = {"monthly_plan_fee": "plans", "wire": "payments", "cash": "payments", "": " cards,\"é\""}
+OPERATION_TYPES = {"monthly_plan_fee": "plans", "wire": "payments", "cash": "payments", "": ' cards,"é"'}
 CHANNELS = ["app", "App"]
 SEGMENTS = ["retail", "retail "]
 BRANCHES = ["b1", "b1", "", "007", "a/b=ü"]
@@ -25,9 +25,11 @@ BRANCHES = ["b1", "b1", "", "007", "a/b=ü"]
 ID_MARKS = ["a", "Z", "é", "～", "😀", " "]
 TEXTS = ["plain", "", " padded ", "NA", "null", 'say "hi", \\ twice', "two\nlines", "return\r\nhere", "#1", "😀"]
 AMOUNTS = ["0", "-250.50", "12.50", "0.01", "100", "100", "100", "267.50", "10000", "99999999999.99"]
-ODD_DATES = [None, "", "2025-02-30", "0000-01-01", "17.10.2025", "2025-1-5", "\t2025-01-05", "2025-01-05x", "2025-01-05\n"]
+ODD_DATES = [None, "", "2025-02-30", "0000-01-01", "17.10.2025", "2025-1-5"]
+ODD_DATES += ["\t2025-01-05", "2025-01-05x", "2025-01-05\n"]
 ODD_DATES += [" 2025-01-05 ", "2025-01-05T25:61", "2025-01-05 at\nnoon", "0001-01-01", "1582-10-10", "9999-12-31"]
-ODD_NUMBERS = [None, "", "NaN", "Infinity", "1,204.50", "1 204,50", "-", ".", "1e", "1d", "0x10", "٣", "\t5", "5\n", "1e30"]
+ODD_NUMBERS = [None, "", "NaN", "Infinity", "1,204.50", "1 204,50"]
+ODD_NUMBERS += ["-", ".", "1e", "1d", "0x10", "٣", "\t5", "5\n", "1e30"]
 ODD_NUMBERS += ["+4", ".5", "5.", " 7.255 ", "-0.005", "1.25e0", "125E-3", "0"]
 
 CENT = Decimal("0.01")
@@ -78,9 +80,8 @@ class _Maker:
         return start + timedelta(self.random.randrange(24))
 
     def operation_id(self) -> str:
-        return self.pick([self.operations[0], self.pick(self.operations), self.pick(self.operations + self.new_operations)])[
-            "operation_id"
-        ]
+        choices = [self.operations[0], self.pick(self.operations), self.pick(self.operations + self.new_operations)]
+        return self.pick(choices)["operation_id"]
 
     def price(self) -> list:
         fee_type = self.pick(["rate_min_max"] * 6 + ["fixed", "fixed", "free", "Fixed", "banded"])
@@ -107,7 +108,8 @@ class _Maker:
 
     def charge(self, operation: dict) -> dict:
         day = operation["operation_date"]
-        valid = [r for r in self.rules if _key(r) == _key(operation) and r["effective_from"] <= day <= r["effective_to"]]
+        same_key = (rule for rule in self.rules if _key(rule) == _key(operation))
+        valid = [rule for rule in same_key if rule["effective_from"] <= day <= rule["effective_to"]]
         if valid and self.random.random() < 0.85:
             rule = min(valid, key=lambda r: (day - r["effective_from"], r["tariff_rule_id"]))
         else:
@@ -131,16 +133,18 @@ class _Maker:
 
     def adjustments(self) -> list[dict]:
         def terms() -> tuple:
-            return self.day(), self.pick(["-0.50", "-0.99", "-1", "-90", "0", "2"]), self.pick(TEXTS), self.pick([0, 1, 1, 2])
+            amounts = ["-0.50", "-0.99", "-1", "-90", "0", "2"]
+            return self.operation_id(), self.day(), self.pick(amounts), self.pick(TEXTS), self.pick([0, 1, 1, 2])
 
-        return [_row(schemas.ADJUSTMENTS, self.id("adj", n), self.operation_id(), *terms()) for n in range(self.size // 2)]
+        return [_row(schemas.ADJUSTMENTS, self.id("adj", n), *terms()) for n in range(self.size // 2)]
 
     def incidents(self) -> list[dict]:
         def outcome() -> tuple:
             issue = self.pick([0, 1, 1, 2]), self.pick(["short_fee", "Short_fee", "no_issue", ""])
             return self.day(), *issue, self.pick(["0", "0.75", "-1", "500"]), self.pick(["confirmed", "reopened"])
 
-        return [_row(schemas.INCIDENTS, self.id("case", n), self.operation_id(), *outcome()) for n in range(self.size // 2)]
+        numbers = range(self.size // 2)
+        return [_row(schemas.INCIDENTS, self.id("case", n), self.operation_id(), *outcome()) for n in numbers]
 
     def billing_results(self) -> list[dict]:
         def outcome() -> tuple:
@@ -155,7 +159,8 @@ class _Maker:
     def base_prices(self) -> list[dict]:
         offers = [["app", "app", "App"], ["app", None, "fax", "retail"], [], ["App"]]
         return [
-            _row(schemas.BASE_PRICES, *kind, channels, *self.price()) for kind, channels in zip(OPERATION_TYPES.items(), offers)
+            _row(schemas.BASE_PRICES, *kind, channels, *self.price())
+            for kind, channels in zip(OPERATION_TYPES.items(), offers)
         ]
 
     def price_factors(self) -> list[dict]:

@@ -47,7 +47,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    exact = [field.name for field in table.schema if not pa.types.is_floating(field.type) and not pa.types.is_list(field.type)]
+    exact = [field.name for field in table.schema if field.type != pa.float64() and not pa.types.is_list(field.type)]
     return list(zip(*(column.to_pylist() for column in table.sort_by([(name, "ascending") for name in exact]).columns)))
 
 

@@ -54,7 +54,8 @@ def test_spot_checks_fill_each_quota_evenly_and_repeatably(spark, data, control)
     for stratum, rows in strata.items():
         quota = ceil(len(rows) * 15 / 1000)
         assert len({row["operation_id"] for row in drawn[stratum]} & {row["operation_id"] for row in rows}) == quota
-        assert [(row["stratum_size"], row["weight"]) for row in drawn[stratum]] == [(len(rows), len(rows) / quota)] * quota
+        weights = [(row["stratum_size"], row["weight"]) for row in drawn[stratum]]
+        assert weights == [(len(rows), len(rows) / quota)] * quota
         for row in rows:
             expected_per_month[month_number(row["operation_date"])] += quota / len(rows)
 
@@ -108,7 +109,7 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, data, deviations):
 
 
 def test_frequent_customers_keep_their_bounds(spark, data, deviations):
-    found = {(p, c): (estimate, n) for p, c, estimate, n in tuples(estimates.approx_frequent_customers(spark, data.folder))}
+    found = {row[:2]: row[2:] for row in tuples(estimates.approx_frequent_customers(spark, data.folder))}
     sizes = Counter(case["product_type"] for case in deviations)
     for (product, customer), cases in grouped(deviations, "product_type", "customer_id").items():
         if (product, customer) in found:
@@ -122,8 +123,8 @@ def test_frequent_customers_among_far_more_than_the_sketch_tracks(spark):
     control = spark.range(200_000).selectExpr(
         "'p' AS product_type",
         "1 AS is_deviation",
-        "CASE WHEN id < 2000 THEN 'early' WHEN id % 99 = 0 THEN 'steady' WHEN id % 201 = 1 THEN 'rare' ELSE string(id) END"
-        " AS customer_id",
+        """CASE WHEN id < 2000 THEN 'early' WHEN id % 99 = 0 THEN 'steady' WHEN id % 201 = 1 THEN 'rare'
+                ELSE string(id) END AS customer_id""",
     )
     found = dict(tuples(sketches.frequent_customers(control), "customer_id", "estimated_deviations"))
     assert found == {"early": pytest.approx(2000, abs=1000), "steady": pytest.approx(2000, abs=1000)}

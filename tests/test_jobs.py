@@ -94,7 +94,7 @@ def test_reports_are_ordered_across_parts_and_replaced_by_a_rerun(spark, awkward
     assert report_rows(tmp_path, TOP_CASES) == [row for row in level if row["is_deviation"] == "1"][:7]
     for name, by in SUMMARIES.items():
         summary = report_rows(tmp_path, name)
-        places = [(-Decimal(row["total_potential_loss"]), -int(row["deviations"]), *map(row.get, by)) for row in summary]
+        places = [(-Decimal(r["total_potential_loss"]), -int(r["deviations"]), *map(r.get, by)) for r in summary]
         assert places == sorted(places) and sum(int(row["operations"]) for row in summary) == len(level)
 
     (tmp_path / "notes.txt").write_text("not a report")
@@ -125,7 +125,8 @@ def test_the_command_line_passes_its_options_on(spark, tmp_path):
     folders = ["--input-dir", write_inputs(tmp_path / "in", tariff_rules=[rule(), rule("r2", rate="0.006")])]
     folders += ["--output-dir", str(tmp_path / "out")]
     assert cli.main(["reconcile", *folders, "--tie-break", "highest", "--tolerance", "39.99"]) == 0
-    assert [(row["operation_id"], row["fee_diff"]) for row in report_rows(tmp_path / "out", TOP_CASES)] == [("a", "40.00")]
+    (case,) = report_rows(tmp_path / "out", TOP_CASES)
+    assert (case["operation_id"], case["fee_diff"]) == ("a", "40.00")
 
 
 def test_the_command_line_names_bad_inputs(spark, tmp_path, capsys):

@@ -99,11 +99,13 @@ def test_issue_types_may_be_any_text(awkward, odd_features, tmp_path):
 def test_factors_reproduce_every_margin(request, tables):
     control = request.getfixturevalue(tables).control
     cells, factors = fit_factors(control).toPandas(), OFFER_FACTORS | {"branch_id": "branch_factor"}
-    assert (cells["operations"].sum(), cells["deviations"].sum()) == control.selectExpr("count(*)", "sum(is_deviation)").first()
+    totals = control.selectExpr("count(*)", "sum(is_deviation)").first()
+    assert (cells["operations"].sum(), cells["deviations"].sum()) == totals
     assert np.allclose(cells["fitted_deviations"], cells[["operations", *factors.values()]].prod(axis=1))
     for column, factor in factors.items():
         margins = cells.groupby(column)[["deviations", "fitted_deviations"]].sum()
-        assert margins["fitted_deviations"].tolist() == pytest.approx(margins["deviations"].tolist(), rel=0.001, abs=0.05)
+        observed = pytest.approx(margins["deviations"].tolist(), rel=0.001, abs=0.05)
+        assert margins["fitted_deviations"].tolist() == observed
         assert (cells.groupby(column)[factor].nunique() == 1).all() and (cells[factor] >= 0).all()
 
 
@@ -136,7 +138,8 @@ def test_forecast_beats_the_mean(spark, large):
     days = (forecast["day"].min() - history.agg(F.min("operation_date")).first()[0]).days
     means = forecast["product_type"].map(dict(tuples(history.groupBy("product_type").count()))) / days
     assert len(forecast) == 28 * forecast["product_type"].nunique()
-    assert (forecast["forecast"] - forecast["operations"]).abs().sum() <= 0.7 * (means - forecast["operations"]).abs().sum()
+    error, naive_error = ((guess - forecast["operations"]).abs().sum() for guess in (forecast["forecast"], means))
+    assert error <= 0.7 * naive_error
 
 
 def test_forecast_ignores_the_days_it_predicts(awkward):

@@ -27,7 +27,8 @@ def test_dates(spark):
 
 def test_money(spark):
     good = {"+40": "40", ".5": "0.5", "5.": "5", " 1.25e2 ": "125", "2.675": "2.68", "-0.005": "-0.01", "5E-3": "0.01"}
-    good |= {"0e999": "0", "1e-999999999999": "0", "0" * 60 + "7": "7", "0.004" + "9" * 60: "0", "1e0000000000002": "100"}
+    good |= {"0e999": "0", "1e-999999999999": "0", "1e0000000000002": "100"}
+    good |= {"0" * 60 + "7": "7", "0.004" + "9" * 60: "0"}
     good |= {"9999999999999999.994": "9999999999999999.99"}
     bad = [None, "", " ", "NaN", "Infinity", "1,204.50", "1 2", "-", ".", "e5", "1e", "1d", "0x10", "٣", "\t5", "5\n"]
     bad += ["9999999999999999.995", "1e16", "1e2147483647", "9" * 5000]

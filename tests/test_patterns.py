@@ -51,7 +51,8 @@ def test_linked_groups_equal_brute_force(request, tables):
     def linked(a, b):
         if a["customer_id"] == b["customer_id"] and abs(a["operation_date"] - b["operation_date"]) <= timedelta(3):
             return True
-        return a["tariff_rule_id"] is not None and all(a[c] == b[c] for c in ("operation_date", "tariff_rule_id", "branch_id"))
+        alike = all(a[column] == b[column] for column in ("operation_date", "tariff_rule_id", "branch_id"))
+        return alike and a["tariff_rule_id"] is not None
 
     links = [(a["operation_id"], b["operation_id"]) for a, b in combinations(cases, 2) if linked(a, b)]
     groups = lowest_connected((case["operation_id"] for case in cases), links)

@@ -14,7 +14,7 @@ from tests.comparison import assert_same, run_sql
 from tests.rows import charge, frame, line, operation, records, rule, tuples
 
 TRICKY_TEXTS = [None, "", " ", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\\", "x\ny", "x\r\ny", "\r", "\n", "\t"]
-TRICKY_TEXTS += ["NA", "null", "\\N", "#x", "a\0b", "﻿x", "😀", " ", "x" * 100_000]
+TRICKY_TEXTS += ["NA", "null", "\\N", "#x", "a\0b", "\ufeffx", "😀", "\u2028", "x" * 100_000]
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -54,8 +54,9 @@ def test_one_odd_value_widens_the_kind_of_a_column(spark, tmp_path):
     }
     table = [columns, *zip(*(values for values, _ in columns.values()))]
     (tmp_path / "kinds.csv").write_text("\n".join(map(",".join, table)))
-    found = tuples(column_kinds(read_text(spark, str(tmp_path / "kinds.csv"))), "position", "column_name", "kind", "filled")
-    assert found == [(n, name, kind, sum(map(bool, values))) for n, (name, (values, kind)) in enumerate(columns.items(), 1)]
+    found = tuples(column_kinds(read_text(spark, str(tmp_path / "kinds.csv"))))
+    expected = [(name, n, kind, sum(map(bool, values))) for n, (name, (values, kind)) in enumerate(columns.items(), 1)]
+    assert found == sorted(expected)
 
 
 def test_a_table_with_other_columns_is_not_replaced(spark, raw):
@@ -66,7 +67,8 @@ def test_a_table_with_other_columns_is_not_replaced(spark, raw):
 
 
 def test_stored_statistics_match_the_data(spark, awkward):
-    found = {(row.pop("table_name"), row.pop("column_name")): row for row in records(table_statistics(spark, awkward.folder))}
+    statistics = records(table_statistics(spark, awkward.folder))
+    found = {(row.pop("table_name"), row.pop("column_name")): row for row in statistics}
     for table in RAW_TABLES:
         for field in table.schema:
             ordered = "NULL" if field.dataType == TEXT else field.name
@@ -82,7 +84,8 @@ def test_stored_statistics_match_the_data(spark, awkward):
 
 def test_a_split_database_read_returns_each_row_once(spark):
     days = [None, "1999-01-01", "2025-02-01", "2025-02-01", "2025-02-02", "2099-12-31"]
-    rows = frame(spark, OPERATIONS, *(operation(f" é{n} ", operation_date=day, region=None) for n, day in enumerate(days)))
+    operations = (operation(f" é{n} ", operation_date=day, region=None) for n, day in enumerate(days))
+    rows = frame(spark, OPERATIONS, *operations)
     with embedded_database(spark) as database:
         database.write(rows, "mart.filled")
         database.write(rows.limit(0), "mart.bare")
