@@ -15,7 +15,16 @@ from feeproof.jobs import export, full_run, incremental, load, mart, reports
 from feeproof.operators.summaries import DEFAULT_TOP_N
 from feeproof.operators.tariffs import PriceList
 from feeproof.plans.registry import QUERIES
-from feeproof.schemas import CHARGE_FEED, CHARGES, OPERATION_FEED, RAW_TABLES, TARIFF_FEED, TARIFF_RULES, Table
+from feeproof.schemas import (
+    CHARGE_FEED,
+    CHARGES,
+    OPERATION_FEED,
+    OPERATIONS,
+    RAW_TABLES,
+    TARIFF_FEED,
+    TARIFF_RULES,
+    Table,
+)
 from feeproof.session import build_session
 from feeproof.sources import catalog
 from feeproof.sources.database import DEFAULT_CONNECTIONS, PASSWORD_VARIABLE, Database
@@ -25,6 +34,8 @@ from feeproof.streaming.ingest import ChargesUpsert, PricedOperations
 from feeproof.streaming.job import StreamSettings
 from feeproof.streaming.monitors import FeedHealth, OverdueCharges, ZeroFeeBursts
 
+CURRENT_OPERATIONS = "current_operations"
+
 PRICING_STREAMS = {
     "priced-operations": PricedOperations,
     "control": LiveControl,
@@ -58,6 +69,7 @@ OPTIONS = {
     "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "parallel database connections"},
     "--run-id": {"required": True, "help": "name of the run; give the same one to resume it"},
     "--stop-after": {"choices": full_run.STAGES, "default": full_run.STAGES[-1], "help": "last stage to run"},
+    "--reset": {"action": "store_true", "help": "first copy the raw operations again, as after a full load"},
     "--interval": {"help": "time between batches, such as '5 minutes'; without it, catch up and stop"},
     "job": {"choices": [*PRICING_STREAMS, *OTHER_STREAMS]},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the names that `feeproof queries` lists"},
@@ -108,6 +120,20 @@ def export_tables(spark: SparkSession, args: Namespace) -> None:
     export.read_summary(spark, args.output_dir).show(truncate=False)
 
 
+def merge_operations(spark: SparkSession, args: Namespace) -> None:
+    """Merge operation_feed.parquet into a monthly copy of the raw operations."""
+    table = f"{args.raw}.{CURRENT_OPERATIONS}"
+    if args.reset or not spark.catalog.tableExists(table):
+        catalog.replace_monthly_table(_raw_table(spark, args, OPERATIONS), table)
+    changes = incremental.merge_operations(spark, read_parquet(spark, args.input_dir, OPERATION_FEED), table, args.raw)
+    print(f"Rows changed in {table}: {changes.count()}")
+
+
+def update_history(spark: SparkSession, args: Namespace) -> None:
+    """Add charge_feed.parquet to the history of charges."""
+    incremental.update_charge_history(spark, read_parquet(spark, args.input_dir, CHARGE_FEED), args.raw, args.mart)
+
+
 def refresh_mart(spark: SparkSession, args: Namespace) -> None:
     """Apply operation_feed.parquet and charge_feed.parquet to the mart."""
     lines = (read_parquet(spark, args.input_dir, feed) for feed in (OPERATION_FEED, CHARGE_FEED))
@@ -132,6 +158,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
         job_class, *tables = OTHER_STREAMS[args.job]
         job = job_class(spark, settings, *(_raw_table(spark, args, table) for table in tables))
     job.start(args.interval).awaitTermination()
+    job.result().show(truncate=40)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -150,6 +177,8 @@ COMMANDS = {
     "report-database": (report_from_database, "--output-dir", "--url", "--user", "--connections", "--table", "--top-n"),
     "run": (run_all, "--run-id", *FOLDERS, *NAMESPACES, *CONTROL_OPTIONS, "--stop-after"),
     "export": (export_tables, "--output-dir", "--raw"),
+    "merge": (merge_operations, "--input-dir", "--raw", "--reset"),
+    "history": (update_history, "--input-dir", *NAMESPACES),
     "refresh": (refresh_mart, "--input-dir", *NAMESPACES, *CONTROL_OPTIONS),
     "restate": (restate_tariffs, "--input-dir", *NAMESPACES, *CONTROL_OPTIONS),
     "stream": (run_stream, "job", *FOLDERS, "--raw", "--interval", *CONVENTION_OPTIONS),

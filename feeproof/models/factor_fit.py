@@ -12,37 +12,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeproof.operators.joins import fits_broadcast, join_on
-from feeproof.sources.scratch import checkpoint
+from feeproof.operators.joins import fits_broadcast, join_on, lookup
+from feeproof.sources.scratch import checkpoint, spool
 
-# An offer is a combination of these three columns. Offers are as few as a price list is long; branches may be many.
+# An offer is a combination of these three columns. A bank has few offers, but may have many branches.
 OFFER_FACTORS = {"product_type": "product_factor", "channel": "channel_factor", "client_segment": "segment_factor"}
+FACTORS = {**OFFER_FACTORS, "branch_id": "branch_factor"}
+FITTED = " * ".join(["operations", *FACTORS.values()])
 
 RELATIVE_TOLERANCE = 0.0005
 ABSOLUTE_TOLERANCE = 0.025
 MAX_PASSES = 1000
-SWEEPS_PER_PASS = 50
 
 
 def fit_factors(control: DataFrame) -> DataFrame:
-    """Each combination's counts, its four factors, and the deviations that those factors explain.
+    """Each combination's counts, its four factors, and the deviations that those factors explain."""
+    counts = [F.expr("count(*) AS operations"), F.expr("sum(is_deviation) AS deviations")]
+    cells = checkpoint(control.groupBy(*FACTORS).agg(*counts))
+    fit = _fit_by_offer if fits_broadcast(cells.select(*OFFER_FACTORS).distinct()) else _fit_by_column
+    return fit(cells).withColumn("fitted_deviations", F.expr(FITTED))
+
+
+def _fit_by_column(cells: DataFrame) -> DataFrame:
+    """Correct one column's factors after the other. This works for any number of values, but takes many passes."""
+    cells = cells.withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0)))
+    is_off = f"abs(fitted - observed) > greatest({RELATIVE_TOLERANCE} * observed, {ABSOLUTE_TOLERANCE})"
+    sums = [F.expr("sum(deviations) AS observed"), F.expr(f"sum({FITTED}) AS fitted")]
+    for _ in range(MAX_PASSES):
+        before = cells
+        for column, factor in FACTORS.items():
+            margins = checkpoint(cells.groupBy(column).agg(*sums))
+            if not margins.where(is_off).isEmpty():
+                rows = lookup(cells, margins, [column], spread_by=", ".join(FACTORS))
+                corrected = rows.withColumn(factor, F.expr(f"{factor} * coalesce(try_divide(observed, fitted), 0)"))
+                cells = spool(corrected.select(*cells.columns), "factors")
+        if cells is before:
+            return cells
+    raise RuntimeError(f"The factors did not settle in {MAX_PASSES} passes")
+
+
+def _fit_by_offer(cells: DataFrame) -> DataFrame:
+    """Reach the same fit in a few passes, where the offers are few enough to broadcast.
 
     Every pass has Spark solve for the branch factors and sum up the operations, weighted by them, for each offer.
     The other three factors are then solved from those sums, which are all that leaves the cluster.
     """
-    counts = [F.expr("count(*) AS operations"), F.expr("sum(is_deviation) AS deviations")]
-    cells = checkpoint(control.groupBy(*OFFER_FACTORS, "branch_id").agg(*counts))
-    if not fits_broadcast(cells.select(*OFFER_FACTORS).distinct()):
-        raise ValueError("There are too many combinations of product, channel and segment to give each a weight")
-
     fitted = _with_branch_factors(cells.withColumns(dict.fromkeys(OFFER_FACTORS.values(), F.lit(1.0))))
     schema = fitted.select(*OFFER_FACTORS, *OFFER_FACTORS.values()).schema
+    sums = [F.expr("sum(deviations) AS observed"), F.expr(f"sum({FITTED}) AS fitted")]
     for _ in range(MAX_PASSES):
-        sums = [F.expr("sum(operations * branch_factor) AS exposure"), F.expr("sum(deviations) AS deviations")]
-        offers = fitted.groupBy(*schema.names).agg(*sums).toArrow().to_pandas()
-        if all(_margin_is_met(offers, column) for column in OFFER_FACTORS):
+        corrected = _correct_offers(fitted.groupBy(*schema.names).agg(*sums).toArrow().to_pandas())
+        if corrected is None:
             return fitted
-        factors = control.sparkSession.createDataFrame(pa.table(_solve_offer_factors(offers)[schema.names]), schema)
+        factors = cells.sparkSession.createDataFrame(pa.table(corrected[schema.names]), schema)
         fitted = _with_branch_factors(join_on(cells, F.broadcast(factors), list(OFFER_FACTORS)))
     raise RuntimeError(f"The factors did not settle in {MAX_PASSES} passes")
 
@@ -51,32 +73,24 @@ def _with_branch_factors(cells: DataFrame) -> DataFrame:
     weighted = " * ".join(["operations", *OFFER_FACTORS.values()])
     in_branch = "OVER (PARTITION BY branch_id)"
     branch_factor = f"coalesce(try_divide(sum(deviations) {in_branch}, sum({weighted}) {in_branch}), 0)"
-    return cells.selectExpr("*", f"{branch_factor} AS branch_factor").selectExpr(
-        "*", f"{weighted} * branch_factor AS fitted_deviations"
-    )
-
-
-def _value_numbers(column: pd.Series) -> np.ndarray:
-    return pd.factorize(column, use_na_sentinel=False)[0]
-
-
-def _fitted(offers: pd.DataFrame) -> pd.Series:
-    return offers[["exposure", *OFFER_FACTORS.values()]].prod(axis=1)
-
-
-def _margin_is_met(offers: pd.DataFrame, column: str) -> bool:
-    values = _value_numbers(offers[column])
-    observed, fitted = np.bincount(values, offers["deviations"]), np.bincount(values, _fitted(offers))
-    return bool((abs(fitted - observed) <= np.maximum(RELATIVE_TOLERANCE * observed, ABSOLUTE_TOLERANCE)).all())
-
-
-def _solve_offer_factors(offers: pd.DataFrame) -> pd.DataFrame:
-    fitted, deviations = _fitted(offers).to_numpy(), offers["deviations"].to_numpy()
-    values = {factor: _value_numbers(offers[column]) for column, factor in OFFER_FACTORS.items()}
-    factors = {factor: offers[factor].to_numpy() for factor in values}
-    for _ in range(SWEEPS_PER_PASS):
-        for factor, value in values.items():
-            margin = np.bincount(value, fitted)
-            correction = (np.bincount(value, deviations) / np.where(margin > 0, margin, 1))[value]
-            factors[factor], fitted = factors[factor] * correction, fitted * correction
+    return cells.withColumn("branch_factor", F.expr(branch_factor))
+
+
+def _correct_offers(offers: pd.DataFrame, sweeps: int = 50) -> pd.DataFrame | None:
+    """The offers with factors that meet their three margins; None if the present ones already do."""
+    observed, fitted = offers["observed"].to_numpy(), offers["fitted"].to_numpy()
+    groups = {name: pd.factorize(offers[column], use_na_sentinel=False)[0] for column, name in OFFER_FACTORS.items()}
+
+    def is_met(group: np.ndarray) -> bool:
+        allowed = np.maximum(RELATIVE_TOLERANCE * np.bincount(group, observed), ABSOLUTE_TOLERANCE)
+        return (abs(np.bincount(group, fitted - observed)) <= allowed).all()
+
+    if all(map(is_met, groups.values())):
+        return None
+    factors = {name: offers[name].to_numpy() for name in groups}
+    for _ in range(sweeps):
+        for name, group in groups.items():
+            margin = np.bincount(group, fitted)
+            correction = (np.bincount(group, observed) / np.where(margin > 0, margin, 1))[group]
+            factors[name], fitted = factors[name] * correction, fitted * correction
     return offers.assign(**factors)

@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feeproof.operators.joins import lookup
 from feeproof.operators.ordering import with_serial_ids
 from feeproof.schemas import TARIFF_KEY
 
-# Every row is repeated for each segment or period, so a longer list is taken for a mistake in the proposal.
-MAX_FACTORS_PER_KIND = 10_000
+FACTORS_PER_BLOCK = 1000
 
 
 def for_each_factor(rows: DataFrame, factors: DataFrame, kind: str) -> DataFrame:
-    """Repeat each row for every factor of `kind`, which is added as a struct column of that name."""
+    """Repeat each row for every factor of `kind`, which is added as a struct column of that name.
+
+    The factors are dealt into blocks, nearly always a single one, and each row is joined to every block by its number.
+    """
     chosen = factors.where(F.col("factor_kind") == kind)
-    if not chosen.offset(MAX_FACTORS_PER_KIND).isEmpty():
-        raise ValueError(f"A proposal may have at most {MAX_FACTORS_PER_KIND} factors of kind {kind!r}")
-    listed = chosen.selectExpr("collect_list(struct(factor_name, factor, effective_from, effective_to))")
-    return rows.withColumn(kind, listed.scalar()).withColumn(kind, F.explode(kind))
+    blocks = chosen.count() // FACTORS_PER_BLOCK + 1
+    dealt = chosen.selectExpr(
+        f"pmod(hash(factor_name), {blocks}) AS block",
+        f"struct(factor_name, factor, effective_from, effective_to) AS {kind}",
+    )
+    numbered = rows.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+    return lookup(numbered, dealt, ["block"], "inner", spread_by=rows.columns[0]).drop("block")
 
 
 def proposed_prices(base_prices: DataFrame, factors: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from feeproof.models import review_models
 from feeproof.models.anomalies import anomaly_scores
 from feeproof.models.clusters import TRAITS, cluster_customers
-from feeproof.models.factor_fit import OFFER_FACTORS, fit_factors
+from feeproof.models.factor_fit import FACTORS, fit_factors
 from feeproof.models.features import review_features
 from feeproof.models.forecast import forecast_volumes
 from feeproof.models.implied_tariffs import reconstruct_price_list
+from feeproof.operators import joins
 from feeproof.plans import learning
 from feeproof.plans.reviews_sql import VERDICTS
 from feeproof.schemas import CHARGES, OPERATIONS
@@ -86,23 +87,24 @@ def test_held_out_reviews_change_no_score(awkward, odd_features, tmp_path):
     ],
 )
 def test_nothing_to_learn_gives_a_constant(awkward, odd_features, tmp_path, model, reviews, column, constant):
-    result = model(odd_features, awkward.incidents.where(reviews), str(tmp_path))
+    result = model(odd_features, awkward.incidents.where(reviews), str(tmp_path / "model"))
     assert tuples(result.select(column).distinct()) == [(constant,)]
 
 
 def test_issue_types_may_be_any_text(awkward, odd_features, tmp_path):
-    suggested = review_models.suggest_issue_types(odd_features, awkward.incidents, str(tmp_path))
+    suggested = review_models.suggest_issue_types(odd_features, awkward.incidents, str(tmp_path / "model"))
     assert set(tuples(suggested, "predicted_type")) <= {("short_fee",), ("Short_fee",), ("no_issue",), ("",)}
 
 
-@pytest.mark.parametrize("tables", ["awkward", "small"])
-def test_factors_reproduce_every_margin(request, tables):
+@pytest.mark.parametrize(("tables", "broadcast_limit"), [("awkward", 1000), ("awkward", 10), ("small", 1000)])
+def test_factors_reproduce_every_margin(request, monkeypatch, tables, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     control = request.getfixturevalue(tables).control
-    cells, factors = fit_factors(control).toPandas(), OFFER_FACTORS | {"branch_id": "branch_factor"}
+    cells = fit_factors(control).toPandas()
     totals = control.selectExpr("count(*)", "sum(is_deviation)").first()
     assert (cells["operations"].sum(), cells["deviations"].sum()) == totals
-    assert np.allclose(cells["fitted_deviations"], cells[["operations", *factors.values()]].prod(axis=1))
-    for column, factor in factors.items():
+    assert np.allclose(cells["fitted_deviations"], cells[["operations", *FACTORS.values()]].prod(axis=1))
+    for column, factor in FACTORS.items():
         margins = cells.groupby(column)[["deviations", "fitted_deviations"]].sum()
         observed = pytest.approx(margins["deviations"].tolist(), rel=0.001, abs=0.05)
         assert margins["fitted_deviations"].tolist() == observed
