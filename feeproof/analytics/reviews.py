@@ -118,10 +118,12 @@ def latency(incidents: DataFrame, operations: DataFrame) -> DataFrame:
     """
     group = "product_type, issue_type"
     lag = "IF(review_date >= operation_date, datediff(review_date, operation_date), NULL) AS days"
+    # Counting first keeps an operation with very many reviews from weighing on one task of the join.
+    reviews = incidents.groupBy("operation_id", "issue_type", "review_date").count()
     histogram = (
-        incidents.join(operations, "operation_id")
+        reviews.join(operations, "operation_id")
         .groupBy("product_type", "issue_type", F.expr(lag))
-        .count()
+        .agg(F.expr("sum(count) AS count"))
         .selectExpr("*", "IF(days IS NULL, 0, count) AS n")
         .selectExpr(
             "*",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -69,8 +68,8 @@ def change_points(control: DataFrame, min_days: int = 7, min_gain: float = 10.0)
     A period is cut where that raises the binomial log-likelihood most, if it gains more than `min_gain` and leaves
     `min_days` days with operations on either side.
     """
-    segment = partial(_segment, min_days=min_days, min_gain=min_gain)
-    periods = daily_deviations(control).groupBy("product_type").applyInPandas(lambda days: segment(days), PERIOD_SCHEMA)
+    series = daily_deviations(control).groupBy("product_type")
+    periods = series.applyInPandas(lambda days: _segment(days, min_days, min_gain), PERIOD_SCHEMA)
     return periods.selectExpr("*", "deviations / operations AS deviation_rate")
 
 

@@ -28,6 +28,7 @@ from feeproof.schemas import (
 from feeproof.session import build_session
 from feeproof.sources import catalog
 from feeproof.sources.database import DEFAULT_CONNECTIONS, PASSWORD_VARIABLE, Database
+from feeproof.sources.monthly_tables import replace_monthly_table
 from feeproof.sources.parquet import publish, read_parquet
 from feeproof.streaming.control import LiveControl, LiveDailySummary, LiveTopCases
 from feeproof.streaming.ingest import ChargesUpsert, PricedOperations
@@ -50,8 +51,17 @@ OTHER_STREAMS = {
     "zero-fee-bursts": (ZeroFeeBursts, TARIFF_RULES),
 }
 
+CONVENTION_HELP = {
+    "tie_break": "which rule id wins among rules that start on the same day",
+    "unknown_fee_type": "what a rule of an unknown fee type costs",
+    "floor": "when the minimum fee applies",
+}
 CONVENTION_OPTIONS = {
-    f"--{name.replace('_', '-')}": {"choices": choices, "default": getattr(STANDARD, name), "help": "how to price"}
+    f"--{name.replace('_', '-')}": {
+        "choices": choices,
+        "default": getattr(STANDARD, name),
+        "help": CONVENTION_HELP[name],
+    }
     for name, choices in CONVENTION_CHOICES.items()
 }
 OPTIONS = {
@@ -124,7 +134,7 @@ def merge_operations(spark: SparkSession, args: Namespace) -> None:
     """Merge operation_feed.parquet into a monthly copy of the raw operations."""
     table = f"{args.raw}.{CURRENT_OPERATIONS}"
     if args.reset or not spark.catalog.tableExists(table):
-        catalog.replace_monthly_table(_raw_table(spark, args, OPERATIONS), table)
+        replace_monthly_table(_raw_table(spark, args, OPERATIONS), table)
     changes = incremental.merge_operations(spark, read_parquet(spark, args.input_dir, OPERATION_FEED), table, args.raw)
     print(f"Rows changed in {table}: {changes.count()}")
 
@@ -207,8 +217,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code, which is 1 if the inputs were missing or refused."""
     args = build_parser().parse_args(argv)
     if args.command == "queries":
-        for name, query in QUERIES.items():
-            print(f"{name:32}{query.__doc__}")
+        sys.stdout.write("".join(f"{name:32}{query.__doc__}\n" for name, query in QUERIES.items()))
         return 0
     spark = build_session(args.master, {"spark.sql.catalogImplementation": "hive"} if args.hive else None)
     try:

@@ -89,7 +89,7 @@ def _profiles(operations: DataFrame, charges: DataFrame, customers: DataFrame, a
         f"{MONTH} AS month",
         "int(sign(amount) * 2 * log1p(abs(amount))) AS amount_band",
         "greatest(double(abs(amount)), 0.01D) AS size",
-        # An approved adjustment is no surprise, so the fee is judged as it was before.
+        # An approved adjustment is no surprise, so the fee is taken as it was before.
         "double(actual_fee - coalesce(approved_total, 0)) AS fee",
     )
 

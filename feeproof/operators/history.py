@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from feeproof.operators.key_sets import KeySet
 from feeproof.operators.ordering import scan_in_order
 from feeproof.operators.stacking import stack
 
@@ -12,15 +13,16 @@ def charge_versions(charges: DataFrame, accepted: DataFrame) -> DataFrame:
     """One row per version of a charge, from the stored row through its accepted lines, with its time of validity.
 
     A line that changes neither fee nor status makes no version, so repeated lines do not matter. Charges that no
-    line mentions, which are nearly all of them, are never sorted.
+    line mentions, which are nearly all of them, are neither sorted nor shuffled.
     """
     values = ["operation_id", "actual_fee", "charge_status"]
     stored = charges.select(*values)
     lines = accepted.select(*values, "exported_at", "line_id")
+    mentioned = KeySet(lines)
 
     # The stored row has no time of export, which sorts it first.
     entries = scan_in_order(
-        stack([lines, stored.join(lines.select("operation_id").distinct(), "operation_id", "left_semi")]).distinct(),
+        stack([lines, mentioned.keep(stored)]).distinct(),
         ["exported_at", "line_id"],
         by=["operation_id"],
         previous={"previous_fee": "actual_fee", "previous_status": "charge_status"},
@@ -33,5 +35,4 @@ def charge_versions(charges: DataFrame, accepted: DataFrame) -> DataFrame:
     revised = versions.join(successors.where("position > 0"), ["operation_id", "position"], "left").selectExpr(
         "operation_id", "int(position) AS version", "actual_fee", "charge_status", "valid_from", "valid_to"
     )
-    untouched = stored.join(lines.select("operation_id").distinct(), "operation_id", "left_anti")
-    return stack([revised, untouched.selectExpr("*", "1 AS version")])
+    return stack([revised, mentioned.drop(stored).selectExpr("*", "1 AS version")])

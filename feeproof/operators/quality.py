@@ -12,6 +12,7 @@ from feeproof.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, SCIENTI
 from feeproof.operators.joins import lookup
 from feeproof.operators.stacking import stack
 from feeproof.schemas import ADJUSTMENTS, CHARGES, CUSTOMERS, INCIDENTS, OPERATIONS, TARIFF_RULES, Feed, Table
+from feeproof.sources.scratch import checkpoint
 
 # Each link is a table, one of its columns, and the table whose key that column should hold.
 LINKS = (
@@ -63,7 +64,7 @@ def repeated_keys(lines: DataFrame, feed: Feed) -> DataFrame:
     # Counting keys alone is cheap, and leaves only the few repeated ones to be compared column by column.
     suspects = lines.groupBy("key_value").count().where("count > 1 OR key_value = ''")
     return (
-        lines.join(suspects, "key_value", "left_semi")
+        lookup(lines, checkpoint(suspects), ["key_value"], "left_semi", spread_by="line_id")
         .groupBy("key_value", *others)
         .agg(F.expr("count(*) AS lines"), F.expr("count(DISTINCT line_id) AS distinct_lines"))
         .groupBy("key_value")
@@ -81,10 +82,11 @@ def broken_links(tables: Mapping[Table, DataFrame]) -> DataFrame:
     def broken(source: Table, column: str, target: Table) -> DataFrame:
         links = tables[source].selectExpr(f"{source.key} AS row_id", f"{column} AS missing_value").dropna()
         keys = tables[target].selectExpr(f"{target.key} AS missing_value")
-        if target in (CUSTOMERS, TARIFF_RULES):
-            orphans = lookup(links, keys, ["missing_value"], "left_anti", spread_by="row_id")
-        else:
+        # A table's own key is unique, but any other column may be crowded on one value.
+        if column == source.key:
             orphans = links.join(keys, "missing_value", "left_anti")
+        else:
+            orphans = lookup(links, keys, ["missing_value"], "left_anti", spread_by="row_id")
         return orphans.selectExpr(
             f"'{source.name}' AS table_name", "row_id", f"'{target.name}' AS target_table", "missing_value"
         )

@@ -67,7 +67,7 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kind of each column of four tables, judged from their CSV exports alone."""
+    """The kind of each column of four tables, told from their CSV exports alone."""
     tables = (OPERATIONS, TARIFF_RULES, CHARGES, ADJUSTMENTS)
     folder = Dataset(spark, data_dir).as_csv(*tables)
     return stack_named(

@@ -4,24 +4,17 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
-from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructField, StructType
 
-from feeproof.functions.calendar import MONTH
-from feeproof.operators.joins import fits_broadcast
-from feeproof.sources.scratch import new_folder, spool
+from feeproof.sources.scratch import new_folder
 
 RAW = "raw"
 MART = "mart"
 
-MONTHLY_LAYOUT = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (month)"
-
 STATISTICS_SCHEMA = pa.schema(
     {
         "table_name": pa.string(),
@@ -61,6 +54,13 @@ def create_table(spark: SparkSession, name: str, schema: StructType, layout: str
     spark.sql(f"CREATE TABLE IF NOT EXISTS {checked_name(name)} ({columns}) USING parquet {layout}")
 
 
+def prepare_table(rows: DataFrame, name: str, layout: str = "") -> None:
+    """Create the table that `rows` are about to fill, or make sure that the one of that name is meant for them."""
+    create_table(rows.sparkSession, name, rows.schema, layout)
+    if rows.sparkSession.table(name).dtypes != rows.dtypes:
+        raise ValueError(f"{name} exists with other columns than {rows.schema.simpleString()}; it was left as it is")
+
+
 def bucketed_layout(buckets: int) -> str:
     """The layout under which tables with the same number of buckets join on `operation_id` without a shuffle."""
     return f"CLUSTERED BY (operation_id) SORTED BY (operation_id) INTO {int(buckets)} BUCKETS"
@@ -68,7 +68,7 @@ def bucketed_layout(buckets: int) -> str:
 
 def replace_table(rows: DataFrame, name: str) -> None:
     """Make `rows` the whole contents of a table."""
-    _prepare_table(rows, name)
+    prepare_table(rows, name)
     buckets = _details(rows.sparkSession, name).get("Num Buckets")
     # Without this, every task would write a file for every bucket.
     (rows.repartition(int(buckets), "operation_id") if buckets else rows).write.insertInto(name, overwrite=True)
@@ -76,63 +76,10 @@ def replace_table(rows: DataFrame, name: str) -> None:
 
 def append_new(rows: DataFrame, name: str, key: str) -> None:
     """Append the rows whose `key` the table does not hold yet."""
-    _prepare_table(rows, name)
+    prepare_table(rows, name)
     rows.join(rows.sparkSession.table(name), key, "left_anti").selectExpr(*rows.columns).write.insertInto(name)
 
 
-def replace_monthly_table(rows: DataFrame, name: str) -> None:
-    """Like `replace_table`, but partitioned by an added `month` of the operation date, for `apply_changes`."""
-    monthly = _by_month(rows)
-    _prepare_table(monthly, name, MONTHLY_LAYOUT)
-    rows.sparkSession.sql(f"TRUNCATE TABLE {name}")
-    monthly.write.insertInto(name)
-
-
-def stored_months(spark: SparkSession, name: str) -> Column:
-    """The months of a monthly table as a constant array, from the catalog alone."""
-    months = spark.sql(f"SHOW PARTITIONS {checked_name(name)}").collect()
-    return F.lit([row.partition.removeprefix("month=") for row in months]).cast("array<date>")
-
-
-def in_months(months: Iterable[date]) -> Column:
-    """A filter on a monthly table that opens no files of other months."""
-    return F.col("month").isin([F.expr(f"DATE '{month}'") for month in months])
-
-
-def apply_changes(revised: DataFrame, name: str) -> DataFrame:
-    """Update and insert operations in a monthly table, rewriting only the months in which something changes.
-
-    `revised` has the table's columns and `before`, a struct of the stored row that is null for a new operation.
-    Returns those of its rows that were changes.
-    """
-    spark = revised.sparkSession
-    columns = [column for column in revised.columns if column != "before"]
-    changes = spool(revised.where(f"NOT (before <=> struct({', '.join(columns)}))"), "changes")
-
-    moves = changes.selectExpr("trunc(before.operation_date, 'month')", MONTH).distinct().collect()
-    entered = {new for _, new in moves}
-    left = {old for old, _ in moves if old is not None} - entered
-    if not entered:
-        return changes
-
-    stored = spark.table(name).where(in_months(entered | left))
-    changed_ids = changes.select("operation_id")
-    if fits_broadcast(changed_ids):
-        # The rows that stay are already laid out by month, and go from file to file without a shuffle.
-        months = stored.join(F.broadcast(changed_ids), "operation_id", "left_anti")
-        months = months.unionByName(_by_month(changes.drop("before")))
-    else:
-        kept = stored.join(changed_ids, "operation_id", "left_anti")
-        months = _by_month(kept.drop("month").unionByName(changes.drop("before")))
-
-    still_filled = months.where(in_months(left)).select("month").distinct().collect() if left else []
-    months.selectExpr(*stored.columns).write.insertInto(name, overwrite=True)
-    # A dynamic overwrite leaves alone the months for which it writes no rows.
-    for month in left - {row.month for row in still_filled}:
-        spark.sql(f"ALTER TABLE {name} DROP PARTITION (month = '{month}')")
-    return changes
-
-
 def refresh_statistics(spark: SparkSession, name: str) -> None:
     """Store row and column statistics with a table, where the optimizer finds them."""
     spark.sql(f"ANALYZE TABLE {checked_name(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
@@ -148,13 +95,6 @@ def read_statistics(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, STATISTICS_SCHEMA))
 
 
-def _prepare_table(rows: DataFrame, name: str, layout: str = "") -> None:
-    """Create the table that `rows` are about to fill, or make sure that the one of that name is meant for them."""
-    create_table(rows.sparkSession, name, rows.schema, layout)
-    if rows.sparkSession.table(name).dtypes != rows.dtypes:
-        raise ValueError(f"{name} exists with other columns than {rows.schema.simpleString()}; it was left as it is")
-
-
 def _details(spark: SparkSession, name: str) -> dict[str, str]:
     return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {checked_name(name)}").collect()}
 
@@ -174,8 +114,3 @@ def _column_statistics(spark: SparkSession, name: str, field: StructField) -> di
         "min_value": extreme(stored["min"]),
         "max_value": extreme(stored["max"]),
     }
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
-    # Rebalancing yields files of a good size: small months are merged into one task and large ones are split.
-    return rows.withColumn("month", F.expr(MONTH)).hint("rebalance", "month")

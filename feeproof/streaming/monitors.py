@@ -9,7 +9,7 @@ from feeproof.functions.calendar import MICROSECONDS_PER_HOUR, utc_date, utc_slo
 from feeproof.functions.parsing import parse_date
 from feeproof.functions.pricing import IS_POSTED
 from feeproof.operators.feeds import accepted_lines, bad_columns
-from feeproof.operators.joins import lookup
+from feeproof.operators.key_sets import KeySet
 from feeproof.operators.stacking import stack
 from feeproof.schemas import CHARGE_FEED, OPERATION_FEED
 from feeproof.sources.scratch import checkpoint
@@ -62,7 +62,7 @@ class OverdueCharges(StreamJob):
         not_in_time = f"posted_at IS NOT NULL AND coalesce(first_charge_at > {self.deadline}, true)"
         suspects = checkpoint(revised.where(not_in_time))
         # Looking the few suspects up in the stored charges spares that large table a shuffle in every batch.
-        settled = lookup(self.charged_ids, suspects.select("operation_id"), ["operation_id"], "left_semi")
+        settled = KeySet(suspects).keep(self.charged_ids)
         rows = [
             self.watched.read_last(before=batch_id).join(revised, "operation_id", "left_anti"),
             suspects.join(settled, "operation_id", "left_anti"),

@@ -1,15 +1,18 @@
 """Parquet sinks for `foreachBatch` with exactly-once results.
 
 Each micro-batch writes a folder named after its id. Spark repeats a batch under the same id after a failure, so the
-repeat replaces its own earlier output and nothing is doubled. No folder is ever deleted here.
+repeat replaces its own earlier output and nothing is doubled. Superseded folders are left to a retention rule.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from feeproof.operators.key_sets import KeySet
 from feeproof.operators.ordering import Order, first_per_key
 from feeproof.sources.files import child_names, exists
 
@@ -36,7 +39,7 @@ class BatchTable:
         ids = [batch_id for batch_id in ids if before is None or batch_id < before]
         return ids[:-1] if ids and not exists(self.spark, f"{self._path(ids[-1])}/_SUCCESS") else ids
 
-    def read(self, batch_ids: list[int]) -> DataFrame:
+    def read(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of these batches."""
         if not batch_ids:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
@@ -48,7 +51,7 @@ class BatchTable:
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The table, if every batch replaces it: as it is now, or as batch `before` found it."""
-        return self.read(self.batch_ids(before)[-1:])
+        return self.read((self.batch_ids() if before is None else range(before))[-1:])
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/batch-{batch_id:010d}"
@@ -88,26 +91,26 @@ class KeyedTable:
         """Update and insert a batch's rows, and return them as stored."""
         written = self._changes.write(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
         if (batch_id + 1) % self._compact_every == 0:
-            self._copies.write(self._merged(copy_before=batch_id + 1, changes_before=batch_id + 1), batch_id + 1)
+            copy, changes = self._layers(before=batch_id)
+            self._copies.write(self._merged(copy, changes.union(written)), batch_id + 1)
         return written.drop("batch_id")
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._merged().drop("batch_id")
+        next_batch = max(self._changes.batch_ids(), default=-1) + 1
+        return self._merged(*self._layers(before=next_batch)).drop("batch_id")
 
     def replaced_by(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The rows with the keys of `rows` as batch `batch_id` found them."""
-        return self._merged(batch_id + 1, batch_id, keys=rows.select(self._key)).drop("batch_id")
-
-    def _merged(
-        self, copy_before: int | None = None, changes_before: int | None = None, keys: DataFrame | None = None
-    ) -> DataFrame:
-        copy_ids = self._copies.batch_ids(copy_before)[-1:]
-        copy = self._copies.read(copy_ids)
-        since = max(copy_ids, default=0)
-        changes = self._changes.read([batch for batch in self._changes.batch_ids(changes_before) if batch >= since])
-        if keys is not None:
-            return first_per_key(copy.union(changes).join(keys, self._key, "left_semi"), [self._key], self._order)
-        # Only the rows that changed are shuffled; the rest of the copy passes straight through.
-        contested, untouched = (copy.join(changes, self._key, how) for how in ("left_semi", "left_anti"))
-        return first_per_key(changes.unionByName(contested), [self._key], self._order).unionByName(untouched)
+        """The rows with the keys of `rows` as batch `batch_id` found them. The table is scanned, but not shuffled."""
+        copy, changes = self._layers(before=batch_id)
+        versions = KeySet(rows, self._key).keep(copy.union(changes))
+        return first_per_key(versions, [self._key], self._order).drop("batch_id")
+
+    def _layers(self, before: int) -> tuple[DataFrame, DataFrame]:
+        """The last full copy that batch `before` found, and the changes made since."""
+        copy_ids = self._copies.batch_ids(before + 1)[-1:]
+        return self._copies.read(copy_ids), self._changes.read(range(max(copy_ids, default=0), before))
+
+    def _merged(self, copy: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = KeySet(changes, self._key)
+        return first_per_key(changes.union(changed.keep(copy)), [self._key], self._order).union(changed.drop(copy))

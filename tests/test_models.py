@@ -1,4 +1,4 @@
-"""Learned results, judged on rows that the models did not see or against a truth that the test plants."""
+"""Learned results, measured on rows that the models did not see or against a truth that the test plants."""
 
 from datetime import date, timedelta
 from decimal import Decimal

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feeproof.functions.statistics import is_excessive
-from feeproof.operators import joins
+from feeproof.operators import joins, key_sets
 from feeproof.operators.components import connected_components
 from feeproof.operators.ordering import scan_in_order, with_serial_ids
 from feeproof.operators.series import fill_gaps
@@ -82,6 +82,16 @@ def test_salted_lookup_splits_the_hot_key(skewed, many_partitions, monkeypatch):
     assert tasks.count() >= 6
 
 
+@pytest.mark.parametrize(("broadcast_limit", "filter_words"), [(1000, 1), (0, 8), (0, 2**21)])
+def test_key_sets_are_exact_however_full_their_filter(skewed, monkeypatch, broadcast_limit, filter_words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(key_sets, "FILTER_WORDS", filter_words)
+    chosen = skewed.where("amount > 3")
+    keys = key_sets.KeySet(chosen.union(chosen), "note")
+    assert_same(keys.keep(skewed), chosen.where("note IS NOT NULL"))
+    assert_same(keys.drop(skewed), skewed.where("amount <= 3 OR note IS NULL"))
+
+
 def test_components_across_many_batches(spark, many_partitions):
     random = Random(3)
     nodes = random.sample(range(10_000), 500)

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from feeproof.operators import joins
+from feeproof.operators.key_sets import KeySet
 from feeproof.plans.registry import QUERIES
 from tests.sessions import configured, plan_of
 
@@ -51,5 +53,12 @@ def test_superseded_lines_are_dropped_before_the_shuffle(plan):
     assert found.index("WindowGroupLimit") < found.index("Exchange")
 
 
+def test_many_keys_thin_a_table_out_before_it_is_shuffled(spark, small, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = nodes(plan_of(KeySet(small.billing_results).keep(small.operations)))
+    assert found.index("BroadcastHashJoin") < found.index("Exchange")
+
+
 def test_top_cases_are_not_sorted_whole(plan):
     assert "TakeOrderedAndProject" in nodes(plan("top_cases"))

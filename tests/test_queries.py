@@ -1,5 +1,7 @@
 """Every ready-made query against the SQL statement that stands beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feeproof.plans.registry import QUERIES
@@ -8,11 +10,20 @@ from tests.comparison import assert_same, run_sql, sql_of
 STATED_IN_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward):
+    """The selected queries, run a few at a time: on tables this small, each would leave most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, awkward.folder).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_sql_on_awkward_tables(spark, awkward, name):
+def test_query_equals_its_sql_on_awkward_tables(results, awkward, name):
     expected = run_sql(sql_of(QUERIES[name]), awkward.folder)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, awkward.folder), expected)
+    assert_same(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", ["control_table", "deviation_summary", "priority_ranking", "csv_to_reports"])

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from feeproof import PriceList
 from feeproof.plans import streams_sql
-from feeproof.schemas import CHARGE_FEED, CHARGES, OPERATION_FEED, TARIFF_RULES
+from feeproof.schemas import CHARGES, TARIFF_RULES
 from feeproof.streaming.control import RESERVE_FACTOR, LiveDailySummary, LiveTopCases
 from feeproof.streaming.ingest import ChargesUpsert, PricedOperations
 from feeproof.streaming.job import StreamSettings
