@@ -12,23 +12,25 @@ from feeproof.streaming.job import StreamJob, StreamSettings
 from feeproof.streaming.monitors import FeedHealth, OverdueCharges, ZeroFeeBursts
 from feeproof.streaming.replay import replay
 
+LINES_PER_STATE_PARTITION = 5_000_000
+
 
 def stream_priced_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted operation line, priced on arrival and stored exactly once."""
     data = Dataset(spark, data_dir)
-    return _replay(data, PricedOperations(spark, _scratch_settings(spark), data.prices))
+    return _replay(data, PricedOperations, data.prices)
 
 
 def stream_charges_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored charges, kept current with new, late and corrected ones."""
     data = Dataset(spark, data_dir)
-    return _replay(data, ChargesUpsert(spark, _scratch_settings(spark), data.charges))
+    return _replay(data, ChargesUpsert, data.charges)
 
 
 def stream_control_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each exported operation, revised as charges and corrections arrive."""
     data = Dataset(spark, data_dir)
-    return _replay(data, LiveControl(spark, _scratch_settings(spark), data.prices)).select(
+    return _replay(data, LiveControl, data.prices).select(
         "operation_id", "tariff_rule_id", "expected_fee", "actual_fee", "fee_diff", "control_status", "has_charge"
     )
 
@@ -36,35 +38,36 @@ def stream_control_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live summary per day and product, in which corrections replace what they correct."""
     data = Dataset(spark, data_dir)
-    return _replay(data, LiveDailySummary(spark, _scratch_settings(spark), data.prices))
+    return _replay(data, LiveDailySummary, data.prices)
 
 
 def stream_top_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live queue of the hundred largest deviations."""
     data = Dataset(spark, data_dir)
-    return _replay(data, LiveTopCases(spark, _scratch_settings(spark), data.prices))
+    return _replay(data, LiveTopCases, data.prices)
 
 
 def stream_overdue_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for posted operations that were not charged within 48 hours."""
     data = Dataset(spark, data_dir)
-    return _replay(data, OverdueCharges(spark, _scratch_settings(spark), data.charges))
+    return _replay(data, OverdueCharges, data.charges)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operation export's bad and backdated lines over sliding 24-hour periods."""
-    return _replay(Dataset(spark, data_dir), FeedHealth(spark, _scratch_settings(spark)))
+    return _replay(Dataset(spark, data_dir), FeedHealth)
 
 
 def stream_zero_fee_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of zero fees under paying rules, an early sign of a billing outage."""
     data = Dataset(spark, data_dir)
-    return _replay(data, ZeroFeeBursts(spark, _scratch_settings(spark), data.rules))
-
-
-def _scratch_settings(spark: SparkSession) -> StreamSettings:
-    return StreamSettings(new_folder(spark, "deliveries"), new_folder(spark, "stream"))
+    return _replay(data, ZeroFeeBursts, data.rules)
 
 
-def _replay(data: Dataset, job: StreamJob) -> DataFrame:
-    return replay(job, data.read_all(job.feeds))
+def _replay(data: Dataset, job_class: type[StreamJob], *arguments: object) -> DataFrame:
+    spark, lines = data.spark, data.read_all(job_class.feeds)
+    # Every state partition costs time in every batch, so there is one per core unless the feeds call for more.
+    needed = sum(feed.count() for feed in lines.values()) // LINES_PER_STATE_PARTITION
+    partitions = max(spark.sparkContext.defaultParallelism, needed)
+    settings = StreamSettings(new_folder(spark, "deliveries"), new_folder(spark, "stream"), state_partitions=partitions)
+    return replay(job_class(spark, settings, *arguments), lines)

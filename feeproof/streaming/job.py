@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,8 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -33,12 +36,14 @@ class StreamSettings:
     output_dir: belongs to this job alone, and holds its tables and its checkpoint.
     max_bytes_per_batch: bounds how much of each feed one micro-batch reads.
     compact_every: after how many batches a keyed table is rewritten in full.
+    state_partitions: into how many parts the state is split when the job first starts; by default, as for shuffles.
     """
 
     input_dir: str
     output_dir: str
     max_bytes_per_batch: int = 64 * 2**30
     compact_every: int = DEFAULT_COMPACTION_INTERVAL
+    state_partitions: int | None = None
 
 
 class StreamJob(ABC):
@@ -71,7 +76,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.settings.output_dir}/checkpoint")
             .foreachBatch(self.store)
         )
-        with _defaults(self.spark, STATE_STORE_SETTINGS):
+        with _query_settings(self.spark, self.settings.state_partitions):
             return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> None:
@@ -93,13 +98,20 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Adjust the session while a query starts and copies its settings. A state store chosen by the user stays."""
+    with _STARTING:
+        settings = {name: value for name, value in STATE_STORE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -1,5 +1,6 @@
 """The streaming jobs between batches, after failures, and with lines in any order."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
@@ -26,8 +27,8 @@ FILE_NUMBERS = count()
 @pytest.fixture
 def settings(spark, tmp_path):
     """Frequent compaction, and a time zone far from UTC on which no result may depend."""
-    with configured(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "2"}):
-        yield StreamSettings(str(tmp_path / "in"), str(tmp_path / "out"), compact_every=2)
+    with configured(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        yield StreamSettings(str(tmp_path / "in"), str(tmp_path / "out"), compact_every=2, state_partitions=2)
 
 
 @pytest.fixture
@@ -69,7 +70,7 @@ def test_a_failure_after_writing_loses_and_doubles_nothing(spark, awkward, setti
             if batch_id == 1:
                 raise OSError("made-up failure")
 
-    one_file_per_batch = StreamSettings(settings.input_dir, settings.output_dir, max_bytes_per_batch=1, compact_every=2)
+    one_file_per_batch = replace(settings, max_bytes_per_batch=1)
     arguments = spark, one_file_per_batch, *(getattr(awkward, name) for name in needs)
     failing = Failing(*arguments)
     feeds = [awkward.read(feed).toArrow() for feed in job_class.feeds]
@@ -118,6 +119,13 @@ def test_a_late_line_joins_two_bursts(spark, settings, rules):
     assert tuples(joined, "last_at", "lines") == [(FEED_START + timedelta(hours=25), 3)]
 
 
+def test_state_is_split_as_asked_and_the_session_is_left_as_it_was(spark, settings):
+    before = spark.conf.getAll
+    step(FeedHealth(spark, settings), [line(1, operation())])
+    assert spark.conf.getAll == before
+    assert len(list(Path(settings.output_dir).glob("checkpoint/state/0/[0-9]*"))) == settings.state_partitions
+
+
 def test_readers_do_not_see_an_unfinished_batch(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id long")
     table.write(spark.range(2), 0)
