@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeproof.operators.joins import lookup
-from feeproof.sources.scratch import checkpoint, spool
+from feeproof.sources.scratch import Workspace, spool
 
 # The batch function travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,12 +29,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns of the same type, in either order and without nulls.
     """
     links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    while True:
-        # A written table, unlike a checkpoint, resets the size estimates, which would multiply from pass to pass.
-        links = spool(_small_star(links), "components")
-        if _are_stars(links):
-            return links
-        links = _large_star(links)
+    with Workspace("components") as work:
+        superseded = []
+        while True:
+            # A written table, unlike a checkpoint, resets the size estimates, which would multiply from pass to pass.
+            stars = work.spool(_small_star(links))
+            work.release(*superseded)
+            if _are_stars(stars):
+                return spool(stars, "components")
+            lowest = work.spool(stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest")))
+            links, superseded = _large_star(stars, lowest), [stars, lowest]
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -42,9 +46,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     return links.hint("rebalance", "node").sortWithinPartitions("node").mapInPandas(_merge_batches, links.schema)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Tie the higher neighbours of each node to its lowest neighbour."""
-    lowest = checkpoint(links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest")))
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Tie the higher neighbours of each node to its `lowest` neighbour."""
     return lookup(links, lowest, ["root"], spread_by="node").selectExpr("node", "coalesce(lowest, root) AS root")
 
 

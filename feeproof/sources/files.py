@@ -7,18 +7,25 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in `folder`; none if there is no such folder."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def _locate(spark: SparkSession, path: str):
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority under which Spark would open it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location

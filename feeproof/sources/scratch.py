@@ -5,10 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feeproof.sources.files import locate
+
 SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +47,52 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def spool(rows: DataFrame, purpose: str = "spool") -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that readers prune columns and the optimizer sees the true size."""
-    folder = new_folder(rows.sparkSession, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """The spools of one call, which go as they are superseded, and at the latest when the `with` block ends.
+
+    A workspace removes only the folders that it has itself named and written.
+    """
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._spools: dict[int, tuple[DataFrame, str]] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*(table for table, _ in self._spools.values()))
+
+    def spool(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` now and return them as stored."""
+        folder = new_folder(rows.sparkSession, self._purpose)
+        table = _written(rows, folder)
+        self._spools[id(table)] = table, folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove the files of those `tables` that this workspace spooled. Nothing may read them afterwards."""
+        for table in tables:
+            if id(table) in self._spools:
+                file_system, own_folder = locate(table.sparkSession, self._spools.pop(id(table))[1])
+                file_system.delete(own_folder, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when the action ends, not at some later garbage collection."""
+    was_off = spark.conf.get(SHUFFLE_CLEANUP) != "true"
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP, "false")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
