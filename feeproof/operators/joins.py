@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,9 @@ from pyspark.sql.types import StringType
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-MAX_HOT_KEYS = 200
+# The bounds of a frequent-items sketch, in values reported.
+MIN_HOT_KEYS = 200
+MAX_HOT_KEYS = 100_000
 MAX_SALTS = 2048
 
 
@@ -51,28 +55,51 @@ def lookup(
     how: str = "left",
     where: Column | str | None = None,
     spread_by: str = "operation_id",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """`join_on` for facts that may crowd on a few keys. `how` is left, inner, left_semi or left_anti.
 
-    A table that measures small is broadcast, and the facts are not shuffled. Otherwise the facts of each hot key are
-    spread over many tasks by their `spread_by` column, and only the table's rows for those keys are copied.
+    A table that measures small is broadcast, and the facts are not shuffled. Otherwise this is a `salted_join`.
     """
     if fits_broadcast(table):
         return join_on(facts, F.broadcast(table), keys, how, where)
+    return salted_join(facts, table, keys, how, where, spread_by, keys_from)
 
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    where: Column | str | None = None,
+    spread_by: str = "operation_id",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """`join_on` that spreads the facts of each hot key over many tasks by their `spread_by` column.
+
+    Only the table's rows for those keys are copied. Finding them takes a pass over the facts' keys. Where the facts
+    are costly to compute, give as `keys_from` the stored table from which they have those keys.
+    """
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot = _hot_values(facts, key_hash)
+    hot = _hot_values(facts if keys_from is None else keys_from, key_hash)
     if not hot:
         return join_on(facts, table, keys, how, where)
 
     salts = min(4 * shuffle_partitions(facts.sparkSession), MAX_SALTS)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    spread = facts.selectExpr("*", f"IF({is_hot}, int(pmod(xxhash64({spread_by}), {salts})), 0) AS _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    # A key gets salts in proportion to its share, rounded up to a power of two to keep the expression short.
+    keys_by_salts = defaultdict(list)
+    for value, share in hot.items():
+        keys_by_salts[min(salts, 2 ** math.ceil(share * salts).bit_length())].append(f"{value}L")
+    cases = " ".join(f"WHEN {key_hash} IN ({', '.join(values)}) THEN {n}" for n, values in keys_by_salts.items())
+    own_salts = f"CASE {cases} ELSE 1 END"
+    spread = facts.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {own_salts})) AS _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, {own_salts} - 1)) AS _salt")
     return join_on(spread, copied, [*keys, "_salt"], how, where).drop("_salt")
 
 
-def _hot_values(rows: DataFrame, expression: str) -> list[int]:
-    """The values that each hold at least 1/MAX_HOT_KEYS of the rows, from a frequent-items sketch."""
-    count, frequent = rows.selectExpr("count(*)", f"approx_top_k({expression}, {MAX_HOT_KEYS})").first()
-    return [value for value, occurrences in frequent if occurrences * MAX_HOT_KEYS >= count]
+def _hot_values(rows: DataFrame, expression: str) -> dict[int, float]:
+    """The share of the rows of each value that would fill half a shuffle partition, from a frequent-items sketch."""
+    halves = 2 * shuffle_partitions(rows.sparkSession)
+    most = min(max(halves, MIN_HOT_KEYS), MAX_HOT_KEYS)
+    count, frequent = rows.selectExpr("count(*)", f"approx_top_k({expression}, {most}, {10 * most})").first()
+    return {value: occurrences / count for value, occurrences in frequent if occurrences > max(1, count / halves)}
