@@ -83,8 +83,12 @@ def pack(*columns: np.ndarray) -> bytes:
             values[:1] = 0
         width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
         header += [len(values), width, ascending, first]
-        planes.append(values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes())
-    return zstandard.compress(b"".join([np.array(header, np.int64).tobytes(), *planes]), 1)
+        planes += [plane.tobytes() for plane in values.view(np.uint8).reshape(-1, 8).T[:width]]
+    planes.insert(0, np.array(header, np.int64).tobytes())
+    # Ending a block after each plane gives each its own code for its bytes.
+    stream = zstandard.ZstdCompressor(1).compressobj(sum(map(len, planes)))
+    blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join(blocks) + stream.flush()
 
 
 def unpack(parcel: bytes) -> list[np.ndarray]:
