@@ -7,8 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feeproof.llm import mixing, packing, quality_rules, sharding, suffix_dedup
-from feeproof.llm.documents import or_empty, read_table
+from feeproof.llm import (
+    html_extraction,
+    jaccard_join,
+    language_model,
+    mixing,
+    packing,
+    quality_rules,
+    sharding,
+    suffix_dedup,
+    toxicity,
+)
+from feeproof.llm.documents import in_fold, or_empty, read_table
 from feeproof.sources.scratch import new_folder, spool
 
 SHARDS = 24
@@ -17,6 +27,9 @@ MIX_RATIO = 1.5
 MAX_EPOCHS = 2
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+# The folds of documents that the two models never learn from.
+LANGUAGE_MODEL_HOLDOUT = 1
+TOXICITY_HOLDOUT = 0
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +57,34 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = html_extraction.extract(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes rules that lose at most 5% of any language's good documents."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality_rules.judge_documents(docs, labels).select("doc_id", *measures, "base_failed", "kept", "failed_rules")
+    verdicts = quality_rules.judge_documents(docs, labels)
+    return verdicts.select("doc_id", *measures, "base_failed", "kept", "failed_rules")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a trigram model of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = in_fold(LANGUAGE_MODEL_HOLDOUT)
+    model = language_model.train(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where two are linked if they share three quarters of their five-word shingles."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +98,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_packing(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that has learned from four fifths of them."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score(docs, standard_toxicity_model(docs, labels))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", in_fold(TOXICITY_HOLDOUT).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def standard_toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The production toxicity model of some documents. It sees neither the texts nor the labels of its holdout."""
+    return toxicity.train_from_labels(*(rows.where(~in_fold(TOXICITY_HOLDOUT)) for rows in (docs, labels)))
+
+
 def standard_mixture(docs: DataFrame) -> mixing.Mixture:
     """The production mix of some documents."""
     return mixing.Mixture(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS), MIX_RATIO, MAX_EPOCHS)
