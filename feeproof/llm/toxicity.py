@@ -33,23 +33,26 @@ from feeproof.operators.joins import lookup
 from feeproof.sources.scratch import Workspace
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
-STEM_CHARS = (4, 5)
+STEM_BYTES = range(3, 11)
+NO_FEATURE = 0
 
 MAX_EXAMPLES = 20_000
 # Bounds the feature values of the examples that each task gets, at 12 bytes each.
 MAX_EXAMPLE_VALUES = 2**22
 BAG_ROWS = 50_000
+# While features are being chosen every word has several, so texts are then taken in smaller batches.
+COUNTING_BYTES = 2**21
 MAX_CANDIDATES = 2**18
 MAX_FEATURES = 2**13
 # A feature must be in so many examples, at this log-likelihood ratio against chance, and mark this share of toxic texts.
 MIN_EXAMPLES = 2
-MIN_EVIDENCE = 5.0
+MIN_EVIDENCE = 3.0
 MIN_PRECISION = 0.5
 
 STEPS = 300
 LEARNING_RATE = 0.1
-# The penalty on each unit of weight, in examples.
-SPARSITY = 0.02
+# The penalty on each unit of weight. Like the noise in the risk, it falls with the root of the number of examples.
+SPARSITY = 0.018
 THRESHOLD = 0.5
 
 VECTORS = "draw long, features array<int>, amounts array<float>"
@@ -148,7 +151,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit(toxic: Matrix, unlabelled: Matrix, columns: int, prior: float, emphasis: np.ndarray | float = 1.0) -> np.ndarray:
     """Non-negative weights and, last, the bias that minimise the non-negative risk under the sigmoid loss, by Adam."""
     model, momentum, scale = np.zeros((3, columns + 1))
-    penalty = np.append(np.full(columns, SPARSITY * prior / toxic.rows), 0)
+    penalty = np.append(np.full(columns, SPARSITY * prior / math.sqrt(toxic.rows)), 0)
     for step in range(1, STEPS + 1):
         on_toxic, on_all = (_sigmoid(rows.times(model) + model[-1]) for rows in (toxic, unlabelled))
         towards_toxic = prior * toxic.gradient(on_toxic * (1 - on_toxic), columns)
@@ -168,18 +171,24 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _word_features(words: Words) -> np.ndarray:
-    """For each distinct word, the hashes of itself and of its beginnings: one row per kind."""
+    """For each distinct word, its hash and those of its beginnings, one row each; NO_FEATURE where it is too short."""
     bare = pc.utf8_lower(pc.utf8_trim(words.vocabulary, PUNCTUATION))
-    stems = [pc.utf8_slice_codeunits(bare, 0, chars).dictionary_encode() for chars in STEM_CHARS]
-    kinds = [hashes_of(bare), *(hashes_of(stem.dictionary)[stem.indices.to_numpy()] for stem in stems)]
-    return np.stack([hashes + kind for kind, hashes in enumerate(kinds)])
+    data, offsets = arrays.bytes_of(bare)
+    data, lengths = np.append(data, np.zeros(STEM_BYTES.stop, np.uint8)), np.diff(offsets)
+    kinds, stem = [hashes_of(bare)], np.zeros(len(bare), np.int64)
+    for size in range(1, STEM_BYTES.stop):
+        stem = arrays.mix(stem + data[offsets[:-1] + size - 1])
+        if size in STEM_BYTES:
+            kinds.append(np.where(lengths >= size, stem, NO_FEATURE))
+    return np.stack(kinds)
 
 
 def _counted(words: Words, columns: np.ndarray) -> Matrix:
     """Damped counts, given the column of each feature of each distinct word, or -1."""
-    column = columns.astype(np.int32)[:, words.codes]
-    cells, counts = arrays.tally((words.owners << 32 | column)[column >= 0])
-    return Matrix(len(words.lengths), cells >> 32, cells & (2**32 - 1), np.log2(1 + counts).astype(np.float32))
+    matters = (columns >= 0).any(axis=0)[words.codes]
+    column = columns.astype(np.int32)[:, words.codes[matters]]
+    cells, counts = arrays.tally((words.owners[matters] << 32 | column)[column >= 0])
+    return Matrix(len(words.lengths), cells >> 32, cells & (2**32 - 1), np.log2(1 + counts.astype(np.float32)))
 
 
 def _featurized(texts: pa.Array, features: np.ndarray) -> Matrix:
@@ -191,7 +200,7 @@ def _telling_features(examples: DataFrame, unlabelled: DataFrame, corpus_rows: i
     """The ascending hashes of the features that best set the examples apart from the corpus."""
 
     def in_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.bounded(batches, "text"):
+        for batch in arrays.bounded(batches, "text", COUNTING_BYTES):
             words = Words(batch["text"])
             hashes = _word_features(words)
             columns, distinct = arrays.factorize(hashes.ravel())
@@ -200,15 +209,16 @@ def _telling_features(examples: DataFrame, unlabelled: DataFrame, corpus_rows: i
 
     def in_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(candidates), np.int64)
-        for batch in arrays.bounded(batches, "text"):
+        for batch in arrays.bounded(batches, "text", COUNTING_BYTES):
             counts += np.bincount(_featurized(batch["text"], candidates).column, minlength=len(candidates))
         yield pa.record_batch({"feature": candidates, "n": counts}).filter(counts > 0)
 
     def frequencies(texts: DataFrame, count) -> DataFrame:
         return texts.mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
 
-    common = frequencies(examples, in_examples).where(F.col("n") >= MIN_EXAMPLES).orderBy(F.desc("n"), "feature")
-    candidates, toxic = (column.to_numpy() for column in common.limit(MAX_CANDIDATES).toArrow().sort_by("feature"))
+    common = frequencies(examples, in_examples).where(f"feature != {NO_FEATURE} AND n >= {MIN_EXAMPLES}")
+    commonest = common.orderBy(F.desc("n"), "feature").limit(MAX_CANDIDATES).toArrow().sort_by("feature")
+    candidates, toxic = (column.to_numpy() for column in commonest.columns)
     if not len(candidates) or not corpus_rows:
         return candidates[:0]
     found = frequencies(unlabelled, in_corpus).toArrow()
