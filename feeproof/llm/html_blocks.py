@@ -115,13 +115,17 @@ class _OpenElements:
     def context(self) -> int:
         return self._stack[-1][1]
 
+    @property
+    def _block(self) -> tuple[str, int, int]:
+        return self._stack[self._stack[-1][2]]
+
     def open(self, name: str, attributes: str) -> None:
         if name == "a":
             self.close("a")
-        elif name not in INLINE:
+        elif name not in INLINE and not self.context & ~self._block[1] & HIDDEN:
             ended = ENDED_BY.get(name, ())
-            while (block := self._stack[self._stack[-1][2]][0]) == "p" or block in ended:
-                self.close(block)
+            while self._block[0] == "p" or self._block[0] in ended:
+                self.close(self._block[0])
         if name not in VOID and not (name in UNREAD and attributes.endswith("/")):
             depth = len(self._stack)
             self._depths[name].append(depth)
@@ -152,7 +156,9 @@ def _pieces(page: str) -> Iterator[tuple[str | None, int]]:
                 end = RAW_TEXT[name].search(page, place)
                 place = end.start() if end else len(page)
             continue
-        if name not in INLINE:
+        if name == "br":
+            yield " ", elements.context
+        elif name not in INLINE and not elements.context & HIDDEN:
             yield None, 0
         if tag[1]:
             elements.close(name)
