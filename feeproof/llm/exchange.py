@@ -24,7 +24,9 @@ from feeproof.llm.arrays import mix, run_edges
 from feeproof.operators.joins import shuffle_partitions
 
 PARCELS = "address long, parcel binary"
-BUCKET_RECORDS = 2**19
+# There is a bucket for each shuffle partition, as far as that keeps its size within these bounds.
+MIN_BUCKET_RECORDS = 2**15
+MAX_BUCKET_RECORDS = 2**19
 # A batch is dealt into at most this many parcels. More buckets are reached in several hops, to keep parcels large.
 MAX_FAN_OUT = 512
 
@@ -57,7 +59,8 @@ class Exchange:
 
 def exchange_for(spark: SparkSession, records: int) -> Exchange:
     """An exchange for about so many records."""
-    buckets = max(shuffle_partitions(spark), math.ceil(records / BUCKET_RECORDS))
+    fewest, most = math.ceil(records / MAX_BUCKET_RECORDS), math.ceil(records / MIN_BUCKET_RECORDS)
+    buckets = max(1, fewest, min(shuffle_partitions(spark), most))
     return Exchange(buckets, max(1, math.ceil(math.log(buckets, MAX_FAN_OUT))))
 
 

@@ -140,7 +140,7 @@ def _excerpts(rows: DataFrame, candidates: DataFrame) -> DataFrame:
         .select("row", "age", "bytes", F.inline("candidates"))
         .selectExpr("row", "age", "start", "family", "substring(bytes, int(start) + 1, int(stop - start)) AS bytes")
     )
-    return excerpts.hint("rebalance", "family").sortWithinPartitions("family")
+    return excerpts.repartition("family").sortWithinPartitions("family")
 
 
 def _merged(spans: DataFrame) -> DataFrame:
