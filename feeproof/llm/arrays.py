@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -70,8 +71,7 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values in order of first appearance. Returns each value's number, and the distinct values."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_numpy()
+    return pd.factorize(values)
 
 
 def first_places(numbers: np.ndarray) -> np.ndarray:
