@@ -25,7 +25,8 @@ SEED = 42
 
 def cycling_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: the repeating `pattern`, dealt to them in code point order, null last."""
-    ranked = scan_in_order(spool(docs.select("source").distinct(), "sources"), [F.asc_nulls_last("source")])
+    sources = docs.selectExpr("source IS NULL AS is_null", "source").distinct()
+    ranked = scan_in_order(sources, sources.columns)
     turn = ((F.col("position") - 1) % len(pattern)).cast("int")
     return ranked.select("source", F.get(F.lit([float(weight) for weight in pattern]), turn).alias("weight"))
 
