@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feeproof.functions.classification import IS_BILLABLE, IS_OVERCHARGED, IS_UNDERCHARGED, ONE_CENT
 from feeproof.functions.measures import as_total, total
 from feeproof.operators.joins import lookup
-from feeproof.operators.ordering import scan_in_order
+from feeproof.operators.ordering import Descending, scan_in_order
 from feeproof.operators.summaries import deviations
 from feeproof.sources.scratch import checkpoint, spool
 
@@ -51,7 +51,7 @@ def loss_concentration(control: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.expr("count(*) AS undercharges"), total("potential_loss").alias("loss"))
     )
-    ranked = scan_in_order(losses, [F.desc("loss"), "customer_id"], running={"running_loss": "loss"})
+    ranked = scan_in_order(losses, [Descending("loss"), "customer_id"], running={"running_loss": "loss"})
     return ranked.withColumn("total_loss", ranked.selectExpr("sum(loss)").scalar()).selectExpr(
         *losses.columns,
         "position",
@@ -101,9 +101,9 @@ def streaks(control: DataFrame, min_length: int = 3) -> DataFrame:
     billed = control.where(IS_BILLABLE).selectExpr(
         "customer_id", "operation_id", "operation_date", "fee_diff", "1 - is_deviation AS is_correct"
     )
-    newest_first = [F.desc("operation_date"), F.desc("operation_id")]
+    newest_first = [Descending("operation_date"), Descending("operation_id")]
     return (
-        scan_in_order(checkpoint(billed), newest_first, by=["customer_id"], running={"correct_since": "is_correct"})
+        scan_in_order(billed, newest_first, by=["customer_id"], running={"correct_since": "is_correct"})
         .where("is_correct = 0")
         .groupBy("customer_id", "correct_since")
         .agg(

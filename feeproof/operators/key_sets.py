@@ -13,13 +13,15 @@ from feeproof.sources.scratch import checkpoint
 # The filter never has more 64-bit words than this. It lets about 1% of other rows pass at ten million keys.
 FILTER_WORDS = 2**21
 BITS_PER_KEY = 3
+# With more keys than this for each word, the filter would let over a third of all rows pass.
+MAX_KEYS_PER_WORD = 24
 
 
 class KeySet:
     """The values in the column `key` of some stored rows.
 
     Few keys are broadcast. Of many, only a blocked Bloom filter is, and just the rows that pass it are shuffled for
-    the exact comparison.
+    the exact comparison. So many that they would saturate the filter are simply joined.
     """
 
     def __init__(self, rows: DataFrame, key: str = "operation_id") -> None:
@@ -31,12 +33,15 @@ class KeySet:
         """The rows whose key is in the set."""
         if self._is_small:
             return self._compare(rows, F.broadcast(self._keys), "left_semi")
-        return self._compare(self._filtered(rows, passing=True), self._keys.distinct(), "left_semi")
+        candidates = rows if self._saturates else self._filtered(rows, passing=True)
+        return self._compare(candidates, self._keys.distinct(), "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
         if self._is_small:
             return self._compare(rows, F.broadcast(self._keys), "left_anti")
+        if self._saturates:
+            return self._compare(rows, self._keys.distinct(), "left_anti")
         passed_by_chance = self._compare(self._filtered(rows, passing=True), self._keys.distinct(), "left_anti")
         return self._filtered(rows, passing=False).union(passed_by_chance)
 
@@ -47,6 +52,10 @@ class KeySet:
         probed = self._hashed(rows).join(F.broadcast(self._filter), "_word", "left")
         return probed.where(f"((_bits & _set_bits) <=> _bits) = {passing}").selectExpr(*rows.columns)
 
+    @cached_property
+    def _saturates(self) -> bool:
+        return self._keys.agg(F.approx_count_distinct(self.key)).first()[0] > MAX_KEYS_PER_WORD * FILTER_WORDS
+
     @cached_property
     def _filter(self) -> DataFrame:
         return checkpoint(self._hashed(self._keys).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set_bits")))

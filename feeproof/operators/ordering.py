@@ -7,15 +7,30 @@ here give the same answers without doing that.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from feeproof.operators.joins import join_on, shuffle_partitions
-from feeproof.sources.scratch import checkpoint
+from feeproof.sources.scratch import spool
 
 Order = Sequence[Column | str]
 
+SAMPLES_PER_SLICE = 100
+EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+class Descending(str):
+    """The name of a column that is sorted from high to low, with nulls last."""
+
+
+def sorting(order: Sequence[str]) -> list[Column]:
+    """Column names, some of them `Descending`, as Spark's sort order."""
+    return [F.desc(str(name)) if isinstance(name, Descending) else F.asc(name) for name in order]
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key. Every task drops its losers before the shuffle, so a hot key costs nothing extra."""
@@ -25,7 +40,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
 def scan_in_order(
     rows: DataFrame,
-    order: Order,
+    order: Sequence[str],
     *,
     by: Sequence[str] = (),
     running: Mapping[str, str] | None = None,
@@ -37,38 +52,41 @@ def scan_in_order(
     `previous` maps new columns to the columns they copy from the row before, null on a group's first row.
 
     The sorted table is cut into slices of equal size, so a large group spans many of them. Each slice is scanned on
-    its own, and then corrected by what the slices before it carry over. Finding the borders takes an extra pass over
-    `rows`, so checkpoint them first if they are costly to compute.
+    its own, and then corrected by what the slices before it carry over. `rows` are computed once and shuffled once.
     """
     sums = {"position": None, **(running or {})}
     previous = previous or {}
 
-    slices = shuffle_partitions(rows.sparkSession)
-    in_group = Window.partitionBy("_slice", *by).orderBy(*order)
+    slices, keys = shuffle_partitions(rows.sparkSession), [*by, *order]
+    stored = spool(rows, "scan")
+    borders = _borders(stored.select(*map(str, keys)), keys, slices)
+    sliced = stored.withColumn("_slice", _borders_passed(borders, keys, slices))
+
+    in_group = Window.partitionBy("_slice", *by).orderBy(*sorting(order))
     so_far = in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_slice = Window.partitionBy("_slice").orderBy(*by, *order)
-    # Slice borders are sampled anew in every execution; the checkpoint makes both readers below see the same ones.
-    scanned = checkpoint(
-        rows.repartitionByRange(slices, *by, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .repartitionById(slices, F.col("_slice"))
-        .withColumns(
-            {
-                "position": F.row_number().over(in_group).cast("long"),
-                **{name: F.sum(column).over(so_far) for name, column in sums.items() if column},
-                **{name: F.lag(column).over(in_group) for name, column in previous.items()},
-                "_ends_slice": F.lead("_slice").over(in_slice).isNull(),
-            }
-        )
+    scanned = sliced.repartitionById(slices, F.col("_slice")).withColumns(
+        {
+            "position": F.row_number().over(in_group).cast("long"),
+            **{name: F.sum(column).over(so_far) for name, column in sums.items() if column},
+            **{name: F.lag(column).over(in_group) for name, column in previous.items()},
+        }
     )
 
-    # One row per slice, which bounds both this single-partition window and the broadcast.
+    # Only the group on a slice's upper border goes on into the next. That leaves one row per slice, which bounds both
+    # the window below and the broadcast.
+    border = F.get(borders, F.col("_slice"))
+    tails = sliced.where(reduce(and_, (F.col(name).eqNullSafe(border[name]) for name in by), border.isNotNull()))
+    totals = tails.groupBy("_slice", *by).agg(*(F.expr(f"sum({of or 1}) AS {name}") for name, of in sums.items()))
+    if previous:
+        backwards = [str(name) if isinstance(name, Descending) else Descending(name) for name in order]
+        last = first_per_key(tails, ["_slice"], sorting(backwards))
+        totals = totals.join(last.selectExpr("_slice", *(f"{of} AS {name}" for name, of in previous.items())), "_slice")
     earlier_slices = f"({'PARTITION BY ' + ', '.join(by) if by else ''} ORDER BY _slice)"
-    carried = scanned.where("_ends_slice").selectExpr(
+    carried = totals.selectExpr(
         *by,
-        "lead(_slice) OVER (ORDER BY _slice) AS _slice",
+        "_slice + 1 AS _slice",
         *(f"sum({name}) OVER {earlier_slices} AS _carried_{name}" for name in sums),
-        *(f"{column} AS _carried_{name}" for name, column in previous.items()),
+        *(f"{name} AS _carried_{name}" for name in previous),
     )
 
     types = dict(scanned.dtypes)
@@ -79,7 +97,30 @@ def scan_in_order(
     )
 
 
-def with_serial_ids(rows: DataFrame, order: Order, name: str, prefix: str, digits: int) -> DataFrame:
+def with_serial_ids(rows: DataFrame, order: Sequence[str], name: str, prefix: str, digits: int) -> DataFrame:
     """Put gap-free ids such as ADJ_0000001 in front of the rows. A number longer than `digits` is never cut."""
     serial = F.concat(F.lit(prefix), F.format_string(f"%0{digits}d", "position"))
     return scan_in_order(rows, order).select(serial.alias(name), *rows.columns)
+
+
+def _borders(rows: DataFrame, order: Sequence[str], slices: int) -> Column:
+    """A constant array of rows, in order, each of which starts a slice. They come from a sample of bounded size."""
+    share = min(SAMPLES_PER_SLICE * slices / max(rows.count(), 1), 1.0)
+    sample = rows.sample(share, seed=0).repartition(1).sortWithinPartitions(*sorting(order))
+    texts = [text for (text,) in sample.select(F.to_json(F.struct("*"), EXACT_JSON)).collect()]
+    chosen = dict.fromkeys(texts[len(texts) * number // slices] for number in range(1, slices) if texts)
+    return F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(rows.schema), EXACT_JSON)
+
+
+def _borders_passed(borders: Column, order: Sequence[str], slices: int) -> Column:
+    """How many of the borders lie at or before a row, by binary search."""
+
+    def step_on(passed: Column, step: Column) -> Column:
+        border = F.get(borders, passed + step - 1)
+        # Structs compare field by field, nulls first. A descending column changes sides.
+        pairs = [(border[str(name)], F.col(str(name)))[:: -1 if isinstance(name, Descending) else 1] for name in order]
+        low, high = (F.struct(*(value.alias(f"key{n}") for n, value in enumerate(side))) for side in zip(*pairs))
+        return F.when(border.isNotNull() & (low <= high), passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(max(slices - 1, 1).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), step_on)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from feeproof.functions.classification import IS_DEVIATION
 from feeproof.functions.measures import combined_measures, measures
-from feeproof.operators.ordering import scan_in_order
-from feeproof.sources.scratch import checkpoint
+from feeproof.operators.ordering import Descending, scan_in_order, sorting
 
 DEFAULT_TOP_N = 100
 
+WORST_FIRST = (Descending("total_potential_loss"), Descending("deviations"))
+REVIEW_ORDER = (Descending("priority_amount"), "operation_id")
+
 
 def summarize(control: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ten measures for each group, over all of its rows. A null grouping value is a group of its own."""
@@ -27,17 +29,17 @@ def roll_up(summary: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def worst_first(by: Sequence[str]) -> list[Column]:
     """The order of a summary: largest loss, then most deviations, then the grouping columns."""
-    return [F.desc("total_potential_loss"), F.desc("deviations"), *map(F.asc, by)]
+    return sorting([*WORST_FIRST, *by])
 
 
 def ranked_summary(control: DataFrame, by: Sequence[str]) -> DataFrame:
     """`summarize` with each group's `position`, worst first. It scales to groupings as fine as the customer."""
-    return scan_in_order(summarize(control, by), worst_first(by))
+    return scan_in_order(summarize(control, by), [*WORST_FIRST, *by])
 
 
 def review_order() -> list[Column]:
     """The order of control rows: most money at stake first, with the id settling ties."""
-    return [F.desc("priority_amount"), F.asc("operation_id")]
+    return sorting(REVIEW_ORDER)
 
 
 def deviations(control: DataFrame) -> DataFrame:
@@ -60,5 +62,5 @@ def review_queue(control: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 def priority_ranking(control: DataFrame) -> DataFrame:
     """Every control row's place in review order, and the money covered by reviewing down to it."""
-    rows = checkpoint(control.select("operation_id", "control_status", "priority_amount"))
-    return scan_in_order(rows, review_order(), running={"running_amount": "priority_amount"})
+    rows = control.select("operation_id", "control_status", "priority_amount")
+    return scan_in_order(rows, REVIEW_ORDER, running={"running_amount": "priority_amount"})

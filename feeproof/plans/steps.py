@@ -120,7 +120,7 @@ def control_in_review_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbered_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All deviations under gap-free ticket numbers, most money at stake first."""
     cases = all_deviations(spark, data_dir).select("operation_id", "priority_amount")
-    return with_serial_ids(cases, summaries.review_order(), "ticket_id", "DEV_", digits=7)
+    return with_serial_ids(cases, summaries.REVIEW_ORDER, "ticket_id", "DEV_", digits=7)
 
 
 def ranked_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The skew-safe building blocks against their plain counterparts."""
 
+import re
 from datetime import date
 from random import Random
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from feeproof.functions.statistics import is_excessive
 from feeproof.operators import joins, key_sets
 from feeproof.operators.components import connected_components
-from feeproof.operators.ordering import scan_in_order, with_serial_ids
+from feeproof.operators.ordering import Descending, scan_in_order, sorting, with_serial_ids
 from feeproof.operators.series import fill_gaps
+from feeproof.sources.files import exists
+from feeproof.sources.scratch import Workspace, spool
 from tests.brute_force import lowest_connected
 from tests.comparison import assert_same
 from tests.rows import tuples
@@ -40,8 +43,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("by", [[], ["group"]])
 def test_scan_equals_a_plain_window(skewed, many_partitions, by):
-    order = [F.desc("amount"), "operation_id"]
-    window = Window.partitionBy(*by).orderBy(*order)
+    order = [Descending("amount"), "operation_id"]
+    window = Window.partitionBy(*by).orderBy(F.desc("amount"), "operation_id")
     expected = skewed.withColumns(
         {
             "position": F.row_number().over(window).cast("long"),
@@ -55,6 +58,19 @@ def test_scan_equals_a_plain_window(skewed, many_partitions, by):
     assert max(sizes)[0] < 2000 / 4
 
 
+def test_scan_orders_nulls_and_close_timestamps(skewed, many_partitions):
+    rows = skewed.withColumn("at", F.expr("timestamp_micros(note % 50)"))
+    order = [Descending("group"), "operation_id"]
+    position = F.row_number().over(Window.partitionBy("at").orderBy(*sorting(order))).cast("long")
+    assert_same(scan_in_order(rows, order, by=["at"]), rows.withColumn("position", position))
+
+
+def test_scan_shuffles_its_rows_once(skewed):
+    plan = plan_of(scan_in_order(skewed, ["operation_id"], running={"so_far": "amount"}))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    assert sum("operation_id" in columns for columns in shuffled) == 1 and "ExistingRDD" not in plan
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_scan_with_fewer_rows_than_partitions(spark, many_partitions, size):
     assert tuples(scan_in_order(spark.range(size), ["id"])) == [(n, n + 1) for n in range(size)]
@@ -82,7 +98,14 @@ def test_salted_lookup_splits_the_hot_key(skewed, many_partitions, monkeypatch):
     assert tasks.count() >= 6
 
 
-@pytest.mark.parametrize(("broadcast_limit", "filter_words"), [(1000, 1), (0, 8), (0, 2**21)])
+@pytest.mark.parametrize(("partitions", "is_salted"), [("8", False), ("2000", True)])
+def test_a_key_is_hot_if_it_would_crowd_a_partition(spark, partitions, is_salted):
+    facts = spark.range(20_000).selectExpr("id AS operation_id", "IF(id % 250 = 0, -1, id) AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert ("_salt" in plan_of(joins.salted_join(facts, spark.range(9).toDF("key"), ["key"]))) == is_salted
+
+
+@pytest.mark.parametrize(("broadcast_limit", "filter_words"), [(1000, 1), (0, 8), (0, 16), (0, 2**21)])
 def test_key_sets_are_exact_however_full_their_filter(skewed, monkeypatch, broadcast_limit, filter_words):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     monkeypatch.setattr(key_sets, "FILTER_WORDS", filter_words)
@@ -104,6 +127,16 @@ def test_components_across_many_batches(spark, many_partitions):
     assert tuples(found) == sorted(((node, root) for node, root in expected.items() if node != root), key=repr)
 
 
+def test_a_workspace_removes_its_own_spools_and_no_others(spark):
+    foreign = spool(spark.range(3))
+    with Workspace("trial") as work:
+        early, late = work.spool(foreign), work.spool(foreign)
+        files = [rows.inputFiles()[0] for rows in (foreign, early, late)]
+        work.release(foreign, early)
+        assert [exists(spark, path) for path in files] == [True, False, True]
+    assert [exists(spark, path) for path in files] == [True, False, False]
+
+
 def test_gaps_are_filled_within_each_series(spark):
     series = spark.sql("VALUES ('a', DATE '2024-12-01', 5), ('a', DATE '2025-02-01', 7), ('b', DATE '2025-06-01', 1)")
     assert tuples(fill_gaps(series, ["col1"], "col2", "MONTH")) == [
