@@ -4,27 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from feeproof.operators.joins import lookup
+from feeproof.operators.joins import fits_broadcast
 from feeproof.operators.ordering import with_serial_ids
-from feeproof.schemas import TARIFF_KEY
+from feeproof.schemas import MONEY, PRICE_FACTORS, RATE, TARIFF_KEY
 
-FACTORS_PER_BLOCK = 1000
+MULTIPLIERS = ("segment.factor", "channel_factor", "period.factor")
 
 
 def for_each_factor(rows: DataFrame, factors: DataFrame, kind: str) -> DataFrame:
-    """Repeat each row for every factor of `kind`, which is added as a struct column of that name.
-
-    The factors are dealt into blocks, nearly always a single one, and each row is joined to every block by its number.
-    """
-    chosen = factors.where(F.col("factor_kind") == kind)
-    blocks = chosen.count() // FACTORS_PER_BLOCK + 1
-    dealt = chosen.selectExpr(
-        f"pmod(hash(factor_name), {blocks}) AS block",
-        f"struct(factor_name, factor, effective_from, effective_to) AS {kind}",
-    )
-    numbered = rows.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-    return lookup(numbered, dealt, ["block"], "inner", spread_by=rows.columns[0]).drop("block")
+    """Repeat each row for every factor of `kind`, which is added as a struct column of that name."""
+    chosen = factors.where(F.col("factor_kind") == kind).drop("factor_kind")
+    packed = chosen.select(F.struct("*").alias(kind))
+    return rows.crossJoin(F.broadcast(packed) if fits_broadcast(chosen) else packed)
 
 
 def proposed_prices(base_prices: DataFrame, factors: DataFrame) -> DataFrame:
@@ -35,8 +28,6 @@ def proposed_prices(base_prices: DataFrame, factors: DataFrame) -> DataFrame:
     channels = factors.where("factor_kind = 'channel'").selectExpr("factor_name AS channel", "factor AS channel_factor")
     offers = base_prices.withColumn("channel", F.explode(F.array_distinct("channels"))).join(channels, "channel")
     cells = for_each_factor(for_each_factor(offers, factors, "segment"), factors, "period")
-    # Spark drops places from a product that could pass 38 digits. Narrowing the operands first keeps every place.
-    scale = "CAST(CAST(segment.factor * channel_factor AS DECIMAL(19, 8)) * period.factor AS DECIMAL(19, 12))"
     return cells.selectExpr(
         "product_type",
         "operation_type",
@@ -46,8 +37,8 @@ def proposed_prices(base_prices: DataFrame, factors: DataFrame) -> DataFrame:
         "period.effective_to",
         "period.factor_name AS tariff_version",
         "fee_type",
-        f"CAST(rate * {scale} AS DECIMAL(18, 8)) AS rate",
-        f"CAST(fixed_fee * {scale} AS DECIMAL(18, 2)) AS fixed_fee",
+        f"{_multiplied('rate', RATE)} AS rate",
+        f"{_multiplied('fixed_fee', MONEY)} AS fixed_fee",
         "CAST(min_fee * segment.factor AS DECIMAL(18, 2)) AS min_fee",
         "CAST(max_fee * segment.factor AS DECIMAL(18, 2)) AS max_fee",
     )
@@ -57,3 +48,18 @@ def tariff_grid(base_prices: DataFrame, factors: DataFrame) -> DataFrame:
     """The proposed prices as tariff rules, numbered TR_00001 and up by tariff key and version."""
     prices = proposed_prices(base_prices, factors)
     return with_serial_ids(prices, [*TARIFF_KEY, "tariff_version"], "tariff_rule_id", "TR_", digits=5)
+
+
+def _multiplied(price: str, data_type: DecimalType) -> str:
+    """A SQL expression for a price times all multipliers, exact and rounded once whenever the result fits its type.
+
+    Spark drops places from a decimal product that could pass 38 digits, so the operands are multiplied as whole numbers
+    of their last place. Starting from the product of their signs, no partial product is larger than the whole.
+    """
+    factor_unit = 10 ** PRICE_FACTORS.schema["factor"].dataType.scale
+    units = {price: 10**data_type.scale, **dict.fromkeys(MULTIPLIERS, factor_unit)}
+    sign = f"int({' * '.join(f'sign({name})' for name in units)})"
+    wholes = " * ".join(f"CAST(abs({name}) * {unit} AS DECIMAL(18, 0))" for name, unit in units.items())
+    divisor = factor_unit ** len(MULTIPLIERS)
+    rounded = f"(abs({sign}) * {wholes} + {divisor // 2}) DIV {divisor}"
+    return f"CAST({sign} * ({rounded}) * 1E-{data_type.scale}BD AS {data_type.simpleString()})"

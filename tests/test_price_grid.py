@@ -1,47 +1,66 @@
-"""A price proposal expanded into rules and applied, against fees that are known to the cent."""
+"""The expansion of a price proposal, on made-up prices with fees worked out by hand."""
 
 from decimal import Decimal
 
+import pytest
+
 from feeproof import PriceList
-from feeproof.operators import grid
+from feeproof.operators import grid, joins
 from feeproof.schemas import BASE_PRICES, OPERATIONS, PRICE_FACTORS
 from tests.rows import frame, operation, tuples
 
-# Operation type, product, channels, fee type, rate, fixed fee, floor and cap.
-PRICES = [
-    ("purchase", "cards", ["pos", "web"], "rate_min_max", "0.0025", 0, 0, 800),
-    ("transfer", "payments", ["web", "branch"], "rate_min_max", "0.003", 100, 150, 5000),
-    ("withdrawal", "cash", ["branch"], "rate_min_max", "0.006", 0, 100, 3000),
-    ("package", "accounts", ["web", "branch"], "fixed", 0, 1500, 0, 0),
-    ("settlement", "merchants", ["pos", "web"], "rate_min_max", "0.011", 0, 300, 50000),
-]
-FACTORS = [
-    ("mass", "segment", "1", None, None),
-    ("sme", "segment", "0.9", None, None),
-    ("web", "channel", "0.9", None, None),
-    ("branch", "channel", "1.2", None, None),
-    ("pos", "channel", "0.8", None, None),
-    ("v2024", "period", "1", "2024-01-01", "2024-12-31"),
-    ("v2025", "period", "1.12", "2025-01-01", "2025-12-31"),
-]
-# Product, operation type, channel, segment, date and amount, by the fee that is due.
-FEES = {
-    "3838.81": ("payments", "transfer", "web", "mass", "2025-02-06", "1236115.11"),
-    "3000.00": ("cash", "withdrawal", "branch", "mass", "2024-07-19", "438146.86"),
-    "5182.99": ("merchants", "settlement", "web", "sme", "2025-02-17", "519379.04"),
-    "2016.00": ("accounts", "package", "branch", "mass", "2025-03-25", "18547.00"),
-    "800.00": ("cards", "purchase", "pos", "mass", "2025-09-25", "532146.19"),
-}
-
-
-def test_the_expanded_prices_give_the_known_fees(spark, monkeypatch):
-    monkeypatch.setattr(grid, "FACTORS_PER_BLOCK", 1)
-    prices = frame(spark, BASE_PRICES, *(dict(zip(BASE_PRICES.columns, row)) for row in PRICES))
-    factors = frame(spark, PRICE_FACTORS, *(dict(zip(PRICE_FACTORS.columns, row)) for row in FACTORS))
-    rules = grid.tariff_grid(prices, factors)
-    assert tuples(rules, "tariff_rule_id") == [(f"TR_{number:05d}",) for number in range(1, 9 * 2 * 2 + 1)]
-
-    columns = "product_type", "operation_type", "channel", "client_segment", "operation_date", "amount"
-    operations = frame(spark, OPERATIONS, *(operation(fee, **dict(zip(columns, row))) for fee, row in FEES.items()))
-    priced = PriceList(rules).price(operations)
-    assert dict(tuples(priced, "operation_id", "expected_fee")) == {fee: Decimal(fee) for fee in FEES}
+WINTER = ("2031-01-01", "2031-03-31")
+
+
+def expanded(spark, prices, factors):
+    """Prices are (operation type, channels, fee type, rate, fixed fee, floor, cap)."""
+    prices = (dict(zip(BASE_PRICES.columns, (name, "vault", *rest))) for name, *rest in prices)
+    factors = (dict(zip(PRICE_FACTORS.columns, (*row, None, None))) for row in factors)
+    return grid.tariff_grid(frame(spark, BASE_PRICES, *prices), frame(spark, PRICE_FACTORS, *factors))
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ROWS, 0])
+def test_rate_and_fixed_fee_take_all_factors_but_the_bounds_only_the_segments(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
+    prices = [
+        ("assay", ["courier", "courier", "pigeon"], "rate_min_max", "0.03", "1.10", "7", "90"),
+        ("seal", ["courier"], "fixed", "0", "0.35", "0", "0"),
+    ]
+    factors = [("guild", "segment", "0.5"), ("visitor", "segment", "2"), ("courier", "channel", "3")]
+    rules = expanded(spark, prices, [*factors, ("winter", "period", "0.2", *WINTER)])
+
+    # A guild pays 0.5 x 3 x 0.2 = 0.3 of the base price, and a visitor 1.2. A guild's seal costs 0.105, a half cent.
+    terms = tuples(rules, "tariff_rule_id", "operation_type", "client_segment", "rate", "fixed_fee", "min_fee", "max_fee")
+    assert [(*row[:3], *map(float, row[3:])) for row in terms] == [
+        ("TR_00001", "assay", "guild", 0.009, 0.33, 3.5, 45),
+        ("TR_00002", "assay", "visitor", 0.036, 1.32, 14, 180),
+        ("TR_00003", "seal", "guild", 0, 0.11, 0, 0),
+        ("TR_00004", "seal", "visitor", 0, 0.42, 0, 0),
+    ]
+
+    cases = {
+        "floor": ("guild", "100", "3.50"),  # 0.90 + 0.33
+        "between": ("guild", "1000", "9.33"),
+        "half cent": ("guild", "1005", "9.38"),  # 9.045 + 0.33
+        "cap": ("visitor", "5000", "180.00"),  # 180 + 1.32
+    }
+    shared = {"product_type": "vault", "operation_type": "assay", "channel": "courier", "operation_date": WINTER[1]}
+    rows = (operation(name, client_segment=case[0], amount=case[1], **shared) for name, case in cases.items())
+    priced = PriceList(rules).price(frame(spark, OPERATIONS, *rows))
+    assert dict(tuples(priced, "operation_id", "expected_fee")) == {name: Decimal(case[2]) for name, case in cases.items()}
+
+
+@pytest.mark.parametrize(
+    ("multipliers", "base", "expected"),
+    [
+        (("250", "200", "200"), ("0.00000123", "-1.07"), ("12.3", "-10700000")),
+        (("99999999999999", "1000", "0.0001"), ("0.00000001", "0.05"), ("99999.99999999900", "499999999999.995")),
+        (("99999999999999", "99999999999999", "0"), ("9999999999", "9999999999999999"), ("0", "0")),
+        (("0.0001", "0.0001", "4999.9999"), ("0.0001", "100.01"), ("0", "0.01")),
+    ],
+)
+def test_extreme_factors_are_exact_and_rounded_once(spark, multipliers, base, expected):
+    factors = list(zip(("guild", "courier", "winter"), ("segment", "channel", "period"), multipliers))
+    rules = expanded(spark, [("assay", ["courier"], "rate_min_max", *base, "0", "0")], factors)
+    rounded = (Decimal(value).quantize(Decimal(unit), "ROUND_HALF_UP") for value, unit in zip(expected, ("1e-8", "0.01")))
+    assert tuples(rules, "rate", "fixed_fee") == [tuple(rounded)]
