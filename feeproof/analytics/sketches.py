@@ -11,8 +11,8 @@ from feeproof.operators.summaries import deviations
 # 2^14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# Ranks are certain to within 1/10,000 of a group.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is exact up to as many rows, and beyond that to about 1/10,000 of a group in rank.
+QUANTILE_SKETCH_SIZE = 2**15
 
 # With this many counters, no frequency is off by more than a thousandth of the group.
 TRACKED_CUSTOMERS = 4096
@@ -44,13 +44,17 @@ def affected_customers(sketches: DataFrame, months: int = 12) -> DataFrame:
 
 
 def deviation_quantiles(control: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of the money at stake, per product and verdict."""
-    quantiles = f"percentile_approx(priority_amount, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS quantiles"
+    """The median, 90th and 99th percentile of the money at stake, per product and verdict.
+
+    The sketch holds whole cents, not doubles, so each estimate is an amount that occurs, however many digits it has.
+    """
+    sketch = f"kll_sketch_agg_bigint(bigint(priority_amount * 100), {QUANTILE_SKETCH_SIZE}) AS cents"
+    quantile = "CAST(kll_sketch_get_quantile_bigint(cents, 0.{0}D) * 0.01BD AS DECIMAL(18, 2)) AS p{0}"
     return (
         deviations(control)
         .groupBy("product_type", "control_status")
-        .agg(F.expr("count(*) AS deviations"), F.expr(quantiles))
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+        .agg(F.expr("count(*) AS deviations"), F.expr(sketch))
+        .selectExpr("* EXCEPT (cents)", *map(quantile.format, (50, 90, 99)))
     )
 
 
