@@ -166,18 +166,22 @@ def case_files(matched: DataFrame, customers: DataFrame, adjustments: DataFrame,
         )
     )
     # Lists are gathered only for operations that have a case, so nothing is collected that the result does not hold.
+    with_case = cases.select("operation_id")
     adjusted = (
-        adjustments.join(cases, "operation_id", "left_semi")
+        lookup(adjustments, with_case, ["operation_id"], "left_semi", spread_by="adjustment_id")
         .groupBy("operation_id")
         .agg(
-            F.expr("sort_array(collect_list(struct(adjustment_date, adjustment_id))) AS adjustments"),
+            F.expr("sort_array(collect_list(struct(adjustment_date, adjustment_id))).adjustment_id AS adjustment_ids"),
             F.expr("sum(adjustment_amount) AS adjusted_total"),
         )
     )
     reviewed = (
-        incidents.join(cases, "operation_id", "left_semi")
+        lookup(incidents, with_case, ["operation_id"], "left_semi", spread_by="case_id")
         .groupBy("operation_id")
-        .agg(F.expr("sort_array(collect_list(struct(review_date, case_id, resolution_status))) AS reviews"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(review_date, case_id))).case_id AS case_ids"),
+            F.expr("max_by(resolution_status, struct(review_date, case_id)) AS resolution_status"),
+        )
     )
     return (
         lookup(cases, customers.select("customer_id", "risk_profile"), ["customer_id"])
@@ -189,9 +193,9 @@ def case_files(matched: DataFrame, customers: DataFrame, adjustments: DataFrame,
             "fee_diff",
             "risk_profile",
             "applied_tariff_rule_id",
-            F.expr("coalesce(adjustments.adjustment_id, array()) AS adjustment_ids"),
+            F.expr("coalesce(adjustment_ids, array()) AS adjustment_ids"),
             as_total("adjusted_total").alias("adjusted_total"),
-            F.expr("coalesce(reviews.case_id, array()) AS case_ids"),
-            F.expr("element_at(reviews, -1).resolution_status AS resolution_status"),
+            F.expr("coalesce(case_ids, array()) AS case_ids"),
+            "resolution_status",
         )
     )
