@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+import os
 from array import array
 from collections.abc import Sequence
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from feeproof.llm.arrays import bytes_of, offsets_of
+from feeproof.llm.arrays import binaries, bytes_of, offsets_of
 from feeproof.llm.words import Words
 
 # What a worker remembers: at most so many words of at most so many characters, about 150 MB.
@@ -22,13 +24,16 @@ CACHED_WORD_CHARS = 32
 STRINGS_PER_CALL = 256
 
 # Steps of a tokenizer that treat each word alike wherever it stands, and those that drop the white space between.
+LOWERCASE = {"type": "Lowercase"}
 WORD_LOCAL_STEPS = (
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "StripAccents")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    LOWERCASE,
 )
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# These also end a word at a full stop or a comma.
 SPACE_DROPPING_STEPS = (
-    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+    *({"type": name} for name in ("Whitespace", "BertPreTokenizer")),
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
 
@@ -44,46 +49,90 @@ class Encoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.by_word = _drops_white_space(json.loads(tokenizer.to_str()))
+        description = json.loads(tokenizer.to_str())
+        self.by_word = _drops_white_space(description)
+        self._ignores_case = LOWERCASE in _normalizers(description)
+        suffix = description["model"].get("end_of_word_suffix")
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._ends_word[[n for token, n in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         # A worker keeps its copy of a broadcast value from task to task, and so the words that it has put there.
         self._cache = spark.sparkContext.broadcast({})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets between which those of each text lie."""
+        # A task has one core, on which the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if not self.by_word:
-            data, offsets = bytes_of(pa.array(self._ids(texts.to_pylist()), pa.large_binary()))
+            data, offsets = bytes_of(pa.array(self._each(texts.to_pylist()), pa.large_binary()))
             return data.view("<u4"), offsets // 4
-        words = Words(texts)
-        data, offsets = bytes_of(self._remembered(words.vocabulary.to_numpy(zero_copy_only=False)).take(words.codes))
+        words = Words(_with_stops_apart(texts))
+        data, offsets = bytes_of(self._remembered(words.vocabulary).take(words.codes))
         return data.view("<u4"), offsets[offsets_of(words.lengths)] // 4
 
-    def _remembered(self, words: np.ndarray) -> pa.Array:
-        cache = self._cache.value
-        ids = list(map(cache.get, words))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        for place, found in zip(missing, self._ids(words[missing].tolist())):
-            ids[place] = found
-        short = ((words[place], ids[place]) for place in missing if len(words[place]) <= CACHED_WORD_CHARS)
+    def _remembered(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each word, from memory if they are there."""
+        is_plain = pc.utf8_is_alpha(vocabulary)
+        if self._ignores_case:
+            vocabulary = pc.if_else(is_plain, pc.ascii_lower(vocabulary), vocabulary)
+        cache, words = self._cache.value, vocabulary.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(cache.get, words)), pa.large_binary())
+
+        is_missing, is_plain = (mask.to_numpy(zero_copy_only=False) for mask in (known.is_null(), is_plain))
+        plain, other = np.flatnonzero(is_missing & is_plain), np.flatnonzero(is_missing & ~is_plain)
+        found = [*self._together(words[plain].tolist()), *self._each(words[other].tolist())]
+        missing = np.concatenate([plain, other])
+        short = (pair for pair in zip(words[missing], found) if len(pair[0]) <= CACHED_WORD_CHARS)
         cache.update(islice(short, CACHED_WORDS - len(cache)))
         # A full memory that fails most words was filled from another kind of text.
         if len(cache) == CACHED_WORDS and 2 * len(missing) > len(words):
             cache.clear()
-        return pa.array(ids, pa.large_binary())
 
-    def _ids(self, strings: Sequence[str]) -> list[bytes]:
+        places = np.arange(len(words))
+        places[missing] = len(words) + np.arange(len(missing))
+        return pa.concat_arrays([known, pa.array(found, pa.large_binary())]).take(places)
+
+    def _each(self, strings: Sequence[str]) -> list[bytes]:
         encode = self._tokenizer.value.encode_batch_fast
-        calls = (strings[start : start + STRINGS_PER_CALL] for start in range(0, len(strings), STRINGS_PER_CALL))
-        return [array("I", one.ids).tobytes() for some in calls for one in encode(some, add_special_tokens=False)]
+        encodings = (one for some in _calls(strings) for one in encode(some, add_special_tokens=False))
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _together(self, words: Sequence[str]) -> list[bytes]:
+        """Encode words of letters many to a string, which is quicker, where the ids show where each of them ends."""
+        if not self._ends_word.any():
+            return self._each(words)
+        found = []
+        for some in _calls(words):
+            (ids,) = self._each([" ".join(some)])
+            ends = (4 * np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) + 4).tolist()
+            found += [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(some) else self._each(some)
+        return found
+
+
+def _calls(strings: Sequence[str]) -> list[Sequence[str]]:
+    return [strings[start : start + STRINGS_PER_CALL] for start in range(0, len(strings), STRINGS_PER_CALL)]
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a-z and a following full stop or comma, so that there are fewer distinct words."""
+    data, offsets = bytes_of(texts)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    return binaries(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets)).view(pa.string())
+
+
+def _normalizers(description: dict) -> list[dict]:
+    normalizer = description["normalizer"]
+    return normalizer.get("normalizers", [normalizer]) if normalizer else []
 
 
 def _drops_white_space(description: dict) -> bool:
     """Whether a tokenizer is made only of steps under which words can be encoded one by one."""
-    normalizer, splitter = description["normalizer"], description["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    splitter = description["pre_tokenizer"] or {}
+    added = [token["content"] for token in description["added_tokens"]]
     return (
-        all(step in WORD_LOCAL_STEPS for step in normalizers)
+        all(step in WORD_LOCAL_STEPS for step in _normalizers(description))
         and next(iter(splitter.get("pretokenizers", [splitter])), None) in SPACE_DROPPING_STEPS
-        and not any(character.isspace() for token in description["added_tokens"] for character in token["content"])
+        and not any(token.isalpha() or any(mark.isspace() or mark in ".," for mark in token) for token in added)
         and not description["model"].get("dropout")
     )
