@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feeproof.functions.classification import ONE_CENT
 from feeproof.functions.pricing import CONVENTION_CHOICES, STANDARD, Convention
-from feeproof.jobs import export, full_run, incremental, load, mart, reports
+from feeproof.jobs import export, full_run, incremental, intake, load, mart, reports
 from feeproof.operators.summaries import DEFAULT_TOP_N
 from feeproof.operators.tariffs import PriceList
 from feeproof.plans.registry import QUERIES
@@ -27,6 +27,7 @@ from feeproof.schemas import (
 )
 from feeproof.session import build_session
 from feeproof.sources import catalog
+from feeproof.sources.csv_files import CsvStyle
 from feeproof.sources.database import DEFAULT_CONNECTIONS, PASSWORD_VARIABLE, Database
 from feeproof.sources.monthly_tables import replace_monthly_table
 from feeproof.sources.parquet import publish, read_parquet
@@ -70,6 +71,10 @@ OPTIONS = {
     "--raw": {"default": catalog.RAW, "help": "namespace of the raw tables"},
     "--mart": {"default": catalog.MART, "help": "namespace of the mart"},
     "--buckets": {"type": int, "help": "bucket new raw tables by operation id, so that they join without a shuffle"},
+    "--recreate": {"action": "store_true", "help": "create the tables anew; the old ones stay under a dated name"},
+    "--date-format": {"help": "a pattern such as dd.MM.yyyy in which dates may come besides YYYY-MM-DD"},
+    "--single-line": {"action": "store_true", "help": "no value holds a line break, so large files can be split"},
+    "--plain-files": {"action": "store_true", "help": "write the five small reports as single files, not folders"},
     "--table": {"default": reports.DEFAULT_CONTROL_TABLE, "help": "name of the control table"},
     "--top-n": {"type": int, "default": DEFAULT_TOP_N, "help": "number of top cases"},
     "--tolerance": {"type": Decimal, "default": ONE_CENT, "help": "largest difference that still counts as a match"},
@@ -79,7 +84,6 @@ OPTIONS = {
     "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "parallel database connections"},
     "--run-id": {"required": True, "help": "name of the run; give the same one to resume it"},
     "--stop-after": {"choices": full_run.STAGES, "default": full_run.STAGES[-1], "help": "last stage to run"},
-    "--reset": {"action": "store_true", "help": "first copy the raw operations again, as after a full load"},
     "--interval": {"help": "time between batches, such as '5 minutes'; without it, catch up and stop"},
     "job": {"choices": [*PRICING_STREAMS, *OTHER_STREAMS]},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the names that `feeproof queries` lists"},
@@ -88,39 +92,43 @@ OPTIONS = {
 
 def reconcile_csv(spark: SparkSession, args: Namespace) -> None:
     """Reconcile CSV files and write the six reports."""
-    reports.reports_from_csv(spark, args.input_dir, args.output_dir, **_control_options(args))
+    reports.reports_from_csv(spark, args.input_dir, args.output_dir, **_control_options(args), **_file_options(args))
     _preview(spark, args.output_dir)
+    for table, column, count in reports.unreadable_values(spark, args.input_dir, _style(args)).collect():
+        print(f"Unreadable values in {table}.{column}, taken as missing: {count}", file=sys.stderr)
 
 
 def report_from_mart(spark: SparkSession, args: Namespace) -> None:
     """Write the six reports from the mart's control table."""
-    reports.reports_from_table(spark, args.output_dir, args.table, args.top_n)
+    reports.reports_from_table(spark, args.output_dir, args.table, args.top_n, args.plain_files)
     _preview(spark, args.output_dir)
 
 
 def report_from_database(spark: SparkSession, args: Namespace) -> None:
     """Write the six reports from a control table in a relational database."""
     database = Database(args.url, args.user, connections=args.connections)
-    reports.reports_from_database(spark, database, args.output_dir, args.table, args.top_n)
+    reports.reports_from_database(spark, database, args.output_dir, args.table, args.top_n, args.plain_files)
     _preview(spark, args.output_dir)
 
 
 def load_tables(spark: SparkSession, args: Namespace) -> None:
     """Replace the six raw tables with CSV files, if all of those are valid."""
-    load.create_raw_tables(spark, args.raw, args.mart, args.buckets)
-    load.load_raw_tables(spark, args.input_dir, args.raw, args.mart)
+    load.load_raw_tables(spark, args.input_dir, args.raw, args.mart, _style(args), args.buckets, args.recreate)
     load.control_totals(spark, args.raw).show(truncate=False)
 
 
 def build_mart(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the mart from the raw tables."""
+    """Rebuild the mart from the raw tables and the lines delivered since they were loaded."""
+    for name in mart.MART_TABLES if args.recreate else ():
+        catalog.set_aside(spark, f"{args.mart}.{name}")
     mart.build_mart(spark, args.raw, args.mart, **_control_options(args))
 
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Load, build the mart and write the reports, resuming where the same run stopped."""
     places = args.input_dir, args.output_dir, args.raw, args.mart
-    stages = full_run.run_all(spark, args.run_id, *places, **_control_options(args), stop_after=args.stop_after)
+    options = {**_control_options(args), **_file_options(args)}
+    stages = full_run.run_all(spark, args.run_id, *places, **options, stop_after=args.stop_after)
     print(f"Stages run: {', '.join(stages) or 'none'}")
 
 
@@ -131,10 +139,12 @@ def export_tables(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_operations(spark: SparkSession, args: Namespace) -> None:
-    """Merge operation_feed.parquet into a monthly copy of the raw operations."""
+    """Merge operation_feed.parquet into a monthly copy of the current operations, made anew after each load."""
     table = f"{args.raw}.{CURRENT_OPERATIONS}"
-    if args.reset or not spark.catalog.tableExists(table):
-        replace_monthly_table(_raw_table(spark, args, OPERATIONS), table)
+    generation = catalog.generation(spark, f"{args.raw}.{OPERATIONS.name}")
+    if not spark.catalog.tableExists(table) or catalog.generation(spark, table) != generation:
+        replace_monthly_table(intake.current_table(spark, args.raw, OPERATION_FEED), table)
+        catalog.set_generation(spark, table, generation)
     changes = incremental.merge_operations(spark, read_parquet(spark, args.input_dir, OPERATION_FEED), table, args.raw)
     print(f"Rows changed in {table}: {changes.count()}")
 
@@ -179,15 +189,17 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 FOLDERS = ("--input-dir", "--output-dir")
 NAMESPACES = ("--raw", "--mart")
 CONTROL_OPTIONS = ("--top-n", "--tolerance", *CONVENTION_OPTIONS)
+CSV_INPUT = ("--date-format", "--single-line")
+REPORT_OPTIONS = ("--output-dir", "--table", "--top-n", "--plain-files")
 COMMANDS = {
-    "reconcile": (reconcile_csv, *FOLDERS, *CONTROL_OPTIONS),
-    "load": (load_tables, "--input-dir", *NAMESPACES, "--buckets"),
-    "mart": (build_mart, *NAMESPACES, *CONTROL_OPTIONS),
-    "report": (report_from_mart, "--output-dir", "--table", "--top-n"),
-    "report-database": (report_from_database, "--output-dir", "--url", "--user", "--connections", "--table", "--top-n"),
-    "run": (run_all, "--run-id", *FOLDERS, *NAMESPACES, *CONTROL_OPTIONS, "--stop-after"),
+    "reconcile": (reconcile_csv, *FOLDERS, *CONTROL_OPTIONS, *CSV_INPUT, "--plain-files"),
+    "load": (load_tables, "--input-dir", *NAMESPACES, *CSV_INPUT, "--buckets", "--recreate"),
+    "mart": (build_mart, *NAMESPACES, *CONTROL_OPTIONS, "--recreate"),
+    "report": (report_from_mart, *REPORT_OPTIONS),
+    "report-database": (report_from_database, *REPORT_OPTIONS, "--url", "--user", "--connections"),
+    "run": (run_all, "--run-id", *FOLDERS, *NAMESPACES, *CONTROL_OPTIONS, *CSV_INPUT, "--plain-files", "--stop-after"),
     "export": (export_tables, "--output-dir", "--raw"),
-    "merge": (merge_operations, "--input-dir", "--raw", "--reset"),
+    "merge": (merge_operations, "--input-dir", "--raw"),
     "history": (update_history, "--input-dir", *NAMESPACES),
     "refresh": (refresh_mart, "--input-dir", *NAMESPACES, *CONTROL_OPTIONS),
     "restate": (restate_tariffs, "--input-dir", *NAMESPACES, *CONTROL_OPTIONS),
@@ -236,6 +248,14 @@ def _control_options(args: Namespace) -> dict[str, object]:
     return {"top_n": args.top_n, "tolerance": args.tolerance, "convention": _convention(args)}
 
 
+def _style(args: Namespace) -> CsvStyle:
+    return CsvStyle(args.date_format, args.single_line)
+
+
+def _file_options(args: Namespace) -> dict[str, object]:
+    return {"style": _style(args), "plain_files": args.plain_files}
+
+
 def _raw_table(spark: SparkSession, args: Namespace, table: Table) -> DataFrame:
     return spark.table(f"{args.raw}.{table.name}")
 

@@ -10,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType
 
-_DIGITS = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
+WHOLE_NUMERAL = r"[+-]?[0-9]++"
+DECIMAL_NUMERAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 
 DATE_PATTERN = r"^ *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
-INTEGER_PATTERN = r"^ *+[+-]?[0-9]++ *+\z"
-DECIMAL_PATTERN = rf"^ *+{_DIGITS} *+\z"
-SCIENTIFIC_PATTERN = rf"^ *+{_DIGITS}[eE][+-]?[0-9]++ *+\z"
+INTEGER_PATTERN = rf"^ *+{WHOLE_NUMERAL} *+\z"
+DECIMAL_PATTERN = rf"^ *+{DECIMAL_NUMERAL} *+\z"
+SCIENTIFIC_PATTERN = rf"^ *+{DECIMAL_NUMERAL}[eE][+-]?[0-9]++ *+\z"
 
 
 def blank_as_null(column: str) -> Column:

@@ -14,6 +14,7 @@ from feeproof.jobs.reports import reports_from_table
 from feeproof.operators.summaries import DEFAULT_TOP_N
 from feeproof.schemas import CONTROL
 from feeproof.sources import catalog
+from feeproof.sources.csv_files import STRICT, CsvStyle
 
 STAGES = ("load", "control_table", "summaries", "reports")
 PROGRESS = "run_progress"
@@ -30,35 +31,41 @@ def run_all(
     tolerance: Decimal = ONE_CENT,
     convention: Convention = STANDARD,
     stop_after: str = STAGES[-1],
+    style: CsvStyle = STRICT,
+    plain_files: bool = False,
 ) -> list[str]:
     """Run the stages through `stop_after` that run `run_id` has not finished yet, and return their names.
 
     Each stage replaces its outputs whole, so one that was cut short is simply run again. Only the latest run can be
-    resumed: any other id starts from the load, because the tables no longer hold that run's data.
+    resumed: any other id starts from the load, because the tables no longer hold that run's data. Resuming with
+    other arguments is refused, since the finished stages would not reflect them.
     """
     if stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {STAGES}")
     actions = {
-        "load": lambda: load_raw_tables(spark, input_dir, raw, mart),
+        "load": lambda: load_raw_tables(spark, input_dir, raw, mart, style),
         "control_table": lambda: store_control_table(spark, raw, mart, tolerance, convention),
         "summaries": lambda: store_summaries(spark, mart, top_n),
-        "reports": lambda: reports_from_table(spark, output_dir, f"{mart}.{CONTROL.name}", top_n),
+        "reports": lambda: reports_from_table(spark, output_dir, f"{mart}.{CONTROL.name}", top_n, plain_files),
     }
 
     catalog.create_namespace(spark, raw)
     progress = f"{raw}.{PROGRESS}"
     last = spark.table(progress).first() if spark.catalog.tableExists(progress) else None
     finished = last.finished_stages if last and last.run_id == run_id else 0
+    arguments = repr((str(input_dir), str(output_dir), mart, top_n, str(tolerance), convention, style, plain_files))
+    if finished and last.arguments != arguments:
+        raise ValueError(f"Run {run_id!r} was started with other arguments, {last.arguments}; choose a new run id")
     if last and last.run_id != run_id:
-        _record(spark, progress, run_id, 0)
+        _record(spark, progress, run_id, arguments, 0)
 
     pending = list(STAGES[finished : STAGES.index(stop_after) + 1])
     for stage in pending:
         actions[stage]()
-        _record(spark, progress, run_id, STAGES.index(stage) + 1)
+        _record(spark, progress, run_id, arguments, STAGES.index(stage) + 1)
     return pending
 
 
-def _record(spark: SparkSession, progress: str, run_id: str, finished_stages: int) -> None:
-    row = spark.sql("SELECT ? AS run_id, ? AS finished_stages", [run_id, finished_stages])
+def _record(spark: SparkSession, progress: str, run_id: str, arguments: str, finished_stages: int) -> None:
+    row = spark.sql("SELECT ? AS run_id, ? AS arguments, ? AS finished_stages", [run_id, arguments, finished_stages])
     catalog.replace_table(row, progress)

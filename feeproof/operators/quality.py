@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from feeproof.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, SCIENTIFIC_PATTERN, parse
+from feeproof.functions.parsing import DECIMAL_NUMERAL, WHOLE_NUMERAL, parse
 from feeproof.operators.joins import lookup
 from feeproof.operators.stacking import stack
 from feeproof.schemas import ADJUSTMENTS, CHARGES, CUSTOMERS, INCIDENTS, OPERATIONS, TARIFF_RULES, Feed, Table
@@ -37,6 +37,16 @@ def key_violations(rows: DataFrame, table: Table) -> DataFrame:
     return counts.where("occurrences > 1 OR key_value IS NULL")
 
 
+def unreadable_counts(text: DataFrame, table: Table) -> DataFrame:
+    """For each column of a table that `text` has, the values that are not empty and yet cannot be read."""
+
+    def count(field: StructField) -> Column:
+        is_unreadable = (F.col(field.name) != "") & parse(field.name, field.dataType).isNull()
+        return F.struct(F.lit(field.name).alias("column_name"), F.count_if(is_unreadable).alias("unreadable"))
+
+    return text.select(F.inline(F.array(*(count(field) for field in table.schema if field.name in text.columns))))
+
+
 def load_faults(text: DataFrame, table: Table) -> DataFrame:
     """For each column of a table given as text, in one pass: its missing, unreadable and repeated values."""
 
@@ -116,9 +126,9 @@ def column_kinds(text: DataFrame) -> DataFrame:
 
 
 def _kind_bit(value: str) -> str:
-    """1 for a whole number, 2 for another number, 4 for a date, 8 for other text and null for no value."""
-    return f"""
-        CASE WHEN {value} RLIKE r'{INTEGER_PATTERN}' THEN 1
-             WHEN {value} RLIKE r'{DECIMAL_PATTERN}' OR {value} RLIKE r'{SCIENTIFIC_PATTERN}' THEN 2
+    """1 for a plain whole numeral, 2 for a decimal one, 4 for a date, 8 for other text and null for no value."""
+    return rf"""
+        CASE WHEN {value} RLIKE r'^{WHOLE_NUMERAL}\z' THEN 1
+             WHEN {value} RLIKE r'^{DECIMAL_NUMERAL}\z' THEN 2
              WHEN {value} LIKE '____-__-__' AND string(try_cast({value} AS DATE)) = {value} THEN 4
              WHEN {value} != '' THEN 8 END"""

@@ -59,10 +59,11 @@ def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the six tables, and return the column statistics that the catalog then keeps with them."""
+    """Store the six tables, and return the statistics that the catalog then keeps of each given column."""
     raw = scratch_namespace(spark, "raw")
     load.store_tables(spark, Dataset(spark, data_dir).read_all(RAW_TABLES), raw)
-    return stack(run_together(spark, (partial(read_statistics, spark, f"{raw}.{table.name}") for table in RAW_TABLES)))
+    found = run_together(spark, (partial(read_statistics, spark, f"{raw}.{table.name}") for table in RAW_TABLES))
+    return stack(rows.where(F.col("column_name").isin(table.columns)) for table, rows in zip(RAW_TABLES, found))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from feeproof.schemas import (
 )
 
 DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMERAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+NUMBER = f"{NUMERAL}([eE][+-]?[0-9]+)?"
 
 
 def union(statements: Iterable[str]) -> str:
@@ -80,7 +81,7 @@ def _broken_link(table: str, key: str, column: str, target: str, target_key: str
 def _kind(table: Table, position: int, column: str) -> str:
     return f"""SELECT '{table.name}' AS table_name, '{column}' AS column_name, {position} AS position,
                       CASE WHEN bool_and(regexp_full_match(text, '[+-]?[0-9]+')) THEN 'integer'
-                           WHEN bool_and(regexp_full_match(text, '{NUMBER}')) THEN 'number'
+                           WHEN bool_and(regexp_full_match(text, '{NUMERAL}')) THEN 'number'
                            WHEN bool_and(regexp_full_match(text, '{DAY}') AND try_cast(text AS DATE) IS NOT NULL)
                                THEN 'date'
                            ELSE 'text' END AS kind,

@@ -109,6 +109,12 @@ OPERATIONS = Table(
     ),
 )
 
+# The operations as the raw namespace holds them. Some core systems append the rule that they expect to each one.
+EXPECTED_RULE = "expected_tariff_rule_id"
+RAW_OPERATIONS = Table(
+    OPERATIONS.name, StructType([*OPERATIONS.schema, StructField(EXPECTED_RULE, TEXT)]), optional=(EXPECTED_RULE,)
+)
+
 CHARGES = Table(
     "actual_charges",
     _schema(

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from feeproof.sources.scratch import new_folder
@@ -15,6 +18,10 @@ from feeproof.sources.scratch import new_folder
 RAW = "raw"
 MART = "mart"
 
+GENERATION = "feeproof.generation"
+# Under this option an overwrite replaces only the partitions that it writes, and only once all of them are written.
+BY_PARTITION = "OPTIONS (partitionOverwriteMode 'dynamic')"
+
 STATISTICS_SCHEMA = pa.schema(
     {
         "table_name": pa.string(),
@@ -74,10 +81,34 @@ def replace_table(rows: DataFrame, name: str) -> None:
     (rows.repartition(int(buckets), "operation_id") if buckets else rows).write.insertInto(name, overwrite=True)
 
 
-def append_new(rows: DataFrame, name: str, key: str) -> None:
-    """Append the rows whose `key` the table does not hold yet."""
+def append_new(rows: DataFrame, name: str, keys: Sequence[str]) -> None:
+    """Append, once each, the rows whose `keys`, which are numbers, the table does not hold yet.
+
+    Only stored rows within the range of the new keys are compared, and Parquet skips the others unread.
+    """
     prepare_table(rows, name)
-    rows.join(rows.sparkSession.table(name), key, "left_anti").selectExpr(*rows.columns).write.insertInto(name)
+    stored = rows.sparkSession.table(name)
+    for key, (lowest, highest) in zip(keys, rows.selectExpr(*(f"array(min({k}), max({k}))" for k in keys)).first()):
+        stored = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    rows.distinct().join(stored, list(keys), "left_anti").selectExpr(*rows.columns).write.insertInto(name)
+
+
+def set_aside(spark: SparkSession, name: str) -> None:
+    """Free a table's name, if it is taken, so that it can be created anew. The old table stays, under a dated name."""
+    if spark.catalog.tableExists(checked_name(name)):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_until_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}")
+
+
+def generation(spark: SparkSession, name: str) -> int:
+    """The number of the full load that a table's rows come from; 0 if it has none."""
+    if not spark.catalog.tableExists(checked_name(name)):
+        return 0
+    return int(dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(GENERATION, 0))
+
+
+def set_generation(spark: SparkSession, name: str, number: int) -> None:
+    """Note with a table the number of the full load that its rows come from."""
+    spark.sql(f"ALTER TABLE {checked_name(name)} SET TBLPROPERTIES ('{GENERATION}' = '{int(number)}')")
 
 
 def refresh_statistics(spark: SparkSession, name: str) -> None:

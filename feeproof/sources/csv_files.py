@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from feeproof.sources.files import exists
+from feeproof.schemas import DATE, Table
+from feeproof.sources.files import child_names, copy_file, exists
+from feeproof.sources.scratch import new_folder
 
 DIALECT = {"header": True, "escape": '"'}
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -23,6 +26,29 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 MAX_PLAIN_SCALE = 6
 
 
+@dataclass(frozen=True)
+class CsvStyle:
+    """How input files differ from those that the library writes.
+
+    date_format: a Spark datetime pattern, such as 'dd.MM.yyyy', in which dates may come besides YYYY-MM-DD.
+    single_line: a promise that no value holds a line break, which lets many tasks share one large file.
+    """
+
+    date_format: str | None = None
+    single_line: bool = False
+
+    def read(self, spark: SparkSession, path: str, table: Table, by_position: bool = False) -> DataFrame:
+        """Read a table or its feed as text, with the dates in `date_format` rewritten as YYYY-MM-DD."""
+        text = read_text(spark, path, table.columns if by_position else None, self.single_line)
+        dates = [field.name for field in table.schema if field.dataType == DATE and field.name in text.columns]
+        for name in dates if self.date_format else ():
+            text = text.withColumn(name, F.coalesce(F.try_to_date(F.trim(name), self.date_format).cast("string"), name))
+        return text
+
+
+STRICT = CsvStyle()
+
+
 def csv_path(folder: str, name: str) -> str:
     """Where the table or report `name` lies in a folder of CSV files."""
     return f"{folder}/{name}.csv"
@@ -44,16 +70,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Write a few rows, in their order, as one plain file. An earlier file is replaced, but a folder is refused."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "csv")
+    write_csv(rows.coalesce(1), folder)
+    (part,) = (name for name in child_names(spark, folder) if name.startswith("part-"))
+    copy_file(spark, f"{folder}/{part}", path)
+
+
 def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read columns by position into `schema`. A bad value or a record of another width fails the read."""
     return _reader(spark, path).csv(path, schema=schema)
 
 
-def read_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_text(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, single_line: bool = False
+) -> DataFrame:
     """Read every column as text: by position under the names in `columns`, or else under the header's names."""
+    reader = _reader(spark, path).option("multiLine", not single_line)
     if columns is None:
-        return _reader(spark, path).csv(path, enforceSchema=False)
-    return read_typed(spark, path, StructType([StructField(name, StringType()) for name in columns]))
+        return reader.csv(path, enforceSchema=False)
+    return reader.csv(path, schema=StructType([StructField(name, StringType()) for name in columns]))
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -19,6 +19,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Make `target` a file with the contents of `source`. If it is a folder, it is left as it is."""
+    (source_system, source_path), (target_system, target_path) = locate(spark, source), locate(spark, target)
+    if target_system.isDirectory(target_path):
+        raise ValueError(f"{target} is a folder and cannot become a file; it was left as it is")
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(source_system, source_path, target_system, target_path, False, target_system.getConf())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority under which Spark would open it."""
     file_system, location = locate(spark, path)

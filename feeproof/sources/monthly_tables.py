@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
 
@@ -10,18 +12,36 @@ from pyspark.sql import functions as F
 
 from feeproof.functions.calendar import MONTH
 from feeproof.operators.joins import fits_broadcast
-from feeproof.sources.catalog import checked_name, prepare_table
+from feeproof.sources.catalog import BY_PARTITION, checked_name, prepare_table
 from feeproof.sources.scratch import spool
 
-LAYOUT = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (month)"
+LAYOUT = f"{BY_PARTITION} PARTITIONED BY (month)"
+# What Spark calls the partition of the rows without a date.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_monthly_table(rows: DataFrame, name: str) -> None:
-    """Make `rows` the whole contents of a table, with an added column for the `month` of the operation date."""
-    monthly = _by_month(rows)
+    """Make `rows` the whole contents of a table, with an added column for the `month` of the operation date.
+
+    The rows are not shuffled. They are written aside and take the place of the old ones only when all are there, so
+    a failure on the way leaves the table as it was.
+    """
+    spark, monthly = rows.sparkSession, rows.withColumn("month", F.expr(MONTH))
     prepare_table(monthly, name, LAYOUT)
-    rows.sparkSession.sql(f"TRUNCATE TABLE {name}")
-    monthly.write.insertInto(name)
+    _require_layout(spark, name)
+    before = month_versions(spark, name)
+    monthly.write.insertInto(name, overwrite=True)
+    for month, _ in before.items() & month_versions(spark, name).items() if before else ():
+        _drop_month(spark, name, month)
+
+
+def month_versions(spark: SparkSession, name: str) -> dict[str, str]:
+    """For each stored month, a digest of the names of its files, which changes whenever the month is rewritten."""
+    digests = defaultdict(hashlib.sha256)
+    for path in sorted(spark.table(name).inputFiles()):
+        *_, folder, file_name = path.split("/")
+        digests[folder.removeprefix("month=")].update(file_name.encode())
+    return {month: digest.hexdigest() for month, digest in digests.items()}
 
 
 def stored_months(spark: SparkSession, name: str) -> Column:
@@ -42,10 +62,7 @@ def apply_changes(revised: DataFrame, name: str) -> DataFrame:
     Returns those of its rows that were changes.
     """
     spark = revised.sparkSession
-    # In any other table, writing some months would wipe out all the rest.
-    if "'partitionoverwritemode' = 'dynamic'" not in _definition(spark, name).lower():
-        raise ValueError(f"{name} was not created as a monthly table; it was left as it is")
-
+    _require_layout(spark, name)
     columns = [column for column in revised.columns if column != "before"]
     changes = spool(revised.where(f"NOT (before <=> struct({', '.join(columns)}))"), "changes")
     moves = changes.selectExpr("trunc(before.operation_date, 'month')", MONTH).distinct().collect()
@@ -59,7 +76,7 @@ def apply_changes(revised: DataFrame, name: str) -> DataFrame:
     months.write.insertInto(name, overwrite=True)
     # A dynamic overwrite leaves alone the months for which it writes no rows.
     for month in left - {row.month for row in still_filled}:
-        spark.sql(f"ALTER TABLE {name} DROP PARTITION (month = '{month}')")
+        _drop_month(spark, name, month)
     return changes
 
 
@@ -78,5 +95,12 @@ def _by_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.expr(MONTH)).hint("rebalance", "month")
 
 
-def _definition(spark: SparkSession, name: str) -> str:
-    return spark.sql(f"SHOW CREATE TABLE {checked_name(name)}").collect()[0][0]
+def _require_layout(spark: SparkSession, name: str) -> None:
+    """In any other table, writing some months would wipe out all the rest."""
+    definition = spark.sql(f"SHOW CREATE TABLE {checked_name(name)}").collect()[0][0]
+    if "'partitionoverwritemode' = 'dynamic'" not in definition.lower():
+        raise ValueError(f"{name} was not created as a monthly table; it was left as it is")
+
+
+def _drop_month(spark: SparkSession, name: str, month: date | str) -> None:
+    spark.sql(f"ALTER TABLE {name} DROP PARTITION (month = '{month}')")

@@ -10,6 +10,7 @@ from feeproof import cli, reconcile
 from feeproof.jobs import full_run, load, reports
 from feeproof.jobs.mart import SUMMARIES, TOP_CASES
 from feeproof.schemas import CHARGES, CONTROL, OPERATIONS, RAW_TABLES, TARIFF_RULES
+from feeproof.sources.csv_files import CsvStyle
 from feeproof.sources.scratch import spool
 from tests.rows import charge, line, operation, rule, tuples
 from tests.sessions import configured, plan_of
@@ -111,6 +112,8 @@ def test_a_run_that_fails_midway_resumes_at_that_stage(spark, raw, mart, tmp_pat
         patch.setattr(full_run, "store_summaries", fail)
         full_run.run_all(spark, "monday", *places)
 
+    with pytest.raises(ValueError, match="other arguments"):
+        full_run.run_all(spark, "monday", *places, tolerance=Decimal(50))
     assert full_run.run_all(spark, "monday", *places) == ["summaries", "reports"]
     assert [row["potential_loss"] for row in report_rows(tmp_path / "out", CONTROL.name)] == ["40.00", "0.00"]
     assert full_run.run_all(spark, "monday", *places) == []
@@ -135,3 +138,47 @@ def test_the_command_line_names_bad_inputs(spark, tmp_path, capsys):
     write_inputs(tmp_path, actual_charges=[charge("a"), charge("a")])
     assert cli.main(command) == 1 and "repeated operation_id" in capsys.readouterr().err
     assert not (tmp_path / "out").exists()
+
+
+def test_other_date_formats_are_counted_unless_they_are_named(spark, tmp_path, capsys):
+    dotted = [operation("a", operation_date=" 01.02.2025"), operation("b"), operation("c", operation_date="30.02.2025")]
+    inputs = write_inputs(tmp_path / "in", operations=dotted)
+    command = ["reconcile", "--input-dir", inputs, "--output-dir", str(tmp_path)]
+    for options, unreadable in (([], 2), (["--date-format", "dd.MM.yyyy"], 1)):
+        assert cli.main([*command, *options]) == 0
+        assert f"operations.operation_date, taken as missing: {unreadable}" in capsys.readouterr().err
+    days = {row["operation_id"]: row["operation_date"] for row in report_rows(tmp_path, CONTROL.name)}
+    assert days == {"a": "2025-02-01", "b": "2025-02-01", "c": ""}
+
+
+def test_a_file_without_line_breaks_in_values_is_shared_by_many_tasks(spark, tmp_path):
+    write_inputs(tmp_path, operations=[operation(f'"{number}", é') for number in range(500)])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        whole, split = (
+            CsvStyle(single_line=choice).read(spark, str(tmp_path / "operations.csv"), OPERATIONS)
+            for choice in (False, True)
+        )
+        assert split.selectExpr("spark_partition_id()").distinct().count() > 3
+        assert tuples(split) == tuples(whole)
+
+
+def test_the_small_reports_can_be_plain_files(spark, tmp_path):
+    inputs, output = write_inputs(tmp_path / "in"), tmp_path / "out"
+    for tolerance, cases in ((Decimal(1), ["b"]), (Decimal(50), [])):
+        reports.reports_from_csv(spark, inputs, str(output), tolerance=tolerance, plain_files=True)
+        header, *rows = csv.reader((output / f"{TOP_CASES}.csv").read_text().splitlines())
+        assert header == CONTROL.columns and [row[0] for row in rows] == cases
+    assert all((output / f"{name}.csv").is_file() for name in SUMMARIES) and (output / f"{CONTROL.name}.csv").is_dir()
+    assert tuples(reports.read_report_in_order(spark, str(output), "fee_deviation_by_product"), "position") == [(1,)]
+
+
+def test_the_expected_rule_is_stored_and_tables_can_be_recreated(spark, raw, mart, tmp_path):
+    spark.range(3).write.saveAsTable(f"{raw}.operations")
+    write_inputs(tmp_path)
+    rows = [operation("a", expected_tariff_rule_id="r1"), operation("b")]
+    write_file(tmp_path / "operations.csv", [*OPERATIONS.columns, load.EXPECTED_RULE], rows)
+    command = ["load", "--input-dir", str(tmp_path), "--raw", raw, "--mart", mart]
+    assert cli.main(command) == 1 and cli.main([*command, "--recreate"]) == 0
+    assert tuples(spark.table(f"{raw}.operations"), "operation_id", load.EXPECTED_RULE) == [("a", "r1"), ("b", None)]
+    (old,) = spark.catalog.listTables(raw, "operations_until_*")
+    assert spark.table(f"{raw}.{old.name}").count() == 3

@@ -45,7 +45,9 @@ def test_a_missing_file_is_named(spark, tmp_path):
 def test_one_odd_value_widens_the_kind_of_a_column(spark, tmp_path):
     columns = {
         "whole": (["-1", "", "9" * 40], "integer"),
-        "unit.price": (["1", "2.50", "1e3"], "number"),
+        "unit.price": (["1", "2.50", "-.5"], "number"),
+        "code": (["12E3", "7", ""], "text"),
+        "padded": ([" 7 ", "7", ""], "text"),
         "day": (["2024-02-29", "", ""], "date"),
         "no day": (["2024-02-29", "2025-02-29", ""], "text"),
         "mixed": (["2024-02-29", "7", ""], "text"),
