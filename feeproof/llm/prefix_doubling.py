@@ -169,7 +169,8 @@ def _rank_pairs(blocks: DataFrame, exchange: Exchange, share: int, shares: int,
         if is_last:
             values = np.minimum.reduceat(age[order], edges[:-1])
         else:
-            values = bucket + exchange.buckets * np.cumsum(holders > 1)
+            # Passes and buckets take turns, so that no two give out the same rank.
+            values = share + shares * (bucket + exchange.buckets * np.cumsum(holders > 1))
         is_shared, value = np.empty(len(order), bool), np.empty(len(order), np.int64)
         is_shared[order], value[order] = np.repeat(holders > 1, holders), np.repeat(values, holders)
         yield exchange.send(block[is_shared], block[is_shared], name[is_shared], value[is_shared])
