@@ -158,7 +158,8 @@ def _likeness(one: str, other: str) -> float:
     """The mean, by bits set, of how well each filter of the smaller chain matches its best partner in the larger."""
     if one == other or not one or not other:
         return float(one == other)
-    chains = [np.frombuffer(base64.b64decode(text), "<u8").reshape(-1, FILTER_BITS // 64) for text in sorted([one, other])]
+    decoded = map(base64.b64decode, sorted([one, other]))
+    chains = [np.frombuffer(data, "<u8").reshape(-1, FILTER_BITS // 64) for data in decoded]
     weighed = [(chain, np.bitwise_count(chain).sum(axis=1, dtype=float)) for chain in chains]
     (small, small_bits), (large, large_bits) = sorted(weighed, key=lambda chain: chain[1].sum())
     total = 0.0

@@ -116,7 +116,8 @@ class _GroupJoin:
             grouped.groupBy("group", "size", "shared", "prefix")
             .agg(F.min("row").alias("leader"), F.count("*").alias("n"))
             .selectExpr("group", "leader", "n", "size", "shared", "posexplode(prefix) AS (place, token)")
-            .selectExpr("* EXCEPT (shared, place)", f"bigint(shared - place) * {part + whole} DIV {part} - size AS reach")
+            .withColumn("reach", F.expr(f"bigint(shared - place) * {part + whole} DIV {part} - size"))
+            .drop("shared", "place")
         )
 
     def all_links(self) -> DataFrame:
@@ -199,8 +200,8 @@ class _GroupJoin:
         matches = "size BETWEEN small_size AND small_reach AND small_size <= reach"
         matched = lookup(entries, offers, ["token", "component"], "inner", matches, "cell")
         pairs = self._work.spool(matched.select("cell", "small_cell").distinct())
-        halves = salted_join(cells, pairs, ["cell"], "inner", spread_by="row").selectExpr("small_cell AS cell", "row AS b")
-        whole = salted_join(cells, halves, ["cell"], "inner", "row != b", "row")
+        halves = salted_join(cells, pairs, ["cell"], "inner", spread_by="row").select("small_cell", "row")
+        whole = salted_join(cells, halves.toDF("cell", "b"), ["cell"], "inner", "row != b", "row")
         return whole.selectExpr("least(row, b) AS a", "greatest(row, b) AS b").distinct()
 
     def _verified(self, candidates: DataFrame) -> DataFrame:

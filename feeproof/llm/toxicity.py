@@ -44,7 +44,7 @@ BAG_ROWS = 50_000
 COUNTING_BYTES = 2**21
 MAX_CANDIDATES = 2**18
 MAX_FEATURES = 2**13
-# A feature must be in so many examples, at this log-likelihood ratio against chance, and mark this share of toxic texts.
+# A feature must be in so many examples, at this log-likelihood ratio against chance, and be toxic this often.
 MIN_EXAMPLES = 2
 MIN_EVIDENCE = 3.0
 MIN_PRECISION = 0.5
@@ -115,7 +115,7 @@ def train(examples: DataFrame, unlabelled: DataFrame, prior: float, max_examples
 
     sample = _vectors(examples, features).orderBy("draw").limit(max_examples)
     fitting = sample.selectExpr("*", "sum(size(features)) OVER (ORDER BY draw ROWS UNBOUNDED PRECEDING) AS so_far")
-    shared = examples.sparkSession.sparkContext.broadcast(fitting.where(F.col("so_far") <= MAX_EXAMPLE_VALUES).toArrow())
+    shared = examples.sparkSession.sparkContext.broadcast(fitting.where(f"so_far <= {MAX_EXAMPLE_VALUES}").toArrow())
 
     def fit_bag(bag: pa.Table) -> pa.Table:
         copies = bag["copies"].to_numpy()
@@ -148,7 +148,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return restored(score(shielded(docs, "text"), model).where(F.col("score") < THRESHOLD), docs)
 
 
-def fit(toxic: Matrix, unlabelled: Matrix, columns: int, prior: float, emphasis: np.ndarray | float = 1.0) -> np.ndarray:
+def fit(
+    toxic: Matrix, unlabelled: Matrix, columns: int, prior: float, emphasis: np.ndarray | float = 1.0
+) -> np.ndarray:
     """Non-negative weights and, last, the bias that minimise the non-negative risk under the sigmoid loss, by Adam."""
     model, momentum, scale = np.zeros((3, columns + 1))
     penalty = np.append(np.full(columns, SPARSITY * prior / math.sqrt(toxic.rows)), 0)
