@@ -10,6 +10,9 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from feeproof.schemas import MONEY
 
 IS_POSTED = "operation_status <=> 'posted'"
 
@@ -55,9 +58,9 @@ def rule_fee(convention: Convention = STANDARD) -> Column:
     return F.expr(_rule_fee(convention))
 
 
-def expected_fee(convention: Convention = STANDARD) -> Column:
-    """The fee that is due: the rule's fee for a posted operation with a rule, else 0."""
-    return F.expr(f"IF(tariff_rule_id IS NOT NULL AND {IS_POSTED}, {_rule_fee(convention)}, 0)")
+def expected_fee(convention: Convention = STANDARD, money: DecimalType = MONEY) -> Column:
+    """The fee that is due, in the type `money`: the rule's fee for a posted operation with a rule, else 0."""
+    return F.expr(f"IF(tariff_rule_id IS NOT NULL AND {IS_POSTED}, {_rule_fee(convention, money)}, 0)")
 
 
 def fee_basis(convention: Convention = STANDARD) -> Column:
@@ -73,10 +76,10 @@ def fee_basis(convention: Convention = STANDARD) -> Column:
              ELSE 'rate' END""")
 
 
-def _rule_fee(convention: Convention) -> str:
+def _rule_fee(convention: Convention, money: DecimalType = MONEY) -> str:
     return f"""
         CASE WHEN fee_type = 'fixed' THEN coalesce(fixed_fee, 0)
-             WHEN {_is_priced_by_rate(convention)} THEN {_bounded(RATE_CHARGE, convention, capped=True)}
+             WHEN {_is_priced_by_rate(convention)} THEN {_bounded(RATE_CHARGE, convention, capped=True, money=money)}
              ELSE 0 END"""
 
 
@@ -94,8 +97,8 @@ def _floored(charge: str, convention: Convention) -> str:
     return f"greatest({charge}, {_floor(convention)})"
 
 
-def _bounded(charge: str, convention: Convention, capped: bool) -> str:
+def _bounded(charge: str, convention: Convention, capped: bool, money: DecimalType = MONEY) -> str:
     # `greatest` and `least` skip nulls, so a null bound is no bound.
     floored = _floored(charge, convention)
     bounded = f"least({floored}, IF(max_fee > 0, max_fee, NULL))" if capped else floored
-    return f"CAST({bounded} AS DECIMAL(18, 2))"
+    return f"CAST({bounded} AS {money.simpleString()})"

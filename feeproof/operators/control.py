@@ -6,12 +6,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from feeproof.functions.classification import ONE_CENT, control_status, deviation_flag, relative_difference
 from feeproof.functions.pricing import STANDARD, Convention
 from feeproof.operators.coercion import conform
 from feeproof.operators.tariffs import PriceList
-from feeproof.schemas import CHARGES, CONTROL, OPERATIONS
+from feeproof.schemas import CHARGES, CONTROL, MONEY, OPERATIONS
 
 
 def reconcile(
@@ -38,14 +39,14 @@ def match_charges(priced: DataFrame, charges: DataFrame, tolerance: Decimal = ON
     return compare_fees(charged.withColumn("has_charge", F.expr("has_charge IS NOT NULL")), tolerance)
 
 
-def compare_fees(rows: DataFrame, tolerance: Decimal = ONE_CENT) -> DataFrame:
+def compare_fees(rows: DataFrame, tolerance: Decimal = ONE_CENT, money: DecimalType = MONEY) -> DataFrame:
     """Add the differences and the verdict to priced operations that have an `actual_fee`, null if never charged.
 
-    The tolerance decides the verdict only. Loss and overcharge are stated in full on every row.
+    The tolerance decides the verdict only. Loss and overcharge are stated in full on every row, as `money`.
     """
     return (
         rows.withColumn("actual_fee", F.expr("coalesce(actual_fee, 0)"))
-        .withColumn("fee_diff", F.expr("CAST(actual_fee - expected_fee AS DECIMAL(18, 2))"))
+        .withColumn("fee_diff", F.expr("actual_fee - expected_fee").cast(money))
         .withColumns(
             {
                 "abs_fee_diff": F.expr("abs(fee_diff)"),

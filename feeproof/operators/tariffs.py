@@ -10,13 +10,14 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from feeproof.functions.pricing import STANDARD, Convention, expected_fee
 from feeproof.operators.coercion import conform
 from feeproof.operators.joins import MAX_BROADCAST_BYTES, join_on, lookup, row_bytes
 from feeproof.operators.ordering import first_per_key
-from feeproof.schemas import TARIFF_KEY, TARIFF_RULES
-from feeproof.sources.scratch import spool
+from feeproof.schemas import MONEY, TARIFF_KEY, TARIFF_RULES
+from feeproof.sources.scratch import checkpoint, spool
 
 COVERS_DATE = "operation_date BETWEEN effective_from AND effective_to"
 CAN_APPLY = "effective_from <= effective_to"
@@ -48,9 +49,16 @@ class PriceList:
         day = [*TARIFF_KEY, "operation_date"]
         return lookup(operations, spool(self._in_force(operations.select(*day).distinct())), day)
 
-    def price(self, operations: DataFrame) -> DataFrame:
-        """Add the rule in force and `expected_fee` to each operation."""
-        return self.attach(operations).withColumn("expected_fee", expected_fee(self.convention))
+    def price(self, operations: DataFrame, money: DecimalType = MONEY) -> DataFrame:
+        """Add the rule in force and `expected_fee`, in the type `money`, to each operation."""
+        return self.attach(operations).withColumn("expected_fee", expected_fee(self.convention, money))
+
+    def pinned(self) -> PriceList:
+        """The same list with its periods worked out now and for good, for a job that applies it many times."""
+        fixed = PriceList(checkpoint(self.rules), self.convention)
+        if fixed.is_short:
+            fixed.periods = checkpoint(fixed.periods)
+        return fixed
 
     def candidates(self, operations: DataFrame) -> DataFrame:
         """One row per operation and rule with its tariff key, or one with null rule columns if there is none."""

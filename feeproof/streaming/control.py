@@ -6,10 +6,11 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from feeproof.functions.classification import ONE_CENT
 from feeproof.functions.measures import ADDITIVE_MEASURES
+from feeproof.operators.coercion import conform
 from feeproof.operators.control import compare_fees
 from feeproof.operators.feeds import typed_lines
 from feeproof.operators.stacking import stack
@@ -19,6 +20,14 @@ from feeproof.schemas import CHARGE_FEED, CONTROL, MEASURES, OPERATION_FEED, OPE
 from feeproof.sources.scratch import checkpoint
 from feeproof.streaming.job import StreamJob, StreamSettings
 
+# Any readable line must be storable, or it would stop the stream before its correction could come. So what is worked
+# out from lines is stored in a type that holds any amount at any rate, and narrowed only in results.
+WIDE_MONEY = DecimalType(29, 2)
+WORKED_OUT = ("expected_fee", "fee_diff", "abs_fee_diff", "potential_loss", "overcharge_amount", "priority_amount")
+STORED_CONTROL = StructType(
+    [StructField(field.name, WIDE_MONEY) if field.name in WORKED_OUT else field for field in CONTROL.schema]
+).add("has_charge", "boolean")
+
 DAILY_GROUP = ("operation_date", "product_type")
 
 CASE_COLUMNS = ("operation_id", "customer_id", "control_status", "priority_amount")
@@ -30,7 +39,7 @@ class LiveControl(StreamJob):
 
     A stream-stream join would have to drop late lines. Instead both feeds go into one aggregation, whose state is the
     newest operation line and the newest charge line of each operation. A batch emits, prices and stores only the
-    operations it touched.
+    operations it touched. In a result, an amount too large for its column is null; its row and verdict stay.
     """
 
     feeds = (OPERATION_FEED, CHARGE_FEED)
@@ -40,10 +49,9 @@ class LiveControl(StreamJob):
         self, spark: SparkSession, settings: StreamSettings, prices: PriceList, tolerance: Decimal = ONE_CENT
     ) -> None:
         super().__init__(spark, settings)
-        self.prices = prices
+        self.prices = prices.pinned()
         self.tolerance = tolerance
-        schema = StructType([*CONTROL.schema, StructField("has_charge", BooleanType())])
-        self.control = self.keyed_table("control", schema, "operation_id")
+        self.control = self.keyed_table("control", STORED_CONTROL, "operation_id")
 
     def transform(self, operation_lines: DataFrame, charge_lines: DataFrame) -> DataFrame:
         operations = typed_lines(operation_lines, OPERATION_FEED).selectExpr(
@@ -63,34 +71,41 @@ class LiveControl(StreamJob):
         current = batch.where("operation IS NOT NULL").selectExpr(
             "operation_id", "operation.*", "charge.actual_fee", "charge IS NOT NULL AS has_charge"
         )
-        self.follow(self.control.upsert(compare_fees(self.prices.price(current), self.tolerance), batch_id), batch_id)
+        revised = compare_fees(self.prices.price(current, WIDE_MONEY), self.tolerance, WIDE_MONEY)
+        self.follow(self.control.upsert(revised, batch_id), batch_id)
 
     def follow(self, revised: DataFrame, batch_id: int) -> None:
         """Bring whatever is derived from the control table up to date with the rows that a batch has revised."""
 
     def result(self) -> DataFrame:
-        return self.control.read()
+        return conform(self.control.read(), CONTROL)
 
 
 class LiveDailySummary(LiveControl):
-    """Keeps the ten measures per day and product. A batch takes back the rows it replaces and adds their revisions."""
+    """Keeps the ten measures per day and product.
+
+    A batch takes back the rows it replaces, adds their revisions, and writes just the groups that this touches.
+    """
 
     def __init__(
         self, spark: SparkSession, settings: StreamSettings, prices: PriceList, tolerance: Decimal = ONE_CENT
     ) -> None:
         super().__init__(spark, settings, prices, tolerance)
-        self.summary = self.batch_table("summary", StructType([*(CONTROL.schema[c] for c in DAILY_GROUP), *MEASURES]))
+        schema = StructType([*(CONTROL.schema[column] for column in DAILY_GROUP), *MEASURES])
+        self.summary = self.keyed_table("summary", schema.add("group_key", "string"), "group_key")
 
     def follow(self, revised: DataFrame, batch_id: int) -> None:
         added, taken_back = (
             rows.selectExpr(*DAILY_GROUP, *(f"{sign}{term} AS {name}" for name, term in ADDITIVE_MEASURES.items()))
             for sign, rows in (("+", revised), ("-", self.control.replaced_by(revised, batch_id)))
         )
-        summary = roll_up(stack([self.summary.read_last(before=batch_id), added, taken_back]), DAILY_GROUP)
-        self.summary.write(summary.where("operations > 0"), batch_id)
+        group_key = F.to_json(F.struct(*DAILY_GROUP))
+        changes = checkpoint(roll_up(added.union(taken_back), DAILY_GROUP).withColumn("group_key", group_key))
+        before = self.summary.replaced_by(changes, batch_id)
+        self.summary.upsert(roll_up(stack([before, changes]), ["group_key", *DAILY_GROUP]), batch_id)
 
     def result(self) -> DataFrame:
-        return self.summary.read_last()
+        return self.summary.read().where("operations > 0").drop("group_key")
 
 
 class LiveTopCases(LiveControl):
@@ -111,7 +126,7 @@ class LiveTopCases(LiveControl):
     ) -> None:
         super().__init__(spark, settings, prices, tolerance)
         self.n = n
-        schema = StructType([CONTROL.schema[column] for column in CASE_COLUMNS])
+        schema = StructType([STORED_CONTROL[column] for column in CASE_COLUMNS])
         self.cases = self.batch_table("cases", schema.add("position", "long").add("is_cutoff", "boolean"))
 
     def follow(self, revised: DataFrame, batch_id: int) -> None:
@@ -123,7 +138,7 @@ class LiveTopCases(LiveControl):
         self.cases.write(leaders, batch_id)
 
     def result(self) -> DataFrame:
-        return self.cases.read_last().where(f"position <= {self.n}").drop("is_cutoff")
+        return conform(self.cases.read_last().where(f"position <= {self.n}").drop("is_cutoff"), CONTROL)
 
     def _leaders(self, cases: DataFrame) -> DataFrame:
         """The cases up to the cutoff mark. If those are too many, the first that finds no room becomes the mark."""

@@ -26,7 +26,7 @@ class PricedOperations(StreamJob):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, prices: PriceList) -> None:
         super().__init__(spark, settings)
-        self.prices = prices
+        self.prices = prices.pinned()
         self.priced = self.batch_table("priced", PRICED_SCHEMA)
         self.quarantine = self.batch_table("quarantine", OPERATION_FEED.schema.add("bad_columns", TEXT))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feeproof.functions.calendar import MICROSECONDS_PER_HOUR, utc_date, utc_slot
 from feeproof.functions.parsing import parse_date
@@ -25,6 +26,9 @@ class OverdueCharges(StreamJob):
 
     Time is the latest `exported_at` of the charge feed, so a stalled feed raises no false alarms and a replay gives
     the same alerts. A line that arrives late can withdraw an alert.
+
+    A batch stores only the times of the operations that it touched, and the clock. Which of them are overdue follows
+    when the result is read, so a moving clock rewrites nothing.
     """
 
     feeds = (OPERATION_FEED, CHARGE_FEED)
@@ -36,9 +40,8 @@ class OverdueCharges(StreamJob):
         super().__init__(spark, settings)
         self.charged_ids = stored_charges.select("operation_id")
         self.deadline = f"timestamp_micros(unix_micros(posted_at) + {hours * MICROSECONDS_PER_HOUR})"
-        columns = "operation_id string, posted_at timestamp, first_charge_at timestamp"
-        self.watched = self.batch_table("watched", f"{columns}, last_charge_at timestamp")
-        self.alerts = self.batch_table("alerts", f"{columns}, state string")
+        times = "operation_id string, posted_at timestamp, first_charge_at timestamp, last_charge_at timestamp"
+        self.times = self.keyed_table("times", StructType.fromDDL(times), "operation_id")
 
     def transform(self, operation_lines: DataFrame, charge_lines: DataFrame) -> DataFrame:
         postings = operation_lines.where(f"operation_id != '' AND {IS_POSTED}").selectExpr(
@@ -58,24 +61,17 @@ class OverdueCharges(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        revised = checkpoint(batch)
-        not_in_time = f"posted_at IS NOT NULL AND coalesce(first_charge_at > {self.deadline}, true)"
-        suspects = checkpoint(revised.where(not_in_time))
-        # Looking the few suspects up in the stored charges spares that large table a shuffle in every batch.
-        settled = KeySet(suspects).keep(self.charged_ids)
-        rows = [
-            self.watched.read_last(before=batch_id).join(revised, "operation_id", "left_anti"),
-            suspects.join(settled, "operation_id", "left_anti"),
-            revised.where(f"operation_id = {CLOCK}"),
-        ]
-        watched = self.watched.write(stack(rows), batch_id)
-
-        now = watched.where(f"operation_id = {CLOCK}").selectExpr("max(last_charge_at)").scalar()
-        alerts = watched.where(F.coalesce("first_charge_at", now) > F.expr(self.deadline))
-        self.alerts.write(alerts.selectExpr("*", "nvl2(first_charge_at, 'late', 'missing') AS state"), batch_id)
+        self.times.upsert(batch.where(f"posted_at IS NOT NULL OR operation_id = {CLOCK}"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read_last()
+        # The clock's row has no deadline, so it stays among those that are not known to be in time.
+        watched = checkpoint(self.times.read().where(f"coalesce(first_charge_at > {self.deadline}, true)"))
+        now = watched.where(f"operation_id = {CLOCK}").selectExpr("max(last_charge_at)").scalar()
+        overdue = watched.where(F.coalesce("first_charge_at", now) > F.expr(self.deadline))
+        # Looking the few suspects up in the stored charges spares that large table a shuffle.
+        return overdue.join(KeySet(watched).keep(self.charged_ids), "operation_id", "left_anti").selectExpr(
+            "operation_id", "posted_at", "first_charge_at", "nvl2(first_charge_at, 'late', 'missing') AS state"
+        )
 
 
 class FeedHealth(StreamJob):
@@ -121,19 +117,19 @@ class ZeroFeeBursts(StreamJob):
     """Groups the zero-fee charges under each paying rule into bursts, which end after `gap_hours` quiet hours.
 
     Lines are counted in fixed slots of that length. All lines of a slot belong to one burst, so bursts are chained
-    from slots instead of lines, and a late line that bridges two of them needs no special care.
+    from slots instead of lines, and a late line that bridges two of them needs no special care. A batch stores only
+    the slots that it touched, and they are chained when the result is read.
     """
 
     feeds = (CHARGE_FEED,)
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, rules: DataFrame, gap_hours: int = 12) -> None:
         super().__init__(spark, settings)
         self.paying_rules = rules.where("fee_type != 'free'").select("tariff_rule_id")
         self.gap_hours = gap_hours
-        self.bursts = self.batch_table(
-            "bursts", "tariff_rule_id string, first_at timestamp, last_at timestamp, lines long"
-        )
+        slots = "slot_key string, tariff_rule_id string, slot long, first_at timestamp, last_at timestamp, lines long"
+        self.slots = self.keyed_table("slots", StructType.fromDDL(slots), "slot_key")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         zero_fees = (
@@ -151,18 +147,18 @@ class ZeroFeeBursts(StreamJob):
             )
         )
 
-    def store(self, slots: DataFrame, batch_id: int) -> None:
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.slots.upsert(batch.withColumn("slot_key", F.to_json(F.struct("slot", "tariff_rule_id"))), batch_id)
+
+    def result(self) -> DataFrame:
         by_slot = "OVER (PARTITION BY tariff_rule_id ORDER BY slot)"
         pause = f"unix_micros(first_at) - unix_micros(lag(last_at) {by_slot})"
-        bursts = (
-            checkpoint(slots)
+        return (
+            self.slots.read()
             .join(self.paying_rules, "tariff_rule_id", "left_semi")
             .selectExpr("*", f"{pause} > {self.gap_hours * MICROSECONDS_PER_HOUR} AS starts_burst")
             .selectExpr("*", f"count_if(starts_burst) {by_slot} AS burst")
             .groupBy("tariff_rule_id", "burst")
             .agg(F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at"), F.expr("sum(lines) AS lines"))
+            .drop("burst")
         )
-        self.bursts.write(bursts, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.bursts.read_last()

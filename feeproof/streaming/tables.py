@@ -101,9 +101,13 @@ class KeyedTable:
         return self._merged(*self._layers(before=next_batch)).drop("batch_id")
 
     def replaced_by(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The rows with the keys of `rows` as batch `batch_id` found them. The table is scanned, but not shuffled."""
+        """The rows with the keys of `rows` as batch `batch_id` found them.
+
+        The table is not shuffled, and Parquet skips the parts of it that lie outside the range of those keys.
+        """
         copy, changes = self._layers(before=batch_id)
-        versions = KeySet(rows, self._key).keep(copy.union(changes))
+        in_range = F.col(self._key).between(*map(F.lit, rows.agg(F.min(self._key), F.max(self._key)).first()))
+        versions = KeySet(rows, self._key).keep(copy.union(changes).where(in_range))
         return first_per_key(versions, [self._key], self._order).drop("batch_id")
 
     def _layers(self, before: int) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from feeproof import PriceList
 from feeproof.plans import streams_sql
 from feeproof.schemas import CHARGES, TARIFF_RULES
-from feeproof.streaming.control import RESERVE_FACTOR, LiveDailySummary, LiveTopCases
+from feeproof.streaming.control import RESERVE_FACTOR, LiveControl, LiveDailySummary, LiveTopCases
 from feeproof.streaming.ingest import ChargesUpsert, PricedOperations
 from feeproof.streaming.job import StreamSettings
 from feeproof.streaming.monitors import FeedHealth, OverdueCharges, ZeroFeeBursts
@@ -103,6 +103,35 @@ def test_the_queue_refills_from_beyond_its_reserve(spark, settings, rules):
     assert tuples(step(job, [small_newcomer], settled), "operation_id", "position") == [("op3", 1)]
 
 
+@pytest.mark.parametrize(
+    ("job_class", "column", "expected"),
+    [
+        (LiveControl, "fee_diff", [(-1,), (-20,)]),
+        (LiveDailySummary, "total_potential_loss", [(21,)]),
+        (LiveTopCases, "priority_amount", [(1,), (20,)]),
+    ],
+)
+def test_an_outsized_line_does_not_stop_the_stream_before_its_correction(spark, settings, job_class, column, expected):
+    job, huge = job_class(spark, settings, PriceList(frame(spark, TARIFF_RULES, rule(rate="2")))), "9999999999999999.99"
+    operations = [line(1, operation("a", amount="1")), line(2, operation("b", amount=huge))]
+    assert len(tuples(step(job, operations, [line(1, charge("a", f"-{huge}"))]))) == len(expected)
+    assert tuples(step(job, [line(3, operation("b", amount="10"))], [line(2, charge("a", "1"))]), column) == expected
+
+
+def test_a_batch_writes_only_what_it_changes(spark, settings, rules):
+    def lines(feed, numbers):
+        rows = {"operation_feed": lambda n: operation(str(n), operation_date=f"2025-02-{n:02}")}
+        return [line(n, rows.get(feed.name, lambda n: charge(f"other{n}", "0"))(n), hours=99 * n) for n in numbers]
+
+    jobs = [(LiveDailySummary, PriceList(rules)), (OverdueCharges, frame(spark, CHARGES)), (ZeroFeeBursts, rules)]
+    for job_class, argument in jobs:
+        folder = Path(settings.output_dir, job_class.__name__)
+        job = job_class(spark, StreamSettings(f"{folder}/in", f"{folder}/out", state_partitions=2), argument)
+        for numbers in (range(1, 20), [20]):
+            step(job, *(lines(feed, numbers) for feed in job.feeds))
+        assert 0 < sum(pq.read_metadata(path).num_rows for path in folder.glob("out/**/batch-*1/*.parquet")) <= 2
+
+
 def test_alerts_follow_the_clock_and_can_be_withdrawn(spark, settings):
     job, columns = OverdueCharges(spark, settings, frame(spark, CHARGES, charge("stored"))), ("operation_id", "state")
     posted = [line(n, operation(name), hours=0) for n, name in enumerate(["stored", "punctual", "slow", "forgotten"])]
