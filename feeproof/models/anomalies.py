@@ -77,7 +77,8 @@ def anomaly_scores(
 def _profiles(operations: DataFrame, charges: DataFrame, customers: DataFrame, adjustments: DataFrame) -> DataFrame:
     rows = charges.join(operations, "operation_id", "left").join(adjustment_totals(adjustments), "operation_id", "left")
     traits = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in TRAITS.items())
-    return lookup(rows, customers.select("customer_id", "signup_date"), ["customer_id"]).selectExpr(
+    signups = customers.select("customer_id", "signup_date")
+    return lookup(rows, signups, ["customer_id"], keys_from=operations).selectExpr(
         "operation_id",
         "customer_id",
         "branch_id",

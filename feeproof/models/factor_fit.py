@@ -6,18 +6,16 @@ every single product, channel, segment and branch.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeproof.operators.joins import fits_broadcast, join_on, lookup
-from feeproof.sources.scratch import checkpoint, spool
+from feeproof.operators.joins import fits_broadcast, join_on, salted_join
+from feeproof.sources.scratch import Workspace, spool
 
-# An offer is a combination of these three columns. A bank has few offers, but may have many branches.
-OFFER_FACTORS = {"product_type": "product_factor", "channel": "channel_factor", "client_segment": "segment_factor"}
-FACTORS = {**OFFER_FACTORS, "branch_id": "branch_factor"}
+RELATIVE_FACTORS = {"product_type": "product_factor", "channel": "channel_factor", "client_segment": "segment_factor"}
+FACTORS = {**RELATIVE_FACTORS, "branch_id": "branch_factor"}
 FITTED = " * ".join(["operations", *FACTORS.values()])
 
 RELATIVE_TOLERANCE = 0.0005
@@ -26,71 +24,46 @@ MAX_PASSES = 1000
 
 
 def fit_factors(control: DataFrame) -> DataFrame:
-    """Each combination's counts, its four factors, and the deviations that those factors explain."""
-    counts = [F.expr("count(*) AS operations"), F.expr("sum(is_deviation) AS deviations")]
-    cells = checkpoint(control.groupBy(*FACTORS).agg(*counts))
-    fit = _fit_by_offer if fits_broadcast(cells.select(*OFFER_FACTORS).distinct()) else _fit_by_column
-    return fit(cells).withColumn("fitted_deviations", F.expr(FITTED))
-
+    """Each combination's counts, its four factors, and the deviations that those factors explain.
 
-def _fit_by_column(cells: DataFrame) -> DataFrame:
-    """Correct one column's factors after the other. This works for any number of values, but takes many passes."""
-    cells = cells.withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0)))
-    is_off = f"abs(fitted - observed) > greatest({RELATIVE_TOLERANCE} * observed, {ABSOLUTE_TOLERANCE})"
-    sums = [F.expr("sum(deviations) AS observed"), F.expr(f"sum({FITTED}) AS fitted")]
-    for _ in range(MAX_PASSES):
-        before = cells
-        for column, factor in FACTORS.items():
-            margins = checkpoint(cells.groupBy(column).agg(*sums))
-            if not margins.where(is_off).isEmpty():
-                rows = lookup(cells, margins, [column], spread_by=", ".join(FACTORS))
-                corrected = rows.withColumn(factor, F.expr(f"{factor} * coalesce(try_divide(observed, fitted), 0)"))
-                cells = spool(corrected.select(*cells.columns), "factors")
-        if cells is before:
-            return cells
+    The factors of product, channel and segment each average 1 over all operations, so a branch's factor is a rate.
+    """
+    counts = control.groupBy(*FACTORS).agg(F.expr("count(*) AS operations"), F.expr("sum(is_deviation) AS deviations"))
+    with Workspace("factors") as work:
+        cells = work.spool(counts.withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0))))
+        has_few_values = {column: fits_broadcast(_margins(cells, column)) for column in FACTORS}
+        for _ in range(MAX_PASSES):
+            if _is_settled(cells):
+                return spool(_normalised(cells), "factors").withColumn("fitted_deviations", F.expr(FITTED))
+            for column in FACTORS:
+                superseded, cells = cells, work.spool(_corrected(cells, column, has_few_values[column]))
+                work.release(superseded)
     raise RuntimeError(f"The factors did not settle in {MAX_PASSES} passes")
 
 
-def _fit_by_offer(cells: DataFrame) -> DataFrame:
-    """Reach the same fit in a few passes, where the offers are few enough to broadcast.
+def _margins(cells: DataFrame, *by: str) -> DataFrame:
+    return cells.groupBy(*by).agg(F.expr("sum(deviations) AS observed"), F.expr(f"sum({FITTED}) AS fitted"))
 
-    Every pass has Spark solve for the branch factors and sum up the operations, weighted by them, for each offer.
-    The other three factors are then solved from those sums, which are all that leaves the cluster.
-    """
-    fitted = _with_branch_factors(cells.withColumns(dict.fromkeys(OFFER_FACTORS.values(), F.lit(1.0))))
-    schema = fitted.select(*OFFER_FACTORS, *OFFER_FACTORS.values()).schema
-    sums = [F.expr("sum(deviations) AS observed"), F.expr(f"sum({FITTED}) AS fitted")]
-    for _ in range(MAX_PASSES):
-        corrected = _correct_offers(fitted.groupBy(*schema.names).agg(*sums).toArrow().to_pandas())
-        if corrected is None:
-            return fitted
-        factors = cells.sparkSession.createDataFrame(pa.table(corrected[schema.names]), schema)
-        fitted = _with_branch_factors(join_on(cells, F.broadcast(factors), list(OFFER_FACTORS)))
-    raise RuntimeError(f"The factors did not settle in {MAX_PASSES} passes")
 
+def _corrected(cells: DataFrame, column: str, has_few_values: bool) -> DataFrame:
+    """Scale one column's factors so that each of its values meets its margin."""
+    if has_few_values:
+        rows = join_on(cells, F.broadcast(_margins(cells, column)), [column])
+    else:
+        rows = salted_join(cells, _margins(cells, column), [column], spread_by=", ".join(FACTORS))
+    correction = F.expr("coalesce(try_divide(observed, fitted), 0)")
+    return rows.withColumn(FACTORS[column], F.col(FACTORS[column]) * correction).select(*cells.columns)
 
-def _with_branch_factors(cells: DataFrame) -> DataFrame:
-    weighted = " * ".join(["operations", *OFFER_FACTORS.values()])
-    in_branch = "OVER (PARTITION BY branch_id)"
-    branch_factor = f"coalesce(try_divide(sum(deviations) {in_branch}, sum({weighted}) {in_branch}), 0)"
-    return cells.withColumn("branch_factor", F.expr(branch_factor))
 
+def _is_settled(cells: DataFrame) -> bool:
+    by_value = cells.selectExpr("*", f"posexplode(array({', '.join(FACTORS)})) AS (dimension, value)")
+    is_off = f"abs(fitted - observed) > greatest({RELATIVE_TOLERANCE} * observed, {ABSOLUTE_TOLERANCE})"
+    return _margins(by_value, "dimension", "value").where(is_off).isEmpty()
 
-def _correct_offers(offers: pd.DataFrame, sweeps: int = 50) -> pd.DataFrame | None:
-    """The offers with factors that meet their three margins; None if the present ones already do."""
-    observed, fitted = offers["observed"].to_numpy(), offers["fitted"].to_numpy()
-    groups = {name: pd.factorize(offers[column], use_na_sentinel=False)[0] for column, name in OFFER_FACTORS.items()}
-
-    def is_met(group: np.ndarray) -> bool:
-        allowed = np.maximum(RELATIVE_TOLERANCE * np.bincount(group, observed), ABSOLUTE_TOLERANCE)
-        return (abs(np.bincount(group, fitted - observed)) <= allowed).all()
 
-    if all(map(is_met, groups.values())):
-        return None
-    factors = {name: offers[name].to_numpy() for name in groups}
-    for _ in range(sweeps):
-        for name, group in groups.items():
-            margin = np.bincount(group, fitted)
-            correction = (np.bincount(group, observed) / np.where(margin > 0, margin, 1))[group]
-            factors[name], fitted = factors[name] * correction, fitted * correction
-    return offers.assign(**factors)
+def _normalised(cells: DataFrame) -> DataFrame:
+    """Move the overall scale into the branch factors. Without any deviation, all factors are 0 and stay so."""
+    weighted_mean = "coalesce(nullif(try_divide(sum(operations * {0}), sum(operations)), 0), 1) AS {0}"
+    means = cells.selectExpr(*map(weighted_mean.format, RELATIVE_FACTORS.values())).first().asDict()
+    scaled = {factor: F.col(factor) / mean for factor, mean in means.items()}
+    return cells.withColumns({**scaled, "branch_factor": F.col("branch_factor") * math.prod(means.values())})

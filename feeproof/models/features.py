@@ -42,8 +42,18 @@ FEATURES = {
 }
 
 
-def review_features(matched: DataFrame, rules: DataFrame, customers: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """The features of each row of `match_charges`, beside the control columns that the models need."""
+def review_features(
+    matched: DataFrame,
+    rules: DataFrame,
+    customers: DataFrame,
+    adjustments: DataFrame,
+    operations: DataFrame | None = None,
+    charges: DataFrame | None = None,
+) -> DataFrame:
+    """The features of each row of `match_charges`, beside the control columns that the models need.
+
+    Given the `operations` and `charges` that were matched, hot keys are sought there, and the match runs only once.
+    """
     named = rules.selectExpr(
         "tariff_rule_id AS applied_tariff_rule_id",
         "client_segment AS named_segment",
@@ -60,7 +70,8 @@ def review_features(matched: DataFrame, rules: DataFrame, customers: DataFrame,
         F.expr("count_if(lower(trim(adjustment_reason)) = 'approved_promo') AS promotions"),
     )
     rows = matched.join(adjusted, "operation_id", "left")
-    rows = lookup(lookup(rows, named, ["applied_tariff_rule_id"]), profiles, ["customer_id"])
+    rows = lookup(rows, named, ["applied_tariff_rule_id"], keys_from=charges)
+    rows = lookup(rows, profiles, ["customer_id"], keys_from=operations)
     return rows.selectExpr(
         "operation_id",
         "operation_date",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from itertools import groupby, product
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,8 @@ KEY_SCHEMA = ", ".join(f"{column} string" for column in TARIFF_KEY)
 DRAFT = (*TARIFF_KEY, "draft")
 
 LINE = "amount * rate + fixed_fee"
-FORMULA = f"least(greatest({LINE}, min_fee), max_fee)"
+# A fee by rate never falls below 0, even without a floor of its own.
+FORMULA = f"least(greatest({LINE}, min_fee, IF(rate = 0, NULL, 0)), max_fee)"
 
 # Half a cent for the formula's own rounding, and the cent that the fee control tolerates.
 CENT_SLACK = 0.015
@@ -38,6 +40,8 @@ REFIT_SLACKS = (0.03, 0.003)
 TERM_COST = 1.1
 # How many more charges a change of formula must reproduce than staying with the old one would.
 CHANGE_COST = 1.25
+# A formula is also tried so many months before and after those of its draft, however long the history is.
+NEARBY_MONTHS = 6
 
 
 def fit_rule_prices(
@@ -70,12 +74,12 @@ def reconstruct_price_list(operations: DataFrame, charges: DataFrame) -> DataFra
     """The price list that best reproduces the charges, found without consulting any tariff.
 
     Each tariff key's days are first grouped into drafts, and a formula is fitted to every draft in a way that ignores
-    wrong fees. All of a key's formulas are then tried on all of its charges, and its days are cut into periods by which
-    formula reproduces them. A period runs from its first to its last day with charges. A floor or cap that no charge
+    wrong fees. Every posted charge is then tried against the formulas of its time, and days are cut into periods by the
+    formula that fits them. A period runs from its first to its last day with charges. A floor or cap that no charge
     reached cannot be known and is given as 0; `charges` and `reproduced_share` tell how far to trust a row.
     """
     observed = spool(
-        operations.where(f"{IS_POSTED} AND amount > 0")
+        operations.where(IS_POSTED)
         .join(charges, "operation_id")
         .selectExpr(
             "operation_id",
@@ -87,9 +91,12 @@ def reconstruct_price_list(operations: DataFrame, charges: DataFrame) -> DataFra
         ),
         "observed",
     )
-    formulas = _fit_formulas(lookup(observed, checkpoint(_drafts(observed)), [*TARIFF_KEY, "operation_date"]))
+    drafts = checkpoint(_drafts(observed))
+    formulas = _fit_formulas(lookup(observed, drafts, [*TARIFF_KEY, "operation_date"]))
+    nearby = f"explode(transform(sequence(-{NEARBY_MONTHS}, {NEARBY_MONTHS}), n -> add_months({MONTH}, n))) AS month"
+    candidates = checkpoint(join_on(drafts.selectExpr(*DRAFT, nearby).distinct(), formulas, DRAFT))
     periods = (
-        lookup(observed, formulas, TARIFF_KEY, "inner")
+        lookup(observed.withColumn("month", F.expr(MONTH)), candidates, [*TARIFF_KEY, "month"], "inner")
         .groupBy(*DRAFT, "operation_date")
         .agg(F.expr("count(*) AS charges"), F.expr(f"count_if(abs(fee - {FORMULA}) <= {CENT_SLACK}) AS reproduced"))
         .groupBy(*TARIFF_KEY)
@@ -121,7 +128,7 @@ def _drafts(observed: DataFrame) -> DataFrame:
 def _fit_formulas(drafted: DataFrame) -> DataFrame:
     """Guess each draft's formula from the medians of its amount bands, then refit the line to the charges near it."""
     formulas = checkpoint(
-        drafted.groupBy(*DRAFT, F.expr(f"floor({BANDS_PER_LOG_UNIT} * ln(amount)) AS band"))
+        drafted.groupBy(*DRAFT, F.expr(f"sign(amount) * ceil({BANDS_PER_LOG_UNIT} * log1p(abs(amount))) AS band"))
         .agg(
             F.expr("percentile_approx(amount, 0.5, 1000) AS amount"),
             F.expr("percentile_approx(fee, 0.5, 1000) AS fee"),
@@ -169,7 +176,7 @@ def _guess_formula(draft: tuple, bands: pd.DataFrame) -> pd.DataFrame:
     plateaus = [None, *levels[(repeats > 1) & (levels > 0)]]
     for floor, cap in product(plateaus, plateaus) if len(rates) else ():
         terms = 1 + bool(floor) + bool(cap)
-        scores = agreement(np.clip(lines, floor or -np.inf, cap or np.inf)) - TERM_COST * terms
+        scores = agreement(np.clip(lines, floor or 0, cap or np.inf)) - TERM_COST * terms
         if scores.max() > best_score:
             best_score, best = scores.max(), (rates[scores.argmax()], fixed_fees[scores.argmax()], floor, cap)
     return pd.DataFrame([(*draft, *best)])
@@ -177,20 +184,21 @@ def _guess_formula(draft: tuple, bands: pd.DataFrame) -> pd.DataFrame:
 
 def _choose_periods(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
     """The sequence of formulas that reproduces the most charges with the fewest changes (Viterbi's algorithm)."""
-    table = days.pivot(index="operation_date", columns="draft", values="reproduced")
-    reproduced, charges = table.to_numpy(), days.groupby("operation_date")["charges"].first().to_numpy()
-
-    best = reproduced.astype(float)
-    for day in range(1, len(best)):
-        best[day] += np.maximum(best[day - 1], best[day - 1].max() - CHANGE_COST)
-    chosen = [best[-1].argmax()]
-    for scores in best[-2::-1]:
-        chosen.append(chosen[-1] if scores[chosen[-1]] >= scores.max() - CHANGE_COST else scores.argmax())
-    chosen.reverse()
+    days = days.sort_values(["operation_date", "draft"])
+    tried = [{row.draft: row for row in rows} for _, rows in groupby(days.itertuples(), attrgetter("operation_date"))]
+
+    best: list[dict[str, float]] = [{}]
+    for rows in tried:
+        changed = max(best[-1].values(), default=0) - CHANGE_COST
+        best.append({name: row.reproduced + max(best[-1].get(name, changed), changed) for name, row in rows.items()})
+    chosen, draft = [], None
+    for rows, scores in zip(reversed(tried), reversed(best)):
+        if scores.get(draft, -np.inf) < max(scores.values()) - CHANGE_COST:
+            draft = max(scores, key=scores.get)
+        chosen.append(rows[draft])
 
     periods = []
-    for formula, run in groupby(range(len(chosen)), chosen.__getitem__):
-        run = list(run)
-        span = table.index[run[0]], table.index[run[-1]]
-        periods.append((*key, table.columns[formula], *span, charges[run].sum(), reproduced[run, formula].sum()))
+    for draft, run in groupby(reversed(chosen), attrgetter("draft")):
+        dates, charges, reproduced = zip(*((row.operation_date, row.charges, row.reproduced) for row in run))
+        periods.append((*key, draft, dates[0], dates[-1], sum(charges), sum(reproduced)))
     return pd.DataFrame(periods)

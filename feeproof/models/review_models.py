@@ -23,6 +23,8 @@ from feeproof.functions.statistics import DEFAULT_SEED
 from feeproof.models.features import FEATURES
 from feeproof.sources.scratch import checkpoint, spool
 
+IS_FAULT_CASE = f"{IS_DEVIATION} OR is_real"
+
 TRAINING_CUTOFF = date(2025, 5, 1)
 TRAINING_ROWS_PER_TASK = 100_000
 FOREST = {"numTrees": 30, "maxDepth": 7, "minInstancesPerNode": 3, "featureSubsetStrategy": "0.5"}
@@ -57,7 +59,7 @@ def suggest_issue_types(
     features: DataFrame, incidents: DataFrame, model_dir: str, cutoff: date = TRAINING_CUTOFF, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """For every deviation and every confirmed fault, the most likely kind of fault."""
-    cases = _with_verdicts(features, incidents).where(f"{IS_DEVIATION} OR is_real")
+    cases = _with_verdicts(features, incidents).where(IS_FAULT_CASE)
     rows = _split(cases, "IF(is_real, issue_type, NULL)", cutoff)
     training, only_label = _training_set(rows)
     if training is None:
@@ -70,6 +72,11 @@ def suggest_issue_types(
     return predicted.select("operation_id", "split", "label", "predicted_type")
 
 
+def fault_cases(matched: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The deviations and confirmed faults: all rows whose features `suggest_issue_types` needs."""
+    return _with_verdicts(matched, incidents).where(IS_FAULT_CASE).select(*matched.columns)
+
+
 def _with_verdicts(features: DataFrame, incidents: DataFrame) -> DataFrame:
     return features.join(verdicts(incidents), "operation_id", "left")
 

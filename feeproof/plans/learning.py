@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feeproof.functions.classification import IS_UNDERCHARGED
 from feeproof.models import implied_tariffs, review_models
 from feeproof.models.anomalies import anomaly_scores
 from feeproof.models.clusters import cluster_customers
@@ -17,19 +18,22 @@ from feeproof.sources.scratch import new_folder
 def real_issue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operation's chance of being a real billing fault, learned from past reviews."""
     data = Dataset(spark, data_dir)
-    return review_models.score_real_issues(_features(data), data.incidents, new_folder(spark, "model"))
+    features = _features(data, data.matched)
+    return review_models.score_real_issues(features, data.incidents, new_folder(spark, "model"))
 
 
 def issue_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested kind of fault for every deviation, to route it to the right team."""
     data = Dataset(spark, data_dir)
-    return review_models.suggest_issue_types(_features(data), data.incidents, new_folder(spark, "model"))
+    features = _features(data, review_models.fault_cases(data.matched, data.incidents))
+    return review_models.suggest_issue_types(features, data.incidents, new_folder(spark, "model"))
 
 
 def confirmed_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each undercharge a review is likely to confirm as a loss."""
     data = Dataset(spark, data_dir)
-    return review_models.predict_confirmed_losses(_features(data), data.incidents, new_folder(spark, "model"))
+    features = _features(data, data.matched.where(IS_UNDERCHARGED))
+    return review_models.predict_confirmed_losses(features, data.incidents, new_folder(spark, "model"))
 
 
 def deviation_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +69,5 @@ def charge_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_scores(data.operations, data.charges, data.customers, data.adjustments)
 
 
-def _features(data: Dataset) -> DataFrame:
-    return review_features(data.matched, data.rules, data.customers, data.adjustments)
+def _features(data: Dataset, matched: DataFrame) -> DataFrame:
+    return review_features(matched, data.rules, data.customers, data.adjustments, data.operations, data.charges)

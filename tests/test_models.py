@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feeproof.models import review_models
+from feeproof import PriceList
+from feeproof.models import anomalies, review_models
 from feeproof.models.anomalies import anomaly_scores
 from feeproof.models.clusters import TRAITS, cluster_customers
 from feeproof.models.factor_fit import FACTORS, fit_factors
@@ -23,6 +24,7 @@ from feeproof.sources.scratch import spool
 from tests.brute_force import area_under_roc
 from tests.comparison import assert_same, run_sql
 from tests.rows import charge, frame, operation, records, tuples
+from tests.sessions import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +113,30 @@ def test_factors_reproduce_every_margin(request, monkeypatch, tables, broadcast_
         assert (cells.groupby(column)[factor].nunique() == 1).all() and (cells[factor] >= 0).all()
 
 
+def test_factors_do_not_depend_on_the_broadcast_limit(spark, monkeypatch):
+    values = [f"string(id % {size}) AS {column}" for column, size in zip(FACTORS, (2, 3, 5, 7))]
+    control = spark.range(4200).selectExpr(*values, "int(pmod(hash(id), 10) <= id % 2 + id % 3) AS is_deviation")
+    broadcast = fit_factors(control)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_same(fit_factors(control), broadcast)
+    assert broadcast.groupBy().avg("product_factor", "channel_factor").first() == pytest.approx((1, 1))
+
+
+@pytest.mark.parametrize("query", [learning.real_issue_model, learning.charge_anomaly_scores])
+def test_hot_keys_are_found_without_joining_the_charges(spark, small, monkeypatch, query):
+    def stop(*_):
+        raise InterruptedError
+
+    sketched = []
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "_hot_values", lambda rows, _: sketched.append(plan_of(rows)))
+    for module in (review_models, anomalies):
+        monkeypatch.setattr(module, "spool", stop)
+    with pytest.raises(InterruptedError):
+        query(spark, small.folder)
+    assert sketched and not any("Join" in plan for plan in sketched)
+
+
 def test_clusters_are_compact(spark, medium):
     customers = learning.customer_clusters(spark, medium.folder).toPandas().set_index("customer_id").sort_index()
     rows = medium.control.selectExpr("customer_id", "double(amount) AS amount", "control_status").toPandas()
@@ -189,5 +215,12 @@ def test_a_planted_price_list_is_recovered_despite_wrong_fees(spark):
 
 
 def test_the_recovered_price_list_reproduces_most_charges(spark, medium):
-    periods = learning.tariff_reconstruction(spark, medium.folder).toPandas()
+    found = spool(learning.tariff_reconstruction(spark, medium.folder))
+    periods = found.toPandas()
     assert np.average(periods["reproduced_share"], weights=periods["charges"]) >= 0.9
+
+    prices = PriceList(found.withColumn("tariff_rule_id", F.col("effective_from").cast("string")))
+    posted = medium.operations.where("operation_status = 'posted'").join(medium.charges, "operation_id")
+    repriced = prices.price(posted).selectExpr("count(*)", "avg(int(abs(actual_fee - expected_fee) <= 0.01))").first()
+    assert repriced[0] == periods["charges"].sum() and repriced[1] >= 0.9
+    assert not posted.where("amount <= 0").isEmpty()
