@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from feeproof.functions.classification import IS_DEVIATION
 from feeproof.functions.measures import combined_measures, measures

@@ -30,7 +30,7 @@ def test_rate_and_fixed_fee_take_all_factors_but_the_bounds_only_the_segments(sp
     rules = expanded(spark, prices, [*factors, ("winter", "period", "0.2", *WINTER)])
 
     # A guild pays 0.5 x 3 x 0.2 = 0.3 of the base price, and a visitor 1.2. A guild's seal costs 0.105, a half cent.
-    terms = tuples(rules, "tariff_rule_id", "operation_type", "client_segment", "rate", "fixed_fee", "min_fee", "max_fee")
+    terms = tuples(rules, "tariff_rule_id", "operation_type", "client_segment", *BASE_PRICES.columns[-4:])
     assert [(*row[:3], *map(float, row[3:])) for row in terms] == [
         ("TR_00001", "assay", "guild", 0.009, 0.33, 3.5, 45),
         ("TR_00002", "assay", "visitor", 0.036, 1.32, 14, 180),
@@ -47,14 +47,15 @@ def test_rate_and_fixed_fee_take_all_factors_but_the_bounds_only_the_segments(sp
     shared = {"product_type": "vault", "operation_type": "assay", "channel": "courier", "operation_date": WINTER[1]}
     rows = (operation(name, client_segment=case[0], amount=case[1], **shared) for name, case in cases.items())
     priced = PriceList(rules).price(frame(spark, OPERATIONS, *rows))
-    assert dict(tuples(priced, "operation_id", "expected_fee")) == {name: Decimal(case[2]) for name, case in cases.items()}
+    fees = {name: Decimal(fee) for name, (_, _, fee) in cases.items()}
+    assert dict(tuples(priced, "operation_id", "expected_fee")) == fees
 
 
 @pytest.mark.parametrize(
     ("multipliers", "base", "expected"),
     [
         (("250", "200", "200"), ("0.00000123", "-1.07"), ("12.3", "-10700000")),
-        (("99999999999999", "1000", "0.0001"), ("0.00000001", "0.05"), ("99999.99999999900", "499999999999.995")),
+        (("99999999999999", "1000", "0.0001"), ("0.00000001", "0.05"), ("100000", "500000000000")),
         (("99999999999999", "99999999999999", "0"), ("9999999999", "9999999999999999"), ("0", "0")),
         (("0.0001", "0.0001", "4999.9999"), ("0.0001", "100.01"), ("0", "0.01")),
     ],
@@ -62,5 +63,4 @@ def test_rate_and_fixed_fee_take_all_factors_but_the_bounds_only_the_segments(sp
 def test_extreme_factors_are_exact_and_rounded_once(spark, multipliers, base, expected):
     factors = list(zip(("guild", "courier", "winter"), ("segment", "channel", "period"), multipliers))
     rules = expanded(spark, [("assay", ["courier"], "rate_min_max", *base, "0", "0")], factors)
-    rounded = (Decimal(value).quantize(Decimal(unit), "ROUND_HALF_UP") for value, unit in zip(expected, ("1e-8", "0.01")))
-    assert tuples(rules, "rate", "fixed_fee") == [tuple(rounded)]
+    assert tuples(rules, "rate", "fixed_fee") == [tuple(map(Decimal, expected))]

@@ -80,8 +80,9 @@ def test_ledgers_of_a_billing_run(given):
 
 def test_steps_of_the_tariff_lookup(given):
     campaign = {"effective_from": "2025-02-01", "effective_to": "2025-02-28", "tariff_version": "campaign"}
+    never = rule("r2", effective_to="2024-01-01")
     run = given(
-        tariff_rules=[rule("r1"), rule("r10", **campaign), rule("r9", **campaign), rule("r2", effective_to="2024-01-01")],
+        tariff_rules=[rule("r1"), rule("r10", **campaign), rule("r9", **campaign), never],
         operations=[
             operation("during"),
             operation("after", operation_date="2025-12-31"),
@@ -135,7 +136,7 @@ def test_keys_and_nulls_of_the_exports(given):
 
 def test_the_first_cause_that_fits_explains_a_fee(given):
     expired = {"effective_from": "2024-01-01", "effective_to": "2025-01-31"}
-    fees = {"zero": "0", "old": "50.01", "segment": "70", "channel": "200", "twice": "2", "odd": "50.02", "right": "100"}
+    fees = {"zero": 0, "old": "50.01", "segment": 70, "channel": 200, "twice": 2, "odd": "50.02", "right": 100}
     run = given(
         tariff_rules=[
             rule(),
