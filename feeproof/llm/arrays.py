@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 4 * 2**20
+# So many integers stay in the processor's cache from one operation to the next.
+CACHED_ITEMS = 2**14
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -69,6 +71,24 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[edges[:-1]], np.diff(edges)
 
 
+def rough_order(values: np.ndarray) -> np.ndarray:
+    """The order of values, taken as unsigned, by all but their lowest bits. Those carry the index through the sort."""
+    index_mask = 2 ** len(values).bit_length() - 1
+    return np.sort((values & ~index_mask | np.arange(len(values))).view(np.uint64)).view(np.int64) & index_mask
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The exact order of hashes, taken as unsigned, in half the time of `argsort`."""
+    order = rough_order(hashes)
+    return order[np.argsort(hashes[order].view(np.uint64), kind="stable")]
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers in the smallest unsigned type that holds their bits."""
+    unsigned = values.astype(np.int64, copy=False).view(np.uint64)
+    return unsigned.astype(np.min_scalar_type(unsigned.max(initial=0)), copy=False)
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values in order of first appearance. Returns each value's number, and the distinct values."""
     return pd.factorize(values)
@@ -90,10 +110,12 @@ def places_in(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, by the finalizer of SplitMix64."""
     bits = values.astype(np.int64, copy=False).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        bits ^= bits >> np.uint64(shift)
-        bits *= np.uint64(factor)
-    bits ^= bits >> np.uint64(31)
+    for start in range(0, len(bits), CACHED_ITEMS):
+        some = bits[start : start + CACHED_ITEMS]
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            some ^= some >> shift
+            some *= factor
+        some ^= some >> 31
     return bits.view(np.int64)
 
 

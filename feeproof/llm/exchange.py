@@ -20,7 +20,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from feeproof.llm.arrays import mix, run_edges
+from feeproof.llm.arrays import mix, narrowed, run_edges
 from feeproof.operators.joins import shuffle_partitions
 
 PARCELS = "address long, parcel binary"
@@ -66,24 +66,23 @@ def exchange_for(spark: SparkSession, records: int) -> Exchange:
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each key."""
-    return mix(keys) % buckets
+    return ((mix(keys).view(np.uint64) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
 
 
 def order_by_bucket(buckets: np.ndarray) -> np.ndarray:
     """A stable order of small non-negative numbers. NumPy sorts narrow integers in linear time."""
-    return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    return np.argsort(narrowed(buckets), kind="stable")
 
 
 def pack(*columns: np.ndarray) -> bytes:
     """Compress integer arrays: ascending ones as steps, and all byte by byte without their unused high bytes."""
     header, planes = [len(columns)], []
     for column in columns:
-        values = np.array(column, np.int64)
+        values = np.ascontiguousarray(column, np.int64)
         first = int(values[0]) if len(values) else 0
-        ascending = bool((values[1:] >= values[:-1]).all())
+        ascending = not np.count_nonzero(values[1:] < values[:-1])
         if ascending:
-            values[1:] -= values[:-1].copy()
-            values[:1] = 0
+            values = values - np.concatenate([values[:1], values[:-1]])
         width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
         header += [len(values), width, ascending, first]
         planes += [plane.tobytes() for plane in values.view(np.uint8).reshape(-1, 8).T[:width]]
@@ -110,9 +109,10 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
 
 def _dealt(records: Sequence[np.ndarray], span: int, source: int) -> pa.RecordBatch:
     """One parcel for each `span` buckets. Sources take turns over the addresses of a span, which bounds them all."""
-    order = order_by_bucket(records[0] // span)
-    records = [column[order] for column in records]
-    addresses = records[0] // span * span + source % span
+    if (records[0][1:] < records[0][:-1]).any():
+        order = order_by_bucket(records[0] // span)
+        records = [narrowed(column).take(order) for column in records]
+    addresses = records[0].astype(np.int64) // span * span + source % span
     edges = run_edges(addresses)
     parcels = [pack(*(column[start:stop] for column in records)) for start, stop in zip(edges, edges[1:])]
     return pa.record_batch({"address": addresses[edges[:-1]], "parcel": pa.array(parcels, pa.binary())})

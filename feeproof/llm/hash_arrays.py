@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -47,17 +48,18 @@ class HashArrays:
     _mapped: dict[int, Shard] = field(default_factory=dict, compare=False, repr=False)
 
     def write(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Store the distinct keys of one bucket. A repeated task writes the same file, and puts it in place whole."""
-        order = np.argsort(keys.view(np.uint64))
-        codes = np.zeros(len(keys), np.int64)
-        for column in counts:
-            codes = arrays.chain_hash(codes, column)
-        codes, _ = arrays.factorize(codes[order])
+        """Store the distinct keys of one bucket, which come in `hash_order`, with one row of `counts` per column.
+
+        A repeated task writes the same file, and puts it in place whole.
+        """
+        codes, _ = arrays.factorize(reduce(lambda so_far, column: arrays.mix(so_far) + column, counts))
         bits = max(1, (len(keys) // 8).bit_length())
-        slots, remainders = self._split(keys[order], bits)
+        slots, remainders = self._split(keys, bits)
         directory = arrays.offsets_of(np.bincount(slots, minlength=2**bits))
-        distinct = counts[:, order[arrays.first_places(codes)]].ravel()
-        parts = Shard(_narrowed(directory), remainders, _narrowed(codes), _narrowed(distinct))
+        # Padding lets every entry of the directory be read as if it were as long as the longest.
+        remainders = np.append(remainders, np.zeros(np.diff(directory).max() + 1, remainders.dtype))
+        distinct = counts[:, arrays.first_places(codes)].T.ravel()
+        parts = Shard(arrays.narrowed(directory), remainders, arrays.narrowed(codes), arrays.narrowed(distinct))
         batch = pa.record_batch([pa.ListArray.from_arrays([0, len(part)], part) for part in parts], Shard._fields)
 
         file_system, path = _located(self._uri(shard))
@@ -68,9 +70,9 @@ class HashArrays:
         file_system.move(draft, path)
 
     def counts_in(self, shard: int) -> np.ndarray:
-        """The counts of all keys of a shard, one row per column."""
+        """The first count of every key in a shard."""
         stored = self._shard(shard)
-        return stored.counts.reshape(self.columns, -1)[:, stored.codes].astype(np.int64)
+        return stored.counts.reshape(-1, self.columns)[:, 0].astype(np.int64).take(stored.codes)
 
     def complete(self, shard: int) -> None:
         """Once all buckets are written, give one that had no keys its empty file."""
@@ -79,21 +81,24 @@ class HashArrays:
             self.write(shard, np.empty(0, np.int64), np.empty((self.columns, 0), np.int64))
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The counts of each key, one row per column; zeros for a key that is not there."""
-        counts = np.zeros((self.columns, len(keys)), np.int64)
+        """A row of counts for each key; zeros for a key that is not there."""
         buckets = bucket_of(keys, self.shards)
         order = order_by_bucket(buckets)
-        edges = arrays.run_edges(buckets[order])
+        keys, edges = keys.take(order), arrays.run_edges(arrays.narrowed(buckets).take(order))
+        found, rows = [np.empty(0, np.int64)], [np.zeros((1, self.columns), np.int64)]
         for start, stop in zip(edges, edges[1:]):
-            asked = order[start:stop]
-            stored = self._shard(int(buckets[asked[0]]))
-            slots, wanted = self._split(keys[asked], len(stored.directory).bit_length() - 1)
-            low = stored.directory[slots].astype(np.int64)
-            lengths = stored.directory[slots + 1] - low
-            places, owners = arrays.ranges(low, lengths), arrays.owners_of(lengths)
-            hits = np.flatnonzero(stored.remainders[places] == wanted[owners])
-            counts[:, asked[owners[hits]]] = stored.counts.reshape(self.columns, -1)[:, stored.codes[places[hits]]]
-        return counts
+            stored = self._shard(int(buckets[order[start]]))
+            slots, wanted = self._split(keys[start:stop], len(stored.directory).bit_length() - 1)
+            low, width = stored.directory.take(slots), len(stored.remainders) - len(stored.codes)
+            is_equal = _windows(stored.remainders, width)[low].view(wanted.dtype) == wanted.repeat(width)
+            asked, step = np.divmod(np.flatnonzero(is_equal), width)
+            places = low[asked] + step
+            is_inside = places < stored.directory.take(slots[asked] + 1)
+            found.append(order[start + asked[is_inside]])
+            rows.append(stored.counts.reshape(-1, self.columns).take(stored.codes.take(places[is_inside]), axis=0))
+        numbers = np.zeros(len(keys), np.int32)
+        numbers[np.concatenate(found)] = np.arange(1, sum(map(len, rows)))
+        return np.concatenate(rows, dtype=np.int64).take(numbers, axis=0)
 
     def _split(self, keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
         unsigned = keys.view(np.uint64)
@@ -113,8 +118,9 @@ class HashArrays:
         return self._mapped[shard]
 
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
+def _windows(values: np.ndarray, width: int) -> np.ndarray:
+    """Every `width` consecutive values as one opaque item, which NumPy copies in a single move."""
+    return np.ndarray(len(values) - width + 1, f"V{width * values.itemsize}", values, strides=values.strides)
 
 
 def _located(uri: str) -> tuple[fs.FileSystem, str]:

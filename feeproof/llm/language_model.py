@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feeproof.llm import arrays
 from feeproof.llm.documents import or_empty, restored, shielded
-from feeproof.llm.exchange import PARCELS, Exchange, exchange_for
+from feeproof.llm.exchange import PARCELS, Exchange, bucket_of, exchange_for
 from feeproof.llm.hash_arrays import HashArrays
 from feeproof.llm.words import Words, hashes_of
 from feeproof.sources.files import exists, qualified
@@ -39,7 +39,10 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # About how many bytes of a batch there are for each distinct word in it.
 BYTES_PER_DISTINCT_WORD = 24
 # An n-gram's counts: its own; the sum of those of all that extend it; and how many of these have 1, 2 and more.
+# Nothing extends the longest n-grams, so they have only the first.
 GRAM_COLUMNS = 5
+# Records are sorted by so many bits of their bucket and first word, and then by their hash.
+LEADING_BITS = 30
 
 SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
@@ -127,7 +130,7 @@ def _vocabulary(folder: str, shards: int) -> HashArrays:
 
 
 def _gram_tables(folder: str, shards: int, order: int) -> list[HashArrays]:
-    return [HashArrays(f"{folder}/{n}-grams", shards, GRAM_COLUMNS) for n in range(1, order + 1)]
+    return [HashArrays(f"{folder}/{n}-grams", shards, GRAM_COLUMNS if n < order else 1) for n in range(1, order + 1)]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,10 +149,8 @@ def _with_starts(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.n
     return padded, places
 
 
-def _summed(keys: np.ndarray, counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct key, and the sums of its counts."""
-    numbers, _ = arrays.factorize(keys)
-    return arrays.first_places(numbers), np.array([np.bincount(numbers, column) for column in counts], np.int64)
+def _gram_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
+    return reduce(lambda so_far, ids: arrays.mix(np.add(so_far, ids, dtype=np.int64, casting="unsafe")), grams, 0)
 
 
 def _send_words(exchange: Exchange, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +161,11 @@ def _send_words(exchange: Exchange, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _store_words(vocabulary: HashArrays, bucket: int, hashes: np.ndarray, counts: np.ndarray) -> list:
     """Frequent words get low ids, which take less room in the shuffles of n-grams."""
-    first, [counts] = _summed(hashes, [counts])
-    order = np.lexsort([hashes[first], -counts])
-    ids = FIRST_WORD + bucket + vocabulary.shards * np.arange(len(order))
-    vocabulary.write(bucket, hashes[first][order], np.stack([counts[order], ids]))
+    order = arrays.hash_order(hashes)
+    starts = arrays.run_edges(hashes[order])[:-1]
+    counts, ids = np.add.reduceat(counts[order], starts), np.empty_like(starts)
+    ids[np.argsort(-counts, kind="stable")] = FIRST_WORD + bucket + vocabulary.shards * np.arange(len(ids))
+    vocabulary.write(bucket, hashes[order[starts]], np.stack([counts, ids]))
     return []
 
 
@@ -172,32 +174,42 @@ def _send_grams(
 ) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded(batches, "text"):
         hashes, codes, lengths = _tokens(batch["text"])
-        ids, places = _with_starts(vocabulary.lookup(hashes)[1][codes], lengths, order)
-        counts = np.zeros((GRAM_COLUMNS, len(places)), bool)
-        counts[0] = True
-        yield _sent(exchange, [ids[places - back] for back in reversed(range(order))], counts)
+        ids, places = _with_starts(vocabulary.lookup(hashes)[:, 1].take(codes), lengths, order)
+        yield _sent(exchange, [ids[places - back] for back in reversed(range(order))], np.zeros(len(places), np.uint8))
 
 
-def _sent(exchange: Exchange, grams: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Send each distinct n-gram once, so that a frequent one cannot crowd its bucket. Sorted ids compress better."""
-    keys = reduce(arrays.chain_hash, grams, np.zeros(1, np.int64))
-    first, sums = _summed(keys, counts)
-    order = np.argsort(grams[0][first])
-    return exchange.send(keys[first[order]], *(ids[first[order]] for ids in grams), *sums[:, order])
+def _sent(exchange: Exchange, grams: Sequence[np.ndarray], extension: np.ndarray) -> pa.RecordBatch:
+    """Send n-grams that each add one to their own count, or are the context of an `extension` with that count.
+
+    Equal records go as one, with how many times it stands, so that a frequent n-gram cannot crowd its bucket. They go
+    in order of their bucket and then of their first word, which so takes almost no room.
+    """
+    keys, bucket_bits = _gram_keys(grams), exchange.buckets.bit_length()
+    word_bits = max(LEADING_BITS - bucket_bits, 0)
+    leading = bucket_of(keys, exchange.buckets) << word_bits | np.minimum(grams[0], 2**word_bits - 1, dtype=np.int64)
+    trailing = arrays.mix(keys + extension) & (2 ** (64 - LEADING_BITS) - 1)
+    order = arrays.rough_order(leading << (64 - LEADING_BITS) | trailing)
+    columns = [arrays.narrowed(column).take(order) for column in (*grams, extension)]
+    edges = arrays.run_edges(*columns)
+    columns = [column.take(edges[:-1]) for column in columns]
+    return exchange.send(_gram_keys(columns[:-1]), *columns, np.diff(edges))
 
 
 def _store_grams(exchange: Exchange, table: HashArrays, bucket: int, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Store one bucket of one order, and send on what its n-grams add to the order below."""
-    keys = reduce(arrays.chain_hash, columns[:-GRAM_COLUMNS], np.zeros(1, np.int64))
-    first, sums = _summed(keys, columns[-GRAM_COLUMNS:])
-    table.write(bucket, keys[first], sums)
-    if len(columns) > GRAM_COLUMNS + 1:
-        count = sums[0][sums[0] > 0]
-        grams = [ids[first[sums[0] > 0]] for ids in columns[:-GRAM_COLUMNS]]
+    grams, keys = columns[:-2], _gram_keys(columns[:-2])
+    order = arrays.hash_order(keys)
+    keys, (extension, times) = keys.take(order), (arrays.narrowed(column).take(order) for column in columns[-2:])
+    edges = arrays.run_edges(keys)
+    amounts = [extension == 0, extension, extension == 1, extension == 2, extension > 2][: table.columns]
+    sums = np.diff([arrays.offsets_of(np.multiply(amount, times, dtype=np.int64))[edges] for amount in amounts])
+    table.write(bucket, keys[edges[:-1]], sums)
+    if len(grams) > 1:
+        count, first = sums[0][sums[0] > 0], order[edges[:-1][sums[0] > 0]]
+        grams = [ids.take(first) for ids in grams]
         # Without its first word, an n-gram adds one to a continuation count. Without its last, it extends a context.
         shorter = [np.concatenate(pair) for pair in zip(grams[1:], grams[:-1])]
-        extension = np.concatenate([np.zeros_like(count), count])
-        yield _sent(exchange, shorter, [extension == 0, extension, extension == 1, extension == 2, extension > 2])
+        yield _sent(exchange, shorter, np.concatenate([np.zeros_like(count), count]))
 
 
 def _counts_of_counts(spark: SparkSession, tables: Sequence[HashArrays]) -> list[list[int]]:
@@ -207,7 +219,7 @@ def _counts_of_counts(spark: SparkSession, tables: Sequence[HashArrays]) -> list
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for number, table in enumerate(tables):
                 table.complete(shard)
-                counts = table.counts_in(shard)[0]
+                counts = table.counts_in(shard)
                 figures = [counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:]]
                 yield pa.record_batch({"number": [number], "figures": [figures]})
 
@@ -218,25 +230,28 @@ def _counts_of_counts(spark: SparkSession, tables: Sequence[HashArrays]) -> list
 
 def _scored(model: LanguageModel, vocabulary: HashArrays, tables: Sequence[HashArrays], texts: pa.Array) -> pa.Array:
     hashes, codes, lengths = _tokens(texts)
-    seen, ids = vocabulary.lookup(hashes)[:, codes]
+    seen, ids = vocabulary.lookup(hashes).take(codes, axis=0).T
     ids, places = _with_starts(ids, lengths, len(tables))
 
     # Start from the uniform distribution and the empty context, then interpolate one order after the other.
     probability = np.full(len(places), 1 / (model.distinct_tokens + 1))
     total, once, twice, *more = model.counts_of_counts[0]
-    contexts = np.array([[total], [once], [twice], [sum(more)]])
+    contexts, context_of = np.array([[total, once, twice, sum(more)]]), 0
     keys, may_exist = np.zeros(len(ids), np.int64), ids != UNKNOWN
     for table, figures in zip(tables, model.counts_of_counts):
-        keys = arrays.chain_hash(np.roll(keys, 1), ids)
+        keys = arrays.mix(np.roll(keys, 1) + ids)
         numbers, distinct = arrays.factorize(np.where(may_exist, keys, 0))
-        found = table.lookup(distinct) * (distinct != 0)
+        found = table.lookup(distinct)
+        found[distinct == 0] = 0
 
-        discount, count = np.array([0, *discounts(figures[1:5])]), found[0][numbers[places]]
-        mass = count - discount[np.minimum(count, 3)] + probability * sum(map(np.multiply, discount[1:], contexts[1:]))
-        probability = np.where(contexts[0] > 0, mass / np.maximum(contexts[0], 1), probability)
+        discount, count = np.array([0, *discounts(figures[1:5])]), found[:, 0].take(numbers[places])
+        # A context that was never seen leaves all of its mass to the order below.
+        totals = np.maximum(contexts[:, 0], 1)
+        spare = sum(map(np.multiply, discount[1:], contexts.T[1:])) + (contexts[:, 0] == 0)
+        probability = (count - discount[np.minimum(count, 3)] + probability * spare[context_of]) / totals[context_of]
 
-        contexts = found[1:, numbers[places - 1]]
-        is_stored = found.any(axis=0)[numbers]
+        contexts, context_of = found[:, 1:], numbers[places - 1]
+        is_stored = (found[:, 0] > 0).take(numbers) | (ids == START)
         may_exist = is_stored & np.roll(is_stored, 1)
 
     base = np.log10((seen + 0.5) / (model.train_tokens + 0.5 * (model.distinct_tokens + 1)))
