@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeproof.operators.joins import lookup
-from feeproof.sources.scratch import Workspace, spool
+from feeproof.sources.scratch import Workspace
 
 # The batch function travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             stars = work.spool(_small_star(links))
             work.release(*superseded)
             if _are_stars(stars):
-                return spool(stars, "components")
+                return work.keep(stars)
             lowest = work.spool(stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest")))
             links, superseded = _large_star(stars, lowest), [stars, lowest]
 

@@ -73,6 +73,10 @@ class Workspace:
         self._spools[id(table)] = table, folder
         return table
 
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a spool outlast the workspace, as the call's result."""
+        return self._spools.pop(id(table))[0]
+
     def release(self, *tables: DataFrame) -> None:
         """Remove the files of those `tables` that this workspace spooled. Nothing may read them afterwards."""
         for table in tables:
