@@ -49,11 +49,11 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     It is the `doc_id`, unless that is null or repeated; then it is a hash of id and text. Only rows that agree in
     both share a key.
     """
-    unsure = spool(docs.groupBy("doc_id").agg(F.count("*").alias("row")).where("row > 1 OR doc_id IS NULL"), "ids")
-    if unsure.isEmpty():
+    unsure = docs.groupBy("doc_id").agg(F.count("*").alias("row")).where("row > 1 OR doc_id IS NULL")
+    if not unsure.count():
         return docs.withColumn("row", F.col("doc_id").cast("long"))
     key = F.when(F.isnull("row"), F.col("doc_id")).otherwise(F.xxhash64("doc_id", or_empty()))
-    return lookup(docs, unsure, ["doc_id"], spread_by="text").withColumn("row", key.cast("long"))
+    return lookup(docs, spool(unsure, "ids"), ["doc_id"], spread_by="text").withColumn("row", key.cast("long"))
 
 
 def label_per_document(labels: DataFrame, name: str) -> DataFrame:

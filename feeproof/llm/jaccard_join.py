@@ -34,6 +34,8 @@ from feeproof.sources.scratch import Workspace, short_lived_shuffles, spool
 
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(3, 4)
+# Another search for likely partners shuffles each posting several times, which costs as much as so many comparisons.
+COMPARISONS_PER_POSTING = 20
 
 
 def similarity_classes(docs: DataFrame, threshold: Fraction = THRESHOLD, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -59,26 +61,26 @@ def similar_pairs(
     rows = with_row_key(docs.select("doc_id", "text"))
     with short_lived_shuffles(docs.sparkSession), Workspace("jaccard") as work:
         join = _GroupJoin(rows, Fraction(threshold), words, work)
-        membership = rows.join(join.copies, "row", "left").selectExpr("doc_id", "coalesce(original, row) AS set_id")
-        return spool(join.all_links(), "pairs"), spool(membership, "sets")
+        membership = _attach(join.sizes, join.copies, "row", "left").select("doc_id", F.coalesce("original", "row"))
+        return spool(join.all_links(), "pairs"), spool(membership.toDF("doc_id", "set_id"), "sets")
 
 
 def _classes(rows: DataFrame, threshold: Fraction, words: int) -> DataFrame:
     with short_lived_shuffles(rows.sparkSession), Workspace("jaccard") as work:
         join = _GroupJoin(rows, Fraction(threshold), words, work)
-        labelled = work.spool(
-            rows.select("row", "doc_id")
-            .join(join.sizes.distinct(), "row")
-            .join(join.copies, "row", "left")
-            .withColumn("node", F.coalesce("original", "row"))
-            .join(join.components(), "node", "left")
-            .selectExpr("row", "doc_id", "size AS n_shingles", "coalesce(root, node) AS root")
-        )
+        nodes = _attach(join.sizes, join.copies, "row", "left").withColumn("node", F.coalesce("original", "row"))
+        rooted = _attach(nodes, join.components(), "node", "left")
+        labelled = work.spool(rooted.selectExpr("row", "doc_id", "size AS n_shingles", "coalesce(root, node) AS root"))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))
         heads = labelled.groupBy("root").agg(first.doc_id.alias("component_id"), first.row.alias("first_row"))
         return spool(salted_join(labelled, heads, ["root"], spread_by="row"), "classes")
 
 
+def _attach(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Look `key` up in a stored table. The rows of a hot key are spread by their first column."""
+    return lookup(facts, table, [key], how, spread_by=facts.columns[0])
+
+
 class _GroupJoin:
     """The groups of the distinct sets of `rows`, and the postings of their prefixes.
 
@@ -100,16 +102,16 @@ class _GroupJoin:
             census.shared(_as_tokens, partial(_token_lists, part, whole), "row long, size long, tokens array<long>")
             .withColumn("shared", F.size("tokens"))
             .withColumn("prefix", F.expr(f"slice(tokens, 1, int(shared - (size * {part} - 1) DIV {whole}))"))
-            .withColumn("digest", F.expr("IF(shared = size, array(xxhash64(tokens), xxhash64(size, tokens)), NULL)"))
+            .withColumn("digest", F.expr("IF(shared = size, xxhash64(tokens) || '/' || xxhash64(size, tokens), NULL)"))
         )
 
         whole_sets = self._sets.where("digest IS NOT NULL").select("row", "digest")
-        originals = whole_sets.groupBy("digest").agg(F.min("row").alias("original"))
-        copies = salted_join(whole_sets, originals, ["digest"], "inner", "row != original", spread_by="row")
+        originals = work.spool(whole_sets.groupBy("digest").agg(F.min("row").alias("original")))
+        copies = _attach(whole_sets, originals, "digest").where("row != original")
         #: Each `row` whose set is that of an earlier one, its `original`.
         self.copies = work.spool(copies.select("row", "original"))
 
-        distinct = self._sets.join(self.copies, "row", "left_anti")
+        distinct = _attach(self._sets, self.copies, "row", "left_anti")
         grouped = distinct.withColumn("group", F.xxhash64("size", "shared", "prefix"))
         self._members = work.spool(grouped.select("row", "group"))
         self._postings = work.spool(
@@ -135,7 +137,7 @@ class _GroupJoin:
         """
         entries = self._postings.selectExpr("*", "group AS cell", "bigint(NULL) AS component")
         cells = self._members.selectExpr("row", "group AS cell")
-        roots, postings = cells.toDF("node", "root").limit(0), self._postings.count()
+        roots = cells.toDF("node", "root").limit(0)
         while True:
             links = self._work.spool(self._verified(self._hub_pairs(entries, cells)).select("a", "b"))
             roots = connected_components(roots.union(links))
@@ -145,7 +147,7 @@ class _GroupJoin:
             pairs = meetings.agg(F.sum("pairs")).first()[0]
             if not pairs:
                 return roots
-            if pairs <= postings or links.isEmpty():
+            if pairs <= COMPARISONS_PER_POSTING * self._postings.count() or links.isEmpty():
                 rest = self._verified(self._expanded(meetings, entries, cells))
                 return connected_components(roots.union(rest.select("a", "b")))
 
@@ -155,19 +157,19 @@ class _GroupJoin:
         hubs = entries.where("size <= reach").groupBy("token").agg(F.expr(hub))
         matches = "size <= hub.reach AND hub.size <= reach AND (component = hub.component) IS NOT TRUE"
         best = salted_join(entries, hubs, ["token"], "inner", matches, "cell").groupBy("cell").agg(F.max("hub").leader)
-        pairs = salted_join(cells, best.toDF("cell", "b"), ["cell"], "inner", "row != b", "row")
-        return pairs.selectExpr("row AS a", "b")
+        pairs = _attach(cells, self._work.spool(best.toDF("cell", "b")), "cell")
+        return pairs.where("row != b").selectExpr("row AS a", "b")
 
     def _cells(self, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Split the groups by component. Returns the cell of each row, and the entries."""
         cells = self._work.spool(
-            self._members.join(roots.toDF("row", "root"), "row", "left")
+            _attach(self._members, roots.toDF("row", "root"), "row", "left")
             .withColumn("component", F.coalesce("root", "row"))
             .withColumn("cell", F.xxhash64("group", "component"))
         )
         heads = cells.groupBy("group", "component", "cell").agg(F.min("row").alias("leader"), F.count("*").alias("n"))
-        entries = salted_join(heads, self._postings.drop("leader", "n"), ["group"], "inner", spread_by="cell")
-        return cells, self._work.spool(entries)
+        postings = self._postings.select("token", "group", "size", "reach")
+        return cells, self._work.spool(_attach(postings, self._work.spool(heads), "group"))
 
     def _meetings(self, entries: DataFrame, wanted: str) -> DataFrame:
         """The tokens at which an entry of one `component` may match a no smaller one of an `other`.
@@ -199,10 +201,10 @@ class _GroupJoin:
         )
         matches = "size BETWEEN small_size AND small_reach AND small_size <= reach"
         matched = lookup(entries, offers, ["token", "component"], "inner", matches, "cell")
-        pairs = self._work.spool(matched.select("cell", "small_cell").distinct())
-        halves = salted_join(cells, pairs, ["cell"], "inner", spread_by="row").select("small_cell", "row")
-        whole = salted_join(cells, halves.toDF("cell", "b"), ["cell"], "inner", "row != b", "row")
-        return whole.selectExpr("least(row, b) AS a", "greatest(row, b) AS b").distinct()
+        pairs = matched.selectExpr("least(cell, small_cell) AS cell", "greatest(cell, small_cell) AS other")
+        halves = _attach(cells, self._work.spool(pairs.distinct()), "cell").selectExpr("row", "cell = other", "other")
+        whole = _attach(cells, self._work.spool(halves.toDF("b", "within_cell", "cell")), "cell")
+        return whole.where("row < b OR NOT within_cell").selectExpr("least(row, b) AS a", "greatest(row, b) AS b")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Those pairs of rows (`a`, `b`) that link, with their `similarity`."""

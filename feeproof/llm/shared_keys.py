@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeproof.llm.arrays import bounded, places_in, run_edges
+from feeproof.llm.arrays import bounded, hash_order, mix, places_in, run_edges
 from feeproof.llm.exchange import PARCELS, exchange_for
 from feeproof.sources.scratch import Workspace
 
@@ -41,14 +41,15 @@ class Occurrences:
 
 
 class KeyCensus:
-    """A first pass over `texts` (`row`, `text`) that counts each document's keys and finds the hot ones."""
+    """A first pass over `texts` (`row`, `doc_id`, `text`) that counts each document's keys and finds the hot ones."""
 
     def __init__(self, texts: DataFrame, extract: Extractor, work: Workspace) -> None:
         self._texts = texts.select("row", "text")
         self._extract = extract
-        census = work.spool(self._texts.mapInArrow(partial(_census, extract), "key long, row long, n long"))
-        #: `row` and `size`, its number of keys, for each input row.
-        self.sizes = census.where("key IS NULL").selectExpr("row", "n AS size")
+        named = texts.selectExpr("row", "bigint(doc_id)", "text")
+        census = work.spool(named.mapInArrow(partial(_census, extract), "key long, doc_id long, row long, n long"))
+        #: `row`, `doc_id` and `size`, its number of keys, for each input row.
+        self.sizes = census.where("key IS NULL").selectExpr("row", "doc_id", "n AS size")
         self.total = self.sizes.agg(F.sum("size")).first()[0] or 0
         repeats = census.where("key IS NOT NULL").groupBy("key").agg(F.sum("n").alias("n"), F.min("row").alias("row"))
         hot = repeats.where(F.col("n") >= HOT_COUNT).orderBy(F.desc("n"), "key").limit(MAX_HOT_KEYS)
@@ -81,7 +82,7 @@ class KeyCensus:
 
         def count(bucket: int, hot_number, key, row, *details) -> Iterator[pa.RecordBatch]:
             hot, plain = np.flatnonzero(hot_number), np.flatnonzero(hot_number == 0)
-            plain = plain[np.argsort(key[plain])]
+            plain = plain[hash_order(mix(key[plain]))]
             edges = run_edges(key[plain])
             counts, first_rows = np.diff(edges), np.minimum.reduceat(row[plain], edges[:-1])
             is_shared = first_rows != np.maximum.reduceat(row[plain], edges[:-1])
@@ -109,10 +110,11 @@ def _census(extract: Extractor, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         key, owner, *_ = extract(batch["text"])
         rows = batch["row"].to_numpy()
         sizes = np.bincount(owner, minlength=len(rows))
-        yield pa.record_batch({"key": pa.nulls(len(rows), pa.int64()), "row": rows, "n": sizes})
+        yield pa.record_batch({"key": pa.nulls(len(rows), pa.int64()), "doc_id": batch["doc_id"], "row": rows, "n": sizes})
 
-        order = np.argsort(key)
+        order = hash_order(key)
         edges = run_edges(key[order])
         repeats = np.diff(edges) >= BATCH_REPEATS
         one = order[edges[:-1][repeats]]
-        yield pa.record_batch({"key": key[one], "row": rows[owner[one]], "n": np.diff(edges)[repeats]})
+        no_ids = pa.nulls(len(one), pa.int64())
+        yield pa.record_batch({"key": key[one], "doc_id": no_ids, "row": rows[owner[one]], "n": np.diff(edges)[repeats]})
