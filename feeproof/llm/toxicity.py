@@ -5,12 +5,12 @@ Estimator" (2017). Unlabelled text is taken as clean, less the share of it that
 that corrected loss falls below zero, the model has begun to memorise and is pushed back. No example is ever needed
 of a document that is known to be clean.
 
-Features are the words of the whole text and their beginnings, which stand in for stems. Only those that are clearly
-commoner in the examples than in the corpus are used. All unlabelled documents are dealt into bags of bounded size,
-a NumPy classifier is trained on each, and their weights are averaged.
+Features are the words of the whole text and their beginnings, which stand in for stems. All those that are clearly
+commoner in the examples than in the corpus are used. All examples and all unlabelled texts are dealt into bags of
+bounded size, NumPy classifiers are trained on one bag of each kind, and their weights are averaged.
 
-A score depends on the text alone; a null text is empty. Every row counts, repeated or not. Without examples, or
-without any telling feature, every document scores 0.
+A score depends on the text alone; a null text is empty. Equal texts count once in training, since a copy is no new
+evidence, but every row is scored. Without examples, or without any telling feature, every document scores 0.
 """
 
 from __future__ import annotations
@@ -23,27 +23,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feeproof.llm import arrays
 from feeproof.llm.documents import label_per_document, or_empty, restored, shielded
 from feeproof.llm.words import Words, hashes_of
-from feeproof.operators.joins import lookup
+from feeproof.operators.joins import fits_broadcast, lookup
 from feeproof.sources.scratch import Workspace
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 STEM_BYTES = range(3, 11)
 NO_FEATURE = 0
 
+# The examples get as many bags as keep the average one within so many rows, and feature values of 12 bytes each.
 MAX_EXAMPLES = 20_000
-# Bounds the feature values of the examples that each task gets, at 12 bytes each.
 MAX_EXAMPLE_VALUES = 2**22
 BAG_ROWS = 50_000
 # While features are being chosen every word has several, so texts are then taken in smaller batches.
 COUNTING_BYTES = 2**21
 MAX_CANDIDATES = 2**18
-MAX_FEATURES = 2**13
 # A feature must be in so many examples, at this log-likelihood ratio against chance, and be toxic this often.
 MIN_EXAMPLES = 2
 MIN_EVIDENCE = 3.0
@@ -88,48 +87,41 @@ class Matrix:
 def train_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from the `docs` whose `labels` (`doc_id`, `toxic`) all say 1, with all `docs` as the unlabelled text.
 
-    The prior is the toxic share of the labelled documents, which takes those for a random sample. At most
-    `max_examples` toxic ids are used, chosen by hash. Null ids and null or conflicting labels are left out.
+    The prior is the share of examples among the distinct labelled texts, which takes those for a random sample.
+    Null ids and null or conflicting labels are left out. `max_examples` is as in `train`.
     """
     with Workspace("toxicity") as work:
-        labelled = work.spool(label_per_document(labels, "toxic").join(docs.select("doc_id").distinct(), "doc_id"))
-        prior = labelled.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
-        chosen = work.spool(labelled.where("label").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples))
-        examples = lookup(docs.select("doc_id", "text"), chosen, ["doc_id"], "left_semi", spread_by="text")
-        return train(work.spool(examples), docs, prior, max_examples)
+        texts = docs.select("doc_id", F.xxhash64(or_empty()).alias("draw")).distinct()
+        labelled = work.spool(label_per_document(labels, "toxic").join(texts, "doc_id"))
+        verdicts = labelled.groupBy("draw").agg(F.max("label").cast("int").alias("label"))
+        prior = verdicts.agg(F.avg("label")).first()[0] or 0.0
+        confirmed = work.spool(labelled.where("label").select("doc_id").distinct())
+        examples = lookup(docs.select("doc_id", "text"), confirmed, ["doc_id"], "left_semi", spread_by="text")
+        return train(examples, docs, prior, max_examples)
 
 
 def train(examples: DataFrame, unlabelled: DataFrame, prior: float, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
-    """Learn from the `text` of toxic `examples`, and of all `unlabelled` documents, of which `prior` are toxic.
+    """Learn from the distinct texts of toxic `examples`, and those of `unlabelled`, of which `prior` are toxic.
 
-    Features are chosen from all of both. The weights are fitted on all unlabelled documents, and on a sample of at
-    most `max_examples` examples with at most MAX_EXAMPLE_VALUES feature values between them.
+    Features are chosen from all of both, and the weights are fitted on all of both. One classifier takes up to about
+    `max_examples` examples; where there are more, they are shared out among several.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
     examples, unlabelled = (rows.select(or_empty().alias("text")) for rows in (examples, unlabelled))
-    corpus_rows = unlabelled.count()
-    features = _telling_features(examples, unlabelled, corpus_rows, prior)
-    if not len(features):
-        return ToxicityModel(features, np.empty(0), -math.inf)
-
-    sample = _vectors(examples, features).orderBy("draw").limit(max_examples)
-    fitting = sample.selectExpr("*", "sum(size(features)) OVER (ORDER BY draw ROWS UNBOUNDED PRECEDING) AS so_far")
-    shared = examples.sparkSession.sparkContext.broadcast(fitting.where(f"so_far <= {MAX_EXAMPLE_VALUES}").toArrow())
-
-    def fit_bag(bag: pa.Table) -> pa.Table:
-        copies = bag["copies"].to_numpy()
-        weights = fit(_matrix_of(shared.value), _matrix_of(bag), len(features), prior, copies / copies.mean())
-        return pa.table({"feature": np.arange(len(weights)), "weight": weights})
+    with Workspace("toxicity") as work:
+        examples, unlabelled = work.spool(examples.distinct()), _without_copies(unlabelled, work)
+        corpus_rows = unlabelled.count()
+        features = _telling_features(examples, unlabelled, corpus_rows, prior)
+        if not len(features):
+            return ToxicityModel(features, np.empty(0), -math.inf)
 
-    # Copies of a text are one row with a count, so that no group of them can crowd a bag.
-    distinct = _vectors(unlabelled, features).groupBy("draw", "features", "amounts").agg(F.count("*").alias("copies"))
-    bags = distinct.groupBy(F.pmod("draw", F.lit(math.ceil(corpus_rows / BAG_ROWS))))
-    fitted = bags.applyInArrow(lambda bag: fit_bag(bag.sort_by("draw")), "feature long, weight double")
-    # Decimals add up alike in any order.
-    means = fitted.groupBy("feature").agg(F.avg(F.col("weight").cast("decimal(18, 9)")).cast("double")).collect()
-    *weights, bias = (weight for _, weight in sorted(means))
-    return ToxicityModel(features, np.array(weights), bias)
+        toxic = work.spool(_vectors(examples, features))
+        example_rows, values = toxic.selectExpr("count(*)", "sum(size(features))").first()
+        toxic_bags = math.ceil(max(example_rows / max_examples, values / MAX_EXAMPLE_VALUES))
+        corpus_bags = math.ceil(corpus_rows / BAG_ROWS)
+        means = _mean_fit(toxic, toxic_bags, _vectors(unlabelled, features), corpus_bags, len(features), prior)
+    return ToxicityModel(features, means[:-1], float(means[-1]))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -148,17 +140,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return restored(score(shielded(docs, "text"), model).where(F.col("score") < THRESHOLD), docs)
 
 
-def fit(
-    toxic: Matrix, unlabelled: Matrix, columns: int, prior: float, emphasis: np.ndarray | float = 1.0
-) -> np.ndarray:
+def fit(toxic: Matrix, unlabelled: Matrix, columns: int, prior: float) -> np.ndarray:
     """Non-negative weights and, last, the bias that minimise the non-negative risk under the sigmoid loss, by Adam."""
     model, momentum, scale = np.zeros((3, columns + 1))
     penalty = np.append(np.full(columns, SPARSITY * prior / math.sqrt(toxic.rows)), 0)
     for step in range(1, STEPS + 1):
         on_toxic, on_all = (_sigmoid(rows.times(model) + model[-1]) for rows in (toxic, unlabelled))
         towards_toxic = prior * toxic.gradient(on_toxic * (1 - on_toxic), columns)
-        clean_risk = (emphasis * on_all).mean() - prior * on_toxic.mean()
-        clean_gradient = unlabelled.gradient(emphasis * on_all * (1 - on_all), columns) - towards_toxic
+        clean_risk = on_all.mean() - prior * on_toxic.mean()
+        clean_gradient = unlabelled.gradient(on_all * (1 - on_all), columns) - towards_toxic
         gradient = penalty + (clean_gradient - towards_toxic if clean_risk >= 0 else -clean_gradient)
 
         momentum += 0.1 * (gradient - momentum)
@@ -168,6 +158,39 @@ def fit(
     return model
 
 
+def _without_copies(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Each `text` once. Where the hashes of the repeated ones can be broadcast, the others are not shuffled."""
+    hashed = texts.withColumn("draw", F.xxhash64("text"))
+    repeated = work.spool(hashed.groupBy("draw").count().where("count > 1").select("draw"))
+    if not fits_broadcast(repeated):
+        return work.spool(texts.distinct())
+    single, copied = (hashed.join(F.broadcast(repeated), "draw", how).select("text") for how in ("anti", "semi"))
+    return single.union(work.spool(copied.distinct()))
+
+
+def _mean_fit(
+    toxic: DataFrame, toxic_bags: int, corpus: DataFrame, corpus_bags: int, columns: int, prior: float
+) -> np.ndarray:
+    """The mean of `fit` over pairs of bags of vectors. The side with fewer bags gives them out again in turn."""
+    pairs = max(toxic_bags, corpus_bags)
+
+    def dealt(vectors: DataFrame, bags: int) -> GroupedData:
+        own_pairs = F.expr(f"sequence(pmod(draw, {bags}), {pairs - 1}, {bags})")
+        return vectors.withColumn("pair", F.explode(own_pairs)).groupBy("pair")
+
+    def fit_pair(examples: pa.Table, unlabelled: pa.Table) -> pa.Table:
+        weights = np.empty(0)
+        if len(examples) and len(unlabelled):
+            weights = fit(*(_matrix_of(bag.sort_by("draw")) for bag in (examples, unlabelled)), columns, prior)
+        return pa.table({"feature": np.arange(len(weights)), "weight": weights})
+
+    paired = dealt(toxic, toxic_bags).cogroup(dealt(corpus, corpus_bags))
+    fitted = paired.applyInArrow(fit_pair, "feature long, weight double")
+    # Decimals add up alike in any order.
+    mean = F.avg(F.col("weight").cast("decimal(18, 9)")).cast("double").alias("weight")
+    return fitted.groupBy("feature").agg(mean).toArrow().sort_by("feature")["weight"].to_numpy()
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -199,7 +222,7 @@ def _featurized(texts: pa.Array, features: np.ndarray) -> Matrix:
 
 
 def _telling_features(examples: DataFrame, unlabelled: DataFrame, corpus_rows: int, prior: float) -> np.ndarray:
-    """The ascending hashes of the features that best set the examples apart from the corpus."""
+    """The ascending hashes of all features that set the examples apart from the corpus."""
 
     def in_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.bounded(batches, "text", COUNTING_BYTES):
@@ -230,7 +253,7 @@ def _telling_features(examples: DataFrame, unlabelled: DataFrame, corpus_rows: i
     by_chance = anywhere * examples.count() / corpus_rows
     evidence = np.where(toxic > by_chance, toxic * np.log(toxic / by_chance) - toxic + by_chance, 0)
     telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (prior * toxic / by_chance >= MIN_PRECISION))
-    return np.sort(candidates[telling[np.argsort(-evidence[telling], kind="stable")[:MAX_FEATURES]]])
+    return candidates[telling]
 
 
 def _vectors(texts: DataFrame, features: np.ndarray) -> DataFrame:

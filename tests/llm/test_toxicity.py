@@ -1,12 +1,15 @@
 """Learning from toxic examples alone, measured on unseen documents. The insults are made up for the tests."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from feeproof.llm import toxicity
+from feeproof.llm.words import hashes_of
+from feeproof.operators import joins
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, table, with_clashes
 from tests.rows import tuples
 
@@ -19,6 +22,10 @@ def text_of(random, is_toxic):
     return " ".join(words)
 
 
+def rare_words(random, count):
+    return " ".join("".join(random.choices(ascii_lowercase, k=10)) for _ in range(count))
+
+
 def labels(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
 
@@ -40,6 +47,41 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert np.mean([(score >= 0.5) == n % 2 for n, score in tuples(scored, "doc_id", "score")]) >= 0.98
 
 
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_other(spark):
+    random = Random(4)
+    copied = f"{rare_words(random, 1500)} wyrx wyrx Jorkel!"
+    rows = [(n, text_of(random, n % 5 == 0) if n < 1000 else copied) for n in range(1500)]
+    known = labels(spark, [(n, int(n % 5 == 0 or n >= 1000)) for n in range(1, 1500, 3)])
+    model = toxicity.train_from_labels(documents(spark, rows), known)
+
+    unseen = documents(spark, [(n, text_of(random, n % 2)) for n in range(400)] + [(401, copied)])
+    kept = [n for (n,) in tuples(toxicity.drop_toxic(unseen, model), "doc_id")]
+    assert sum(n % 2 for n in kept) <= 4 and 401 not in kept
+    assert sum(n % 2 == 0 for n in kept) >= 196
+
+    without_copies = toxicity.train_from_labels(documents(spark, rows[:1001]), known)
+    assert np.array_equal(model.weights, without_copies.weights) and model.bias == without_copies.bias
+
+
+def test_every_telling_feature_is_kept(spark):
+    shared = rare_words(Random(5), 1500)
+    rows = [(n, f"{shared} {n}" if n < 4 else str(n)) for n in range(100)]
+    model = toxicity.train(documents(spark, rows[:4]), documents(spark, rows), 0.04)
+    assert np.isin(hashes_of(pa.array(shared.split())), model.features).all()
+
+
+def test_examples_beyond_one_bag_are_learned_however_copies_are_found(spark, monkeypatch):
+    insults = rare_words(Random(6), 20).split()
+    rows = [(n, f"{insults[n % 20]} {n}" if n < 80 else str(n)) for n in range(800)]
+    examples, corpus = documents(spark, rows[:80]), documents(spark, rows + rows[70:90])
+    model = toxicity.train(examples, corpus, 0.1, max_examples=20)
+    scores = dict(tuples(toxicity.score(documents(spark, enumerate(["", *insults])), model), "text", "score"))
+    assert all(scores[insult] > scores[""] for insult in insults)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert np.array_equal(toxicity.train(examples, corpus, 0.1, max_examples=20).weights, model.weights)
+
+
 def test_whole_texts_are_read_and_odd_ones_are_clean(spark, model):
     clean = prose(Random(3), 50) + " filler" * 200_000
     rows = [(1, clean), (2, f"{clean} wyrx jorkel, quuxest"), *((None, text) for text in ODD_TEXTS * 2)]
