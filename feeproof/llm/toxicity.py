@@ -30,7 +30,7 @@ from feeproof.llm import arrays
 from feeproof.llm.documents import label_per_document, or_empty, restored, shielded
 from feeproof.llm.words import Words, hashes_of
 from feeproof.operators.joins import fits_broadcast, lookup
-from feeproof.sources.scratch import Workspace
+from feeproof.sources.scratch import Workspace, short_lived_shuffles
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 STEM_BYTES = range(3, 11)
@@ -42,7 +42,6 @@ MAX_EXAMPLE_VALUES = 2**22
 BAG_ROWS = 50_000
 # While features are being chosen every word has several, so texts are then taken in smaller batches.
 COUNTING_BYTES = 2**21
-MAX_CANDIDATES = 2**18
 # A feature must be in so many examples, at this log-likelihood ratio against chance, and be toxic this often.
 MIN_EXAMPLES = 2
 MIN_EVIDENCE = 3.0
@@ -223,8 +222,23 @@ def _featurized(texts: pa.Array, features: np.ndarray) -> Matrix:
 
 def _telling_features(examples: DataFrame, unlabelled: DataFrame, corpus_rows: int, prior: float) -> np.ndarray:
     """The ascending hashes of all features that set the examples apart from the corpus."""
+    example_rows = examples.count()
+    if example_rows < MIN_EXAMPLES or not corpus_rows:
+        return np.empty(0, np.int64)
 
-    def in_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    candidates = _frequencies(examples, "toxic").where(f"feature != {NO_FEATURE} AND toxic >= {MIN_EXAMPLES}")
+    counts = candidates.join(_frequencies(unlabelled, "anywhere"), "feature", "left")
+    toxic, by_chance = F.col("toxic"), F.coalesce("anywhere", F.lit(1.0)) * example_rows / corpus_rows
+    evidence = F.when(toxic > by_chance, toxic * F.log(toxic / by_chance) - toxic + by_chance).otherwise(0)
+    telling = counts.where((evidence >= MIN_EVIDENCE) & (toxic * prior / by_chance >= MIN_PRECISION))
+    with Workspace("toxicity") as work, short_lived_shuffles(examples.sparkSession):
+        return np.sort(work.spool(telling.select("feature")).toArrow()["feature"].to_numpy())
+
+
+def _frequencies(texts: DataFrame, name: str) -> DataFrame:
+    """Every `feature` of some texts and, under `name`, how many of them have it."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.bounded(batches, "text", COUNTING_BYTES):
             words = Words(batch["text"])
             hashes = _word_features(words)
@@ -232,28 +246,7 @@ def _telling_features(examples: DataFrame, unlabelled: DataFrame, corpus_rows: i
             counts = np.bincount(_counted(words, columns.reshape(hashes.shape)).column, minlength=len(distinct))
             yield pa.record_batch({"feature": distinct, "n": counts})
 
-    def in_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(candidates), np.int64)
-        for batch in arrays.bounded(batches, "text", COUNTING_BYTES):
-            counts += np.bincount(_featurized(batch["text"], candidates).column, minlength=len(candidates))
-        yield pa.record_batch({"feature": candidates, "n": counts}).filter(counts > 0)
-
-    def frequencies(texts: DataFrame, count) -> DataFrame:
-        return texts.mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-
-    common = frequencies(examples, in_examples).where(f"feature != {NO_FEATURE} AND n >= {MIN_EXAMPLES}")
-    commonest = common.orderBy(F.desc("n"), "feature").limit(MAX_CANDIDATES).toArrow().sort_by("feature")
-    candidates, toxic = (column.to_numpy() for column in commonest.columns)
-    if not len(candidates) or not corpus_rows:
-        return candidates[:0]
-    found = frequencies(unlabelled, in_corpus).toArrow()
-    anywhere = np.ones(len(candidates))
-    anywhere[np.searchsorted(candidates, found["feature"].to_numpy())] = found["n"].to_numpy()
-
-    by_chance = anywhere * examples.count() / corpus_rows
-    evidence = np.where(toxic > by_chance, toxic * np.log(toxic / by_chance) - toxic + by_chance, 0)
-    telling = np.flatnonzero((evidence >= MIN_EVIDENCE) & (prior * toxic / by_chance >= MIN_PRECISION))
-    return candidates[telling]
+    return texts.mapInArrow(counted, "feature long, n long").groupBy("feature").agg(F.sum("n").alias(name))
 
 
 def _vectors(texts: DataFrame, features: np.ndarray) -> DataFrame:

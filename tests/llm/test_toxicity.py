@@ -70,6 +70,14 @@ def test_every_telling_feature_is_kept(spark):
     assert np.isin(hashes_of(pa.array(shared.split())), model.features).all()
 
 
+def test_a_rare_insult_is_found_among_very_many_commoner_words(spark):
+    neutral = rare_words(Random(7), 40_000)
+    rows = [(n, f"{neutral} {n}" + " wyrx" * (n < 2)) for n in range(40)]
+    model = toxicity.train(documents(spark, rows[:3]), documents(spark, rows), 3 / 40)
+    assert np.isin(hashes_of(pa.array(["wyrx"])), model.features).all()
+    assert not np.isin(hashes_of(pa.array(neutral.split())), model.features).any()
+
+
 def test_examples_beyond_one_bag_are_learned_however_copies_are_found(spark, monkeypatch):
     insults = rare_words(Random(6), 20).split()
     rows = [(n, f"{insults[n % 20]} {n}" if n < 80 else str(n)) for n in range(800)]
