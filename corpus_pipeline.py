@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feeproof.llm import jaccard_join, suffix_dedup, toxicity
 from feeproof.llm.documents import read_table
-from feeproof.llm.queries import standard_mixture, standard_packing, standard_toxicity_model
+from feeproof.llm.queries import standard_mixture, standard_packing
 from feeproof.sources.scratch import Workspace, spool
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the confirmed toxic documents, and drop all that score like them."""
-    return toxicity.drop_toxic(docs, standard_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
+    return toxicity.drop_toxic(docs, toxicity.train_from_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -101,16 +101,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, by a model that has learned from four fifths of them."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    scored = toxicity.score(docs, standard_toxicity_model(docs, labels))
+    model = toxicity.train_from_labels(*(rows.where(~in_fold(TOXICITY_HOLDOUT)) for rows in (docs, labels)))
+    scored = toxicity.score(docs, model)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", in_fold(TOXICITY_HOLDOUT).alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def standard_toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """The production toxicity model of some documents. It sees neither the texts nor the labels of its holdout."""
-    return toxicity.train_from_labels(*(rows.where(~in_fold(TOXICITY_HOLDOUT)) for rows in (docs, labels)))
-
-
 def standard_mixture(docs: DataFrame) -> mixing.Mixture:
     """The production mix of some documents."""
     return mixing.Mixture(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS), MIX_RATIO, MAX_EPOCHS)

@@ -35,6 +35,17 @@ def test_toxicity_holds_on_the_held_out_labels_and_never_reads_them(spark, mediu
     assert tuples(queries.toxicity_scores(spark, str(tmp_path))) == tuples(scores)
 
 
+def test_the_toxicity_stage_learns_from_every_fold(spark, tmp_path):
+    random = Random(2)
+    toxic = {n for n in range(300) if zlib.crc32(str(n).encode()) % 5 == queries.TOXICITY_HOLDOUT}
+    # The insult is made up for the test.
+    docs = documents(spark, [(n, prose(random, 100) + " wyrx wyrx" * (n in toxic)) for n in range(300)])
+    labels = table(spark, [(n, int(n in toxic)) for n in range(140)], doc_id=pa.int64(), toxic=pa.int32())
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert {n for (n,) in tuples(kept, "doc_id")} == set(range(300)) - toxic
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     tokenizer_file()
     random = Random(1)
