@@ -40,8 +40,6 @@ REFIT_SLACKS = (0.03, 0.003)
 TERM_COST = 1.1
 # How many more charges a change of formula must reproduce than staying with the old one would.
 CHANGE_COST = 1.25
-# A formula is also tried so many months before and after those of its draft, however long the history is.
-NEARBY_MONTHS = 6
 
 
 def fit_rule_prices(
@@ -74,7 +72,7 @@ def reconstruct_price_list(operations: DataFrame, charges: DataFrame) -> DataFra
     """The price list that best reproduces the charges, found without consulting any tariff.
 
     Each tariff key's days are first grouped into drafts, and a formula is fitted to every draft in a way that ignores
-    wrong fees. Every posted charge is then tried against the formulas of its time, and days are cut into periods by the
+    wrong fees. Every posted charge is then tried against all formulas of its key, and days are cut into periods by the
     formula that fits them. A period runs from its first to its last day with charges. A floor or cap that no charge
     reached cannot be known and is given as 0; `charges` and `reproduced_share` tell how far to trust a row.
     """
@@ -93,10 +91,8 @@ def reconstruct_price_list(operations: DataFrame, charges: DataFrame) -> DataFra
     )
     drafts = checkpoint(_drafts(observed))
     formulas = _fit_formulas(lookup(observed, drafts, [*TARIFF_KEY, "operation_date"]))
-    nearby = f"explode(transform(sequence(-{NEARBY_MONTHS}, {NEARBY_MONTHS}), n -> add_months({MONTH}, n))) AS month"
-    candidates = checkpoint(join_on(drafts.selectExpr(*DRAFT, nearby).distinct(), formulas, DRAFT))
     periods = (
-        lookup(observed.withColumn("month", F.expr(MONTH)), candidates, [*TARIFF_KEY, "month"], "inner")
+        lookup(observed, formulas, TARIFF_KEY, "inner")
         .groupBy(*DRAFT, "operation_date")
         .agg(F.expr("count(*) AS charges"), F.expr(f"count_if(abs(fee - {FORMULA}) <= {CENT_SLACK}) AS reproduced"))
         .groupBy(*TARIFF_KEY)

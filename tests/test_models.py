@@ -214,6 +214,18 @@ def test_a_planted_price_list_is_recovered_despite_wrong_fees(spark):
     assert [float(period["rate"]) for period in found] == pytest.approx([0.01, 0, 0, 0.002], rel=0.001)
 
 
+def test_distant_days_with_a_wrong_or_missing_rule_get_the_formula_of_their_key(spark):
+    rows = [(date(2024, 1, 1 + n), 100 * (n + 1), "right") for n in range(30)]
+    rows += [(date(2024, 11, 15), 777, None), (date(2025, 9, 15), 1234, "wrong")]
+    operations = [operation(str(day), operation_date=day, amount=f"{amount:.2f}") for day, amount, _ in rows]
+    charges = [charge(str(day), f"{amount / 100:.2f}", applied_tariff_rule_id=rule) for day, amount, rule in rows]
+
+    found = reconstruct_price_list(frame(spark, OPERATIONS, *operations), frame(spark, CHARGES, *charges))
+    assert tuples(found, "effective_from", "effective_to", "rate", "charges", "reproduced_share") == [
+        (date(2024, 1, 1), date(2025, 9, 15), Decimal("0.01"), 32, 1.0)
+    ]
+
+
 def test_the_recovered_price_list_reproduces_most_charges(spark, medium):
     found = spool(learning.tariff_reconstruction(spark, medium.folder))
     periods = found.toPandas()
