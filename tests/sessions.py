@@ -25,3 +25,18 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """How many rows with `column` are shuffled to compute `rows`, with automatic broadcasts off as on large tables."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(rows.sparkSession, settings):
+        fresh = rows.select("*")
+        fresh.collect()
+    pending, total = [fresh._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
