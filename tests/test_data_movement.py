@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from feeproof import reconcile
+from feeproof.jobs import incremental
 from feeproof.jobs.intake import admit, current_table
 from feeproof.jobs.load import store_tables
 from feeproof.jobs.mart import store_control_table
 from feeproof.operators import joins, key_sets
 from feeproof.plans.dataset import Dataset
-from feeproof.schemas import CHARGES, CONTROL, OPERATION_FEED, OPERATIONS, TARIFF_RULES
+from feeproof.schemas import CHARGE_FEED, CHARGES, CONTROL, OPERATION_FEED, OPERATIONS, TARIFF_RULES
 from feeproof.sources import monthly_tables
 from tests.comparison import assert_same
 from tests.rows import charge, frame, line, operation, rule, tuples, write_table
@@ -85,3 +86,14 @@ def test_months_are_written_side_by_side_and_the_setting_is_put_back(spark, data
     monthly_tables.replace_monthly_table(data.operations, f"{raw}.operations")
     assert open_files == {f"{raw}.operations": monthly_tables.MAX_OPEN_MONTHS}
     assert spark.conf.get(monthly_tables.OPEN_FILES) == "0"
+
+
+def test_a_large_refresh_does_not_shuffle_the_rows_that_stay(spark, data, mart, monkeypatch):
+    raw, table = data.as_namespace(*INPUTS), f"{mart}.{CONTROL.name}"
+    store_control_table(spark, raw, mart)
+    lines = frame(spark, CHARGE_FEED, *(line(number, charge(name, "7")) for number, name in enumerate(IDS[-30:])))
+    shuffled = watch_inserts(monkeypatch, whole_rows_shuffled)
+    assert incremental.refresh_mart(spark, frame(spark, OPERATION_FEED), lines, raw, mart).count() == 30
+    assert shuffled[table] == 30
+    fees = tuples(spark.table(table), "operation_id", "actual_fee")
+    assert fees == [(name, 7 if name in IDS[-30:] else 100) for name in IDS]
