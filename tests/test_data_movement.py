@@ -1,5 +1,7 @@
 """What the jobs shuffle and write once their tables are too large to broadcast. All rows are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -12,6 +14,7 @@ from feeproof.operators import joins, key_sets
 from feeproof.plans.dataset import Dataset
 from feeproof.schemas import CHARGE_FEED, CHARGES, CONTROL, OPERATION_FEED, OPERATIONS, TARIFF_RULES
 from feeproof.sources import monthly_tables
+from feeproof.sources.csv_files import csv_path, read_typed
 from tests.comparison import assert_same
 from tests.rows import charge, frame, line, operation, rule, tuples, write_table
 from tests.sessions import shuffled_rows
@@ -97,3 +100,9 @@ def test_a_large_refresh_does_not_shuffle_the_rows_that_stay(spark, data, mart,
     assert shuffled[table] == 30
     fees = tuples(spark.table(table), "operation_id", "actual_fee")
     assert fees == [(name, 7 if name in IDS[-30:] else 100) for name in IDS]
+
+
+def test_scratch_exports_are_compressed_and_hold_the_same_rows(spark, awkward):
+    exported = read_typed(spark, csv_path(awkward.as_csv(OPERATIONS), OPERATIONS.name), OPERATIONS.schema)
+    assert {Path(path).suffix for path in exported.inputFiles()} == {".gz"}
+    assert_same(exported, awkward.operations)
