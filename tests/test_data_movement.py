@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from feeproof import reconcile
-from feeproof.jobs import incremental
+from feeproof.jobs import incremental, reports
 from feeproof.jobs.intake import admit, current_table
 from feeproof.jobs.load import store_tables
 from feeproof.jobs.mart import store_control_table
@@ -106,3 +106,17 @@ def test_scratch_exports_are_compressed_and_hold_the_same_rows(spark, awkward):
     exported = read_typed(spark, csv_path(awkward.as_csv(OPERATIONS), OPERATIONS.name), OPERATIONS.schema)
     assert {Path(path).suffix for path in exported.inputFiles()} == {".gz"}
     assert_same(exported, awkward.operations)
+
+
+def test_reports_from_csv_shuffle_only_wrongly_charged_operations(spark, data, tmp_path, monkeypatch):
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def measured(writer, path, **options):
+        if writer._df.columns == CONTROL.columns:
+            shuffled.append(whole_rows_shuffled(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    reports.reports_from_csv(spark, data.as_csv(*INPUTS), str(tmp_path / "out"))
+    assert shuffled == [3]
+    assert_same(reports.read_report(spark, str(tmp_path / "out"), CONTROL.name), data.control)
