@@ -11,6 +11,7 @@ from feeproof.jobs.intake import admit, current_table
 from feeproof.jobs.load import store_tables
 from feeproof.jobs.mart import store_control_table
 from feeproof.operators import joins, key_sets
+from feeproof.plans import updates
 from feeproof.plans.dataset import Dataset
 from feeproof.schemas import CHARGE_FEED, CHARGES, CONTROL, OPERATION_FEED, OPERATIONS, TARIFF_RULES
 from feeproof.sources import monthly_tables
@@ -120,3 +121,14 @@ def test_reports_from_csv_shuffle_only_wrongly_charged_operations(spark, data, t
     reports.reports_from_csv(spark, data.as_csv(*INPUTS), str(tmp_path / "out"))
     assert shuffled == [3]
     assert_same(reports.read_report(spark, str(tmp_path / "out"), CONTROL.name), data.control)
+
+
+def test_a_large_merge_shuffles_neither_lone_lines_nor_unchanged_rows(spark, data, tmp_path, monkeypatch):
+    lines = [line(number, operation(name, region="south")) for number, name in enumerate(["new", *IDS[:30]])]
+    write_table(tmp_path, OPERATION_FEED, [*lines, lines[0]])
+    inserts = watch_inserts(monkeypatch, lambda rows: (rows.count(), shuffled_rows(rows, "exported_at")))
+    merged = updates.operations_upsert(spark, data.folder)
+    assert [counts for name, counts in inserts.items() if name.endswith("_accepted")] == [(31, 1)]
+    assert whole_rows_shuffled(merged) == 31
+    changes = [("new", "inserted"), *((name, "updated" if name in IDS[:30] else "unchanged") for name in IDS)]
+    assert tuples(merged, "operation_id", "change") == changes
