@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feeproof.functions.measures import as_total
 from feeproof.functions.pricing import ALTERNATIVE, RATE_CHARGE, STANDARD, Convention, bounded_fee, fee_basis
 from feeproof.operators.joins import join_on, lookup
+from feeproof.operators.stacking import stack
 from feeproof.operators.tariffs import CAN_APPLY, COVERS_DATE, PriceList
 from feeproof.schemas import TARIFF_KEY
 
@@ -21,12 +22,12 @@ LOOKUP_COLUMNS = ("operation_id", "operation_date", *TARIFF_KEY)
 
 def ranked_candidates(operations: DataFrame, prices: PriceList) -> DataFrame:
     """Every rule with an operation's tariff key, whether it is valid on the date, and if so its precedence."""
-    # Shuffling before the join moves each operation once instead of once per candidate.
-    candidates = prices.candidates(operations.select(*LOOKUP_COLUMNS).repartition("operation_id"))
-    place = F.row_number().over(Window.partitionBy("operation_id").orderBy(F.desc("is_valid"), *prices.precedence))
-    return candidates.withColumn("is_valid", F.expr(f"coalesce({COVERS_DATE}, false)")).select(
-        "operation_id", "tariff_rule_id", "is_valid", F.when(F.col("is_valid"), place).alias("precedence")
-    )
+    is_valid = F.expr(f"coalesce({COVERS_DATE}, false)")
+    candidates = prices.candidates(operations.select(*LOOKUP_COLUMNS)).withColumn("is_valid", is_valid)
+    # Only valid candidates are sorted. They are shuffled after the join, so that tasks are sized by what they sort.
+    place = F.row_number().over(Window.partitionBy("operation_id").orderBy(*prices.precedence))
+    parts = [candidates.where("is_valid").withColumn("precedence", place), candidates.where("NOT is_valid")]
+    return stack(parts).select("operation_id", "tariff_rule_id", "is_valid", "precedence")
 
 
 def uncovered_operations(operations: DataFrame, prices: PriceList) -> DataFrame:

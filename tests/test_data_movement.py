@@ -11,14 +11,14 @@ from feeproof.jobs.intake import admit, current_table
 from feeproof.jobs.load import store_tables
 from feeproof.jobs.mart import store_control_table
 from feeproof.operators import joins, key_sets
-from feeproof.plans import updates
+from feeproof.plans import tariffs, updates
 from feeproof.plans.dataset import Dataset
 from feeproof.schemas import CHARGE_FEED, CHARGES, CONTROL, OPERATION_FEED, OPERATIONS, TARIFF_RULES
 from feeproof.sources import monthly_tables
 from feeproof.sources.csv_files import csv_path, read_typed
 from tests.comparison import assert_same
 from tests.rows import charge, frame, line, operation, rule, tuples, write_table
-from tests.sessions import shuffled_rows
+from tests.sessions import plan_of, shuffled_rows
 
 INPUTS = (OPERATIONS, TARIFF_RULES, CHARGES)
 IDS = [f"op{number:03}" for number in range(200)]
@@ -132,3 +132,12 @@ def test_a_large_merge_shuffles_neither_lone_lines_nor_unchanged_rows(spark, dat
     assert whole_rows_shuffled(merged) == 31
     changes = [("new", "inserted"), *((name, "updated" if name in IDS[:30] else "unchanged") for name in IDS)]
     assert tuples(merged, "operation_id", "change") == changes
+
+
+def test_only_valid_candidates_are_sorted(spark, data, tmp_path):
+    expired = [rule(f"old{number}", effective_to="2025-01-31") for number in range(9)]
+    write_table(tmp_path, TARIFF_RULES, [rule(), rule("campaign", effective_from="2025-01-20"), *expired])
+    ranked = tariffs.tariff_candidates(spark, data.folder)
+    assert shuffled_rows(ranked, "tariff_rule_id") == 2 * len(IDS) and plan_of(ranked).count(") Sort") == 1
+    expected = [("campaign", True, 1), *((old["tariff_rule_id"], False, None) for old in expired), ("r1", True, 2)]
+    assert tuples(ranked) == [(name, *candidate) for name in IDS for candidate in expected]
