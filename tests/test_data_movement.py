@@ -11,7 +11,7 @@ from feeproof.jobs.intake import admit, current_table
 from feeproof.jobs.load import store_tables
 from feeproof.jobs.mart import store_control_table
 from feeproof.operators import joins, key_sets
-from feeproof.plans import tariffs, updates
+from feeproof.plans import reporting, tariffs, updates
 from feeproof.plans.dataset import Dataset
 from feeproof.schemas import CHARGE_FEED, CHARGES, CONTROL, OPERATION_FEED, OPERATIONS, TARIFF_RULES
 from feeproof.sources import monthly_tables
@@ -34,6 +34,20 @@ def data(spark, tmp_path, monkeypatch):
     return Dataset(spark, str(tmp_path))
 
 
+@pytest.fixture
+def report_shuffles(monkeypatch):
+    """For each operation-level report written, how many rows were shuffled with their id and with their labels."""
+    found, write = [], DataFrameWriter.csv
+
+    def measured(writer, path, **options):
+        if CONTROL.name in path:
+            found.append((shuffled_rows(writer._df, "operation_id"), whole_rows_shuffled(writer._df)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", measured)
+    return found
+
+
 def watch_inserts(monkeypatch, measure):
     """A dictionary that is filled with `measure` of the rows last inserted into each table."""
     found, insert = {}, DataFrameWriter.insertInto
@@ -141,3 +155,8 @@ def test_only_valid_candidates_are_sorted(spark, data, tmp_path):
     assert shuffled_rows(ranked, "tariff_rule_id") == 2 * len(IDS) and plan_of(ranked).count(") Sort") == 1
     expected = [("campaign", True, 1), *((old["tariff_rule_id"], False, None) for old in expired), ("r1", True, 2)]
     assert tuples(ranked) == [(name, *candidate) for name in IDS for candidate in expected]
+
+
+def test_labels_do_not_cross_the_shuffle_that_orders_a_report(spark, data, report_shuffles):
+    assert tuples(reporting.reports_from_mart(spark, data.folder), "operations", "deviations") == [(200, 3)]
+    assert report_shuffles == [(200, 0)]
