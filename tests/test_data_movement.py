@@ -16,9 +16,11 @@ from feeproof.plans.dataset import Dataset
 from feeproof.schemas import CHARGE_FEED, CHARGES, CONTROL, OPERATION_FEED, OPERATIONS, TARIFF_RULES
 from feeproof.sources import monthly_tables
 from feeproof.sources.csv_files import csv_path, read_typed
+from feeproof.sources.scratch import spool
 from tests.comparison import assert_same
 from tests.rows import charge, frame, line, operation, rule, tuples, write_table
-from tests.sessions import plan_of, shuffled_rows
+from tests.sessions import configured, plan_of, shuffled_rows
+from tests.test_jobs import report_rows
 
 INPUTS = (OPERATIONS, TARIFF_RULES, CHARGES)
 IDS = [f"op{number:03}" for number in range(200)]
@@ -160,3 +162,16 @@ def test_only_valid_candidates_are_sorted(spark, data, tmp_path):
 def test_labels_do_not_cross_the_shuffle_that_orders_a_report(spark, data, report_shuffles):
     assert tuples(reporting.reports_from_mart(spark, data.folder), "operations", "deviations") == [(200, 3)]
     assert report_shuffles == [(200, 0)]
+
+
+@pytest.mark.parametrize("labels_fit", [True, False])
+def test_a_large_report_has_the_same_lines_in_order(spark, awkward, tmp_path, monkeypatch, report_shuffles, labels_fit):
+    control = spool(awkward.control)
+    count = control.count()
+    reports.write_operation_level(control, str(tmp_path / "few"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", count - 1 if labels_fit else 0)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        reports.write_operation_level(control, str(tmp_path / "many"))
+    assert report_shuffles[-1] == (count, 0 if labels_fit else count)
+    assert len(list(tmp_path.glob("many/*/part-*"))) > 1
+    assert report_rows(tmp_path / "many", CONTROL.name) == report_rows(tmp_path / "few", CONTROL.name)
