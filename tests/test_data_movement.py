@@ -175,3 +175,8 @@ def test_a_large_report_has_the_same_lines_in_order(spark, awkward, tmp_path, mo
     assert report_shuffles[-1] == (count, 0 if labels_fit else count)
     assert len(list(tmp_path.glob("many/*/part-*"))) > 1
     assert report_rows(tmp_path / "many", CONTROL.name) == report_rows(tmp_path / "few", CONTROL.name)
+
+
+def test_the_operation_level_report_alone_is_ordered_without_its_labels(spark, data, report_shuffles):
+    assert_same(reporting.operation_level_report(spark, data.folder), data.control)
+    assert report_shuffles == [(200, 0)]
