@@ -1,5 +1,6 @@
 """What the jobs shuffle and write once their tables are too large to broadcast. All rows are made up for the tests."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,8 @@ from feeproof.jobs import incremental, reports
 from feeproof.jobs.intake import admit, current_table
 from feeproof.jobs.load import store_tables
 from feeproof.jobs.mart import store_control_table
-from feeproof.operators import joins, key_sets
+from feeproof.operators import joins, key_sets, ordering
+from feeproof.operators.control import _unsettled_ids
 from feeproof.plans import reporting, tariffs, updates
 from feeproof.plans.dataset import Dataset
 from feeproof.schemas import CHARGE_FEED, CHARGES, CONTROL, OPERATION_FEED, OPERATIONS, TARIFF_RULES
@@ -92,6 +94,17 @@ def test_comparing_fees_first_gives_the_same_control_table(spark, monkeypatch, b
     assert found.dtypes == expected.dtypes and tuples(found) == tuples(expected)
 
 
+def test_more_charges_are_compared_by_more_tasks_of_the_same_size(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SORT_BYTES", 12_800, raising=False)
+    for count in (2000, 8000):
+        priced = spark.range(count).selectExpr("id AS operation_id", "1 AS expected_fee")
+        unsettled = _unsettled_ids(priced, spark.range(count).selectExpr("id AS operation_id", "2 AS actual_fee"))
+        placed = unsettled.selectExpr("*", "spark_partition_id() AS task").collect()
+        assert sorted(row.operation_id for row in placed) == list(range(count))
+        assert max(Counter(row.task for row in placed).values()) <= 250
+        assert shuffled_rows(unsettled, "operation_id") == 2 * count
+
+
 def test_only_lines_that_compete_are_shuffled_for_a_rebuild(spark, data):
     raw = data.as_namespace(OPERATIONS)
     lines = [line(number, operation(name, region="south")) for number, name in enumerate(IDS)]
@@ -177,6 +190,18 @@ def test_a_large_report_has_the_same_lines_in_order(spark, awkward, tmp_path, mo
     assert report_rows(tmp_path / "many", CONTROL.name) == report_rows(tmp_path / "few", CONTROL.name)
 
 
+@pytest.mark.parametrize("labels_fit", [True, False])
+def test_a_longer_report_is_sorted_by_more_tasks_of_the_same_size(spark, monkeypatch, labels_fit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 20 if labels_fit else 0)
+    monkeypatch.setattr(ordering, "SORT_BYTES", 100_000, raising=False)
+    for count in (1000, 4000):
+        rows = spark.range(count).selectExpr("id", "repeat('x', 1000) AS label")
+        ordered = ordering.sort_wide(rows, [ordering.Descending("id")], ["label"])
+        placed = ordered.selectExpr("*", "spark_partition_id() AS task").collect()
+        assert [row[:2] for row in placed] == [(number, "x" * 1000) for number in reversed(range(count))]
+        assert max(Counter(row.task for row in placed).values()) <= 125
+
+
 def test_the_operation_level_report_alone_is_ordered_without_its_labels(spark, data, report_shuffles):
     assert_same(reporting.operation_level_report(spark, data.folder), data.control)
     assert report_shuffles == [(200, 0)]
