@@ -9,24 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feeproof.llm import jaccard_join, suffix_dedup, toxicity
-from feeproof.llm.documents import read_table
+from feeproof.llm.documents import read_table, small_batches
 from feeproof.llm.queries import standard_mixture, standard_packing
 from feeproof.sources.scratch import Workspace, spool
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the confirmed toxic documents, and drop all that score like them."""
-    return toxicity.drop_toxic(docs, toxicity.train_from_labels(docs, read_table(spark, sf_dir, "labels")))
+    with small_batches(spark):
+        return toxicity.drop_toxic(docs, toxicity.train_from_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of near duplicates."""
-    return jaccard_join.drop_near_duplicates(docs)
+    with small_batches(spark):
+        return jaccard_join.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out of each text what it repeats, over 50 bytes or more, from a document with a lower id."""
-    return suffix_dedup.remove_repeats(docs)
+    with small_batches(spark):
+        return suffix_dedup.remove_repeats(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Packs tokenized documents into training sequences: concatenate them all, and cut the stream into fixed windows.
 
 The first pass tokenizes, and notes where each document begins within its partition. Prefix sums over the partitions'
-totals turn that into offsets in the whole stream. The second pass cuts at the multiples of the window. No token is
-shuffled, and only the last sequence needs padding.
+totals turn that into offsets in the whole stream. The second pass cuts at the multiples of the window, without sending
+the ids to Python again. No token is shuffled, and only the last sequence needs padding.
 """
 
 from __future__ import annotations
@@ -16,16 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeproof.llm import arrays
-from feeproof.llm.documents import or_empty
+from feeproof.llm.documents import or_empty, small_batches
 from feeproof.llm.tokenizer import Encoder
 from feeproof.sources.scratch import spool
 
 WINDOW = 4096
 
 TOKENIZED = "doc_id long, part long, local_offset long, doc_tokens long, ids binary"
-PIECES = (
-    "doc_id long, doc_offset long, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
-)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW) -> DataFrame:
@@ -40,8 +37,8 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW
     """
     if window < 1:
         raise ValueError("window must be positive")
-    context = docs.sparkSession.sparkContext
-    encoder = Encoder(docs.sparkSession, tokenizer_file)
+    spark = docs.sparkSession
+    encoder = Encoder(spark, tokenizer_file)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, so_far = TaskContext.get().partitionId(), 0
@@ -54,17 +51,12 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW
 
     # Both readers below see the same stored offsets, whatever order a repeated task might have read its rows in.
     texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
-    tokenized = spool(texts.mapInArrow(tokenize, TOKENIZED), "tokens")
+    with small_batches(spark):
+        tokenized = spool(texts.mapInArrow(tokenize, TOKENIZED), "tokens")
     totals = tokenized.groupBy("part").agg(F.sum("doc_tokens").alias("tokens")).toArrow().sort_by("part")
-    part_starts = context.broadcast((totals["part"].to_numpy(), arrays.offsets_of(totals["tokens"].to_numpy())))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, starts = part_starts.value
-        for batch in arrays.bounded(batches, "ids"):
-            begin = starts[np.searchsorted(parts, batch["part"].to_numpy())] + batch["local_offset"].to_numpy()
-            yield _pieces(batch, begin, window)
-
-    return tokenized.mapInArrow(cut, PIECES)
+    starts = pa.table({"part": totals["part"], "part_start": arrays.offsets_of(totals["tokens"].to_numpy())[:-1]})
+    placed = tokenized.join(F.broadcast(spark.createDataFrame(starts)), "part")
+    return _pieces(placed.withColumn("doc_offset", F.col("part_start") + F.col("local_offset")), window)
 
 
 def sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -79,15 +71,22 @@ def sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame
     return gathered.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.boundary").alias("boundaries"))
 
 
-def _pieces(batch: pa.RecordBatch, begin: np.ndarray, window: int) -> pa.RecordBatch:
-    """Cut documents that `begin` at these offsets of the stream."""
-    end = begin + batch["doc_tokens"].to_numpy()
-    counts = (end - 1) // window - begin // window + 1
-    doc, sequence = arrays.owners_of(counts), arrays.ranges(begin // window, counts)
-    low, high = np.maximum(begin[doc], sequence * window), np.minimum(end[doc], (sequence + 1) * window)
-    ids = arrays.binaries(arrays.bytes_of(batch["ids"])[0].view("<u4"), arrays.offsets_of(high - low))
-    numbers = [begin[doc], (end - begin)[doc], low - begin[doc], high - low, sequence, low % window]
-    return pa.record_batch([batch["doc_id"].take(doc), *numbers, ids], _names(PIECES))
+def _pieces(placed: DataFrame, window: int) -> DataFrame:
+    """Cut tokenized documents that begin at `doc_offset` of the stream."""
+    covered = f"sequence(doc_offset DIV {window}, (doc_offset + doc_tokens - 1) DIV {window})"
+    begin, border = F.col("doc_offset"), F.col("sequence_id") * window
+    low, high = F.greatest(begin, border), F.least(begin + F.col("doc_tokens"), border + window)
+    start, length = low - begin, high - low
+    return placed.withColumn("sequence_id", F.explode(F.expr(covered))).select(
+        "doc_id",
+        "doc_offset",
+        "doc_tokens",
+        start.alias("start"),
+        length.alias("length"),
+        "sequence_id",
+        (low - border).alias("offset"),
+        F.substring("ids", (4 * start + 1).cast("int"), (4 * length).cast("int")).alias("ids"),
+    )
 
 
 def _names(schema: str) -> list[str]:

@@ -11,10 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from feeproof.llm import packing
+from feeproof.llm import arrays, packing
+from feeproof.llm.documents import BATCH_LIMIT, small_batches
 from feeproof.llm.tokenizer import Encoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.rows import records
+from tests.sessions import plan_of
 
 END, PAD = 2, 70_000
 TRICKY = [*"aZ.,'s1é́̈İΣ가😀 \n \x1c\x85", "'S", "'ll", "word", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"]
@@ -67,3 +69,35 @@ def test_pieces_fill_the_sequences_and_give_back_every_document(spark, window):
 
 def test_no_rows_give_no_pieces(spark):
     assert packing.pack(documents(spark, []), tokenizer_file(), END).isEmpty()
+
+
+def test_stored_ids_are_cut_without_python_and_without_a_shuffle(spark):
+    pieces = packing.pack(documents(spark, [(1, "a b c"), (2, "d e f g h")]).coalesce(1), tokenizer_file(), END, 4)
+    assert not any(step in plan_of(pieces) for step in ("Arrow", "Python", ") Exchange"))
+    found = pieces.selectExpr("doc_id", "start", "length", "sequence_id", "offset", "octet_length(ids)").collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 4, 0, 0, 16), (2, 0, 4, 1, 0, 16), (2, 4, 2, 2, 0, 8)]
+
+
+def test_long_texts_reach_the_tokenizer_in_small_batches(spark, monkeypatch):
+    docs = spark.range(300, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 10000) AS text")
+    map_in_arrow, most = type(docs).mapInArrow, arrays.BATCH_BYTES + 60_000
+
+    def checked(batch):
+        if batch.nbytes > most:
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    assert packing.pack(docs, tokenizer_file(), END).selectExpr("sum(length)").first()[0] == 300 * 10_001
+    assert spark.conf.get(BATCH_LIMIT, None) is None
+
+
+def test_a_session_keeps_its_own_batch_limit(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_LIMIT, "1m")
+    with small_batches(session):
+        assert session.conf.get(BATCH_LIMIT) == "1m"
+    assert session.conf.get(BATCH_LIMIT) == "1m"
