@@ -97,6 +97,16 @@ def test_a_split_database_read_returns_each_row_once(spark):
         assert database.read(spark, "mart.bare", split_by="operation_date").isEmpty()
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://", "file://localhost"])
+def test_an_embedded_database_lies_in_the_shared_folder_however_that_is_written(spark, tmp_path, monkeypatch, scheme):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: f"{scheme}{tmp_path}")
+    rows = frame(spark, OPERATIONS, operation())
+    with embedded_database(spark) as database:
+        database.write(rows, "operations")
+        assert_same(database.read(spark, "operations"), rows)
+    assert len(list(tmp_path.glob("feeproof/database-*"))) == 1
+
+
 @pytest.mark.parametrize("name", ["", "a b", "a;drop table b", "(select 1) t", "a.", "1a", "a\n", 'a"'])
 def test_a_table_name_must_be_an_identifier(spark, name):
     with pytest.raises(ValueError, match="not an identifier"):
