@@ -10,6 +10,7 @@ import pytest
 
 from feeproof import schemas
 from feeproof.plans.registry import QUERIES
+from feeproof.sources import scratch
 from tests.rows import charge, line, operation, rule, tuples, write_table
 
 TABLES = (*schemas.RAW_TABLES, *schemas.FEEDS, schemas.BILLING_RESULTS)
@@ -272,3 +273,10 @@ def test_a_long_text_comes_back_from_the_database_unchanged(given):
     long_name = " é" * 20_000
     run = given(operations=[operation(product_type=long_name)])
     assert run("reports_from_database", "product_type", "operations") == [(long_name, 1)]
+
+
+def test_reports_come_from_the_database_when_the_shared_folder_is_a_file_url(given, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: f"file://{tmp_path}")
+    run = given(operations=[operation("a"), operation("b")], actual_charges=[charge("a", "100"), charge("b", "60")])
+    assert run("reports_from_database", "operations", "total_potential_loss") == [(1, "0.00"), (1, "40.00")]
+    assert len(list(tmp_path.glob("feeproof/reports-*/*.csv"))) == 6
