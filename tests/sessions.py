@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Jobs write from several threads. Measurements that overlapped would put each other's settings back, and so keep them.
+_MEASURING = Lock()
+
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -30,7 +34,7 @@ def plan_of(rows: DataFrame) -> str:
 def shuffled_rows(rows: DataFrame, column: str) -> int:
     """How many rows with `column` are shuffled to compute `rows`, with automatic broadcasts off as on large tables."""
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(rows.sparkSession, settings):
+    with _MEASURING, configured(rows.sparkSession, settings):
         fresh = rows.select("*")
         fresh.collect()
     pending, total = [fresh._jdf.queryExecution().executedPlan()], 0

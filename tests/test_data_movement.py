@@ -1,7 +1,9 @@
 """What the jobs shuffle and write once their tables are too large to broadcast. All rows are made up for the tests."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -121,6 +123,27 @@ def test_months_are_written_side_by_side_and_the_setting_is_put_back(spark, data
     assert spark.conf.get(monthly_tables.OPEN_FILES) == "0"
 
 
+def test_months_stay_open_until_the_last_of_overlapping_writes_ends(spark, data, raw, monkeypatch):
+    early_began, late_began = Event(), Event()
+
+    def setting_after_overlap(_):
+        if early_began.is_set():
+            late_began.set()
+            early_write.result(60)
+        else:
+            early_began.set()
+            assert late_began.wait(60)
+        return int(spark.conf.get(monthly_tables.OPEN_FILES))
+
+    open_files = watch_inserts(monkeypatch, setting_after_overlap)
+    with ThreadPoolExecutor(1) as pool:
+        early_write = pool.submit(monthly_tables.replace_monthly_table, data.operations, f"{raw}.early")
+        assert early_began.wait(60)
+        monthly_tables.replace_monthly_table(data.operations, f"{raw}.late")
+    assert open_files == {f"{raw}.{name}": monthly_tables.MAX_OPEN_MONTHS for name in ("early", "late")}
+    assert spark.conf.get(monthly_tables.OPEN_FILES) == "0"
+
+
 def test_a_large_refresh_does_not_shuffle_the_rows_that_stay(spark, data, mart, monkeypatch):
     raw, table = data.as_namespace(*INPUTS), f"{mart}.{CONTROL.name}"
     store_control_table(spark, raw, mart)
