mart_incremental_refresh: stop re-reading rows just for their ids

Symptom: A refresh parsed each export again and again only to learn its line ids, and read the stored months twice to look for the ids of new operations, which cannot be there.
Evidence: the profiler on the large input: 65,122,260 rows read, 33 exchanges, 259 MB shuffled; its event log has 81 scans and 105 stages, with eight parsing scans of each export.
Fix: Copies and id ranges come from the plain line_id column, bad lines are picked out once, an empty journal needs no range, and only the ids of replaced rows are looked for in the stored months.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2262 -> 1936 s, shuffle 2.60 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 6.28 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 1022 -> 706 MB; at 6 GB of input CPU 10688 -> 8123 s, shuffle 58.82 -> 44.55 GB, spill 0.00 -> 0.00 GB, read 44.75 -> 36.93 GB, longest task 62 -> 39 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2377 -> 2031 s, shuffle 2.59 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 6.24 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 1022 -> 706 MB.

@@ -80,12 +80,15 @@ class KeySet:
         return rows.selectExpr("*", f"pmod(shiftright({key_hash}, 32), {FILTER_WORDS}) AS _word", f"{bits} AS _bits")
 
 
-def thin_repeats(rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def thin_repeats(
+    rows: DataFrame, key: str, thin: Callable[[DataFrame], DataFrame], keys_from: DataFrame | None = None
+) -> DataFrame:
     """`thin(rows)`, for a step that chooses among the stored rows of each key and keeps a lone row as it is.
 
-    Of many rows, the keys are counted first, so that the lone ones need not go through the step's shuffle.
+    Of many rows, the keys are counted first, so that the lone ones need not go through the step's shuffle. Where
+    the rows are costly to compute, give as `keys_from` the stored table from which they were picked.
     """
-    keys = rows.select(key)
+    keys = (rows if keys_from is None else keys_from).select(key)
     if fits_broadcast(keys):
         return thin(rows)
     repeated = checkpoint(keys.groupBy(key).count().where("count > 1").select(key))

@@ -83,19 +83,22 @@ def replace_table(rows: DataFrame, name: str) -> None:
     (rows.repartition(int(buckets), "operation_id") if buckets else rows).write.insertInto(name, overwrite=True)
 
 
-def append_new(rows: DataFrame, name: str, keys: Sequence[str]) -> None:
+def append_new(rows: DataFrame, name: str, keys: Sequence[str], keys_from: DataFrame | None = None) -> None:
     """Append, once each, the rows whose `keys`, which are numbers, the table does not hold yet.
 
     Only stored rows within the range of the new keys are compared, and Parquet skips the others unread. Copies
-    are looked for among the rows that share their last key, which should be the one that varies most.
+    are looked for among the rows that share their last key, which should be the one that varies most. Where the
+    rows are costly to compute, give as `keys_from` the stored table from which they were picked.
     """
     prepare_table(rows, name)
-    stored = rows.sparkSession.table(name)
-    for key, (lowest, highest) in zip(keys, rows.selectExpr(*(f"array(min({k}), max({k}))" for k in keys)).first()):
-        stored = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    new_rows = thin_repeats(rows, keys[-1], lambda copies: copies.distinct())
-    if not stored.isEmpty():
-        new_rows = new_rows.join(stored, list(keys), "left_anti")
+    stored, source = rows.sparkSession.table(name), rows if keys_from is None else keys_from
+    new_rows = thin_repeats(rows, keys[-1], lambda copies: copies.distinct(), source)
+    if stored.inputFiles():
+        ranges = source.selectExpr(*(f"array(min({key}), max({key}))" for key in keys)).first()
+        for key, (lowest, highest) in zip(keys, ranges):
+            stored = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+        if not stored.isEmpty():
+            new_rows = new_rows.join(stored, list(keys), "left_anti")
     new_rows.selectExpr(*rows.columns).write.insertInto(name)
 
 

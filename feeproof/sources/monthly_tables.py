@@ -81,7 +81,7 @@ def apply_changes(revised: DataFrame, name: str) -> DataFrame:
     if not entered:
         return changes
 
-    months = _with_changes(spark.table(name).where(in_months(entered | left)), changes.drop("before"))
+    months = _with_changes(spark.table(name).where(in_months(entered | left)), changes)
     still_filled = months.where(in_months(left)).select("month").distinct().collect() if left else []
     _write_months(months, name)
     # A dynamic overwrite leaves alone the months for which it writes no rows.
@@ -91,12 +91,14 @@ def apply_changes(revised: DataFrame, name: str) -> DataFrame:
 
 
 def _with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    new_rows = changes.withColumn("month", F.expr(MONTH))
+    new_rows = changes.drop("before").withColumn("month", F.expr(MONTH))
     if fits_broadcast(changes.select("operation_id")):
         # A few rows are gathered by month, so that not every task leaves a tiny file in every month.
         new_rows = new_rows.hint("rebalance", "month")
+    # A new operation replaces nothing, so its id need not be looked for among the stored rows.
+    replaced = KeySet(changes.select("before.operation_id").where("operation_id IS NOT NULL"))
     # The rows that stay are already laid out by month, and go from file to file without a shuffle.
-    return KeySet(changes).drop(stored).unionByName(new_rows)
+    return replaced.drop(stored).unionByName(new_rows)
 
 
 def _write_months(rows: DataFrame, name: str) -> None:
