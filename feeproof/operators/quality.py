@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from feeproof.functions.parsing import DECIMAL_NUMERAL, WHOLE_NUMERAL, parse
+from feeproof.operators.coercion import conform
 from feeproof.operators.joins import lookup
-from feeproof.operators.stacking import stack
+from feeproof.operators.stacking import stack, stack_named
 from feeproof.schemas import ADJUSTMENTS, CHARGES, CUSTOMERS, INCIDENTS, OPERATIONS, TARIFF_RULES, Feed, Table
 from feeproof.sources.scratch import checkpoint
 
+# What is wrong with a row, such as 'missing region,unreadable amount'; empty text for a good one.
+FAULTS = "_faults"
+
 # Each link is a table, one of its columns, and the table whose key that column should hold.
 LINKS = (
     (OPERATIONS, "customer_id", CUSTOMERS),
@@ -47,19 +51,41 @@ def unreadable_counts(text: DataFrame, table: Table) -> DataFrame:
     return text.select(F.inline(F.array(*(count(field) for field in table.schema if field.name in text.columns))))
 
 
-def load_faults(text: DataFrame, table: Table) -> DataFrame:
-    """For each column of a table given as text, in one pass: its missing, unreadable and repeated values."""
+def typed_with_faults(text: DataFrame, table: Table) -> DataFrame:
+    """A table given as text, in its declared types and with the column FAULTS. Each value is parsed once."""
+    typed = conform(text.withColumns({f"_has_{name}": F.isnotnull(name) for name in table.columns}), table)
+    missing = (F.when(~F.col(f"_has_{name}"), f"missing {name}") for name in table.required)
+    unreadable = (F.when(F.col(f"_has_{name}") & F.isnull(name), f"unreadable {name}") for name in table.columns)
+    return typed.select(*text.columns, F.concat_ws(",", *missing, *unreadable).alias(FAULTS))
+
+
+def load_faults(inputs: Mapping[str, tuple[Table, DataFrame]]) -> DataFrame:
+    """For each column of each named input, in one pass: its missing, unreadable and repeated values.
+
+    The rows are those of `typed_with_faults`, of which only the key and FAULTS are read.
+    """
+
+    def faults(name: str, table: Table, field: StructField) -> str:
+        def total(term: str, where: str) -> str:
+            return f"coalesce(sum({term}) FILTER (WHERE table_name = '{name}' AND {where}), 0L)"
 
-    def faults(field: StructField) -> str:
-        name = field.name
-        missing = "0L" if name in table.optional else f"count(*) - count({name})"
-        unreadable = "0L" if isinstance(field.dataType, StringType) else f"count({name}) - count(_typed_{name})"
-        repeated = f"count({name}) - count(DISTINCT {name})" if name == table.key else "0L"
+        def marked(fault: str) -> str:
+            return total("count", f"find_in_set('{fault} {field.name}', {FAULTS}) > 0")
+
+        missing = "0L" if field.name in table.optional else marked("missing")
+        unreadable = "0L" if isinstance(field.dataType, StringType) else marked("unreadable")
+        repeated = total("count - 1", "key IS NOT NULL") if field.name == table.key else "0L"
         counts = f"{missing} AS missing, {unreadable} AS unreadable, {repeated} AS repeated"
-        return f"struct('{name}' AS column_name, {counts})"
+        return f"struct('{name}' AS table_name, '{field.name}' AS column_name, {counts})"
+
+    def counted(table: Table, rows: DataFrame) -> DataFrame:
+        # Keys and faults are counted apart, so that a key crosses the shuffle with one counter, not two per column.
+        groups = rows.groupingSets([[table.key], [FAULTS]], table.key, FAULTS).count()
+        return groups.withColumnRenamed(table.key, "key").where(f"count > 1 OR {FAULTS} != ''")
 
-    typed = text.withColumns({f"_typed_{field.name}": parse(field.name, field.dataType) for field in table.schema})
-    return typed.selectExpr(f"inline(array({', '.join(map(faults, table.schema))}))")
+    found = stack_named({name: counted(table, rows) for name, (table, rows) in inputs.items()})
+    columns = (faults(name, table, field) for name, (table, _) in inputs.items() for field in table.schema)
+    return found.selectExpr(f"inline(array({', '.join(columns)}))")
 
 
 def repeated_keys(lines: DataFrame, feed: Feed) -> DataFrame:
