@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from feeproof.functions.classification import ONE_CENT
 from feeproof.functions.pricing import STANDARD, Convention
 from feeproof.jobs.load import load_raw_tables
-from feeproof.jobs.mart import store_control_table, store_summaries
+from feeproof.jobs.mart import current_figures, store_control_table, store_summaries
 from feeproof.jobs.reports import reports_from_table
 from feeproof.operators.summaries import DEFAULT_TOP_N
 from feeproof.schemas import CONTROL
@@ -46,7 +46,9 @@ def run_all(
         "load": lambda: load_raw_tables(spark, input_dir, raw, mart, style),
         "control_table": lambda: store_control_table(spark, raw, mart, tolerance, convention),
         "summaries": lambda: store_summaries(spark, mart, top_n),
-        "reports": lambda: reports_from_table(spark, output_dir, f"{mart}.{CONTROL.name}", top_n, plain_files),
+        "reports": lambda: reports_from_table(
+            spark, output_dir, f"{mart}.{CONTROL.name}", top_n, plain_files, current_figures(spark, mart, top_n)
+        ),
     }
 
     catalog.create_namespace(spark, raw)
